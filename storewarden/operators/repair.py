@@ -174,12 +174,16 @@ def repair_report(store_list: DataFrame, removed_messages: DataFrame, removed_it
 
 
 def restore_rows(kept: DataFrame, removed: DataFrame, store_ids=None) -> DataFrame:
-    """Put quarantined rows of the chosen stores (all when None) back into a kept table.
+    """Put quarantined rows of the chosen stores back into a kept table.
+
+    ``store_ids`` is a list, a DataFrame with a store_id column, or None for all.
 
     Restoring is idempotent: the union is collapsed, so restoring twice adds nothing.
     """
     back = removed.drop("reason", "table_name")
-    if store_ids is not None:
+    if isinstance(store_ids, DataFrame):
+        back = back.join(store_ids.select("store_id").distinct(), "store_id", "left_semi")
+    elif store_ids is not None:
         back = back.filter(F.col("store_id").isin(*sorted(set(store_ids))))
     return kept.unionByName(back.select(*kept.columns)).distinct()
 
