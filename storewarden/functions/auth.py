@@ -14,11 +14,17 @@ from __future__ import annotations
 
 import json
 import re
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The deep walk runs in Python workers. Pickling this module's helpers by value
+# lets them run on executors that do not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Case-insensitive auth-failure pattern: a standalone 401 (no ASCII letter,
 # digit or '_' on either side), unauthorized/unauthorised, invalid token with an
 # optional '_', ' ' or '-', and the two "... failed" phrases.

@@ -96,7 +96,7 @@ def note_header(notes: DataFrame, categories: DataFrame) -> DataFrame:
     file_name = F.regexp_extract("path", r"([^/]*)$", 1)
     date_text = F.regexp_extract(file_name, r"^(\d{4}-\d{2}-\d{2})", 1)
     cats = categories.select(F.col("category").alias("_known")).distinct()
-    base = notes.select("path", folder.alias("_folder"), F.try_to_date(date_text, F.lit("yyyy-MM-dd")).alias("note_date"))
+    base = notes.select("path", folder.alias("_folder"), F.try_to_date(date_text, "yyyy-MM-dd").alias("note_date"))
     with_cat = base.join(F.broadcast(cats), base["_folder"] == cats["_known"], "left").select(
         "path", F.coalesce(F.col("_known"), F.lit("other")).alias("category"), "note_date"
     )
