@@ -43,9 +43,9 @@ def _string_field(v, name: str):
     return F.when(J.variant_kind(f) == F.lit("STRING"), F.try_variant_get(f, "$", "string"))
 
 
-def parsed_fields(line: str = "line") -> list:
-    """Columns parsed from a log line: clock, utc_offset, level, channel, account, message,
-    close_code, cause, duration_ms, handshake_ms."""
+def parsed_fields(line: str = "line") -> dict:
+    """Columns parsed from a log line, by name: clock, utc_offset, level, channel,
+    account, message, close_code, cause, duration_ms, handshake_ms."""
     ln = F.col(line)
     prefixed = ln.rlike(PREFIXED_LINE)
     v = J.parsed(ln)
@@ -55,24 +55,24 @@ def parsed_fields(line: str = "line") -> list:
         return F.when(prefixed, F.regexp_extract(ln, PREFIXED_LINE, i))
 
     json_level = _string_field(v, "level")
-    return [
-        F.coalesce(group(1), F.when(is_obj, _string_field(v, "time"))).alias("clock"),
-        group(2).alias("utc_offset"),
-        F.coalesce(F.lower(group(3)), F.when(is_obj, F.lower(json_level))).alias("level"),
-        group(4).alias("channel"),
-        group(5).alias("account"),
-        F.when(prefixed, F.regexp_extract(ln, PREFIXED_LINE, 6)).when(~is_obj, ln).alias("message"),
-        F.when(ln.rlike(CLOSE_CODE), F.regexp_extract(ln, CLOSE_CODE, 1)).try_cast("int").alias("close_code"),
-        F.when(is_obj, _string_field(v, "cause")).alias("cause"),
-        F.when(is_obj, _integer_field(v, "durationMs")).alias("duration_ms"),
-        F.when(is_obj, _integer_field(v, "handshakeMs")).alias("handshake_ms"),
-    ]
+    return {
+        "clock": F.coalesce(group(1), F.when(is_obj, _string_field(v, "time"))),
+        "utc_offset": group(2),
+        "level": F.coalesce(F.lower(group(3)), F.when(is_obj, F.lower(json_level))),
+        "channel": group(4),
+        "account": group(5),
+        "message": F.when(prefixed, F.regexp_extract(ln, PREFIXED_LINE, 6)).when(~is_obj, ln),
+        "close_code": F.when(ln.rlike(CLOSE_CODE), F.regexp_extract(ln, CLOSE_CODE, 1)).try_cast("int"),
+        "cause": F.when(is_obj, _string_field(v, "cause")),
+        "duration_ms": F.when(is_obj, _integer_field(v, "durationMs")),
+        "handshake_ms": F.when(is_obj, _integer_field(v, "handshakeMs")),
+    }
 
 
 def parse_log_lines(logs: DataFrame) -> DataFrame:
     """One row per log_id with the fields of its line shape; unmatched lines keep only the message."""
     recs = distinct_records(logs, ["log_id", "line"])
-    return recs.select("log_id", *parsed_fields("line"))
+    return recs.select("log_id", *[c.alias(n) for n, c in parsed_fields("line").items()])
 
 
 def level_of(line: str = "line"):
