@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # The deep walk runs in Python workers. Pickling this module's helpers by value
 # lets them run on executors that do not have this package installed.
@@ -111,7 +112,7 @@ def deep_string_match(text: str | None) -> bool:
     return _any_string_matches(doc)
 
 
-@F.pandas_udf("boolean")
+@F.pandas_udf(T.BooleanType())
 def _deep_string_match_udf(payload: pd.Series) -> pd.Series:
     return payload.map(deep_string_match).astype(bool)
 

@@ -120,4 +120,3 @@ SELECT window_start, agent, CAST(count(*) AS BIGINT) AS total, CAST(count(*) FIL
 FROM j GROUP BY ALL
 """
 
-INGEST_GATEWAY_LOGS_COUNT_SQL = "SELECT count(DISTINCT log_id) FROM gateway_logs"
