@@ -32,8 +32,9 @@ def _is_message_item() -> Column:
 
 
 def _split(rows: DataFrame, keys: DataFrame, on: list[str], reason: str) -> tuple[DataFrame, DataFrame]:
-    kept = rows.join(keys, on, "left_anti")
-    removed = rows.join(keys, on, "left_semi").withColumn("reason", F.lit(reason))
+    cols = rows.columns
+    kept = rows.join(keys, on, "left_anti").select(*cols)
+    removed = rows.join(keys, on, "left_semi").select(*cols).withColumn("reason", F.lit(reason))
     return kept, removed
 
 
@@ -78,12 +79,13 @@ def purge_orphan_refs(
     cands = items.filter(candidate)
     rest = items.filter(~candidate)
     if only_stores is not None:
-        swept = cands.join(only_stores.select("store_id"), "store_id", "left_semi")
+        swept = cands.join(only_stores.select("store_id"), "store_id", "left_semi").select(*items.columns)
         rest = rest.unionByName(cands.join(only_stores.select("store_id"), "store_id", "left_anti"))
         cands = swept
     existing = messages.select(*R.MESSAGE_KEY)
-    kept = cands.join(existing, R.MESSAGE_KEY, "left_semi")
-    removed = cands.join(existing, R.MESSAGE_KEY, "left_anti").withColumn("reason", F.lit(REASON_CLASS_C))
+    cols = items.columns
+    kept = cands.join(existing, R.MESSAGE_KEY, "left_semi").select(*cols)
+    removed = cands.join(existing, R.MESSAGE_KEY, "left_anti").select(*cols).withColumn("reason", F.lit(REASON_CLASS_C))
     return rest.unionByName(kept), removed
 
 
