@@ -152,6 +152,23 @@ def _counts_per_store(df: DataFrame, name: str) -> DataFrame:
     return df.groupBy("store_id").agg(F.count(F.lit(1)).alias(name))
 
 
+def blank_flags(messages: DataFrame, parts: DataFrame) -> DataFrame:
+    """Distinct blank assistant messages flagged as class A (no owned part) or class B ('[]' with one).
+
+    One pass over the blank messages and one over the part keys serve both
+    classes, instead of a join per class.
+    """
+    blank = blank_assistant(messages).select("store_id", "message_id", "conversation_id", "content")
+    owned = R.owned_part_keys(parts).distinct().withColumn("_owned", F.lit(True))
+    joined = blank.join(owned, R.MESSAGE_KEY, "left")
+    has_part = F.col("_owned").isNotNull()
+    return joined.select(
+        "store_id", "message_id", "conversation_id",
+        (~has_part).alias("is_a"),
+        (has_part & (F.col("content") == F.lit("[]"))).alias("is_b"),
+    )
+
+
 def defect_counts(store: Store, agent: str | None = None) -> DataFrame:
     """Sizes of classes A and B within an agent scope, and of class C unscoped, per store.
 
@@ -161,11 +178,12 @@ def defect_counts(store: Store, agent: str | None = None) -> DataFrame:
     scoped = store.messages
     if agent is not None:
         scoped = scope_by_agent(scoped, store.conversations, agent)
-    a = _counts_per_store(class_a(scoped, store.parts), "count_a")
-    b = _counts_per_store(class_b(scoped, store.parts), "count_b")
+    ab = blank_flags(scoped, store.parts).groupBy("store_id").agg(
+        F.count_if("is_a").alias("count_a"), F.count_if("is_b").alias("count_b")
+    )
     c = _counts_per_store(orphan_refs(store.context_items, store.messages), "count_c")
     ids = store_ids(store.conversations, store.messages, store.parts, store.context_items)
-    out = ids.join(a, "store_id", "left").join(b, "store_id", "left").join(c, "store_id", "left")
+    out = ids.join(ab, "store_id", "left").join(c, "store_id", "left")
     return out.select(
         "store_id",
         *[F.coalesce(F.col(n), F.lit(0).cast("long")).alias(n) for n in ("count_a", "count_b", "count_c")],

@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from storewarden.sources import files
@@ -46,20 +46,40 @@ def row_hashes(df: DataFrame):
     return F.xxhash64(mask, *cols), F.hash(mask, *cols)
 
 
-def table_digest(df: DataFrame) -> DataFrame:
-    """One row: row_count and an order-independent checksum string of the table."""
+def _digest_aggregates(df: DataFrame) -> list:
     h1, h2 = row_hashes(df)
-    agg = df.agg(
+    return [
         F.count(F.lit(1)).alias("row_count"),
         F.coalesce(F.sum(h1.cast("decimal(38,0)")), F.lit(0).cast("decimal(38,0)")).alias("s1"),
         F.coalesce(F.sum(h2.cast("decimal(38,0)")), F.lit(0).cast("decimal(38,0)")).alias("s2"),
-    )
+    ]
+
+
+def _checksum(row_count, s1, s2) -> str:
+    return f"{int(row_count)}:{s1}:{s2}"
+
+
+def table_digest(df: DataFrame) -> DataFrame:
+    """One row: row_count and an order-independent checksum string of the table."""
+    agg = df.agg(*_digest_aggregates(df))
     return agg.select(
         "row_count",
         F.concat_ws(":", F.col("row_count").cast("string"), F.col("s1").cast("string"), F.col("s2").cast("string")).alias("checksum"),
     )
 
 
+def write_with_digest(df: DataFrame, path: str) -> tuple[int, str]:
+    """Write ``df`` and return its (row_count, checksum), computed during the write.
+
+    The digest is an Observation on the write itself, so the rows are produced
+    once; no second pass over the input is needed.
+    """
+    obs = Observation(f"digest_{uuid.uuid4().hex}")
+    df.observe(obs, *_digest_aggregates(df)).write.mode("errorifexists").parquet(path)
+    m = obs.get
+    return int(m["row_count"]), _checksum(m["row_count"], m["s1"], m["s2"])
+
+
 def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` and read it back, cutting the lineage.
 
@@ -87,15 +107,10 @@ def write_snapshot(spark: SparkSession, tables: dict[str, DataFrame], target: st
     digests = []
     for name, df in tables.items():
         path = f"{target}/{run}/{name}"
-        df.write.mode("errorifexists").parquet(path)
-        reread = spark.read.schema(df.schema).parquet(path)
-        expected = table_digest(df).collect()[0]
-        got = table_digest(reread).collect()[0]
-        digests.append((name, expected, got))
-    rows = [
-        (name, int(e["row_count"]), e["checksum"], bool(e["row_count"] == g["row_count"] and e["checksum"] == g["checksum"]))
-        for name, e, g in digests
-    ]
+        written = write_with_digest(df, path)
+        got = table_digest(spark.read.schema(df.schema).parquet(path)).collect()[0]
+        digests.append((name, written, (int(got["row_count"]), got["checksum"])))
+    rows = [(name, w[0], w[1], w == g) for name, w, g in digests]
     manifest = spark.createDataFrame(rows, "table_name string, row_count long, checksum string, verified boolean")
     manifest = manifest.withColumn("data_folder", F.lit(run))
     manifest.coalesce(1).write.mode("errorifexists").parquet(f"{target}/{MANIFESTS}/{run}")
