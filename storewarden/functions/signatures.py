@@ -43,32 +43,35 @@ def matches_expression(rows: list, line: str | Column = "line") -> Column:
 def _qgram_join(logs: DataFrame, signatures: DataFrame, id_col: str, line_col: str) -> DataFrame:
     """Exact (id, signature, category) matches by a shuffle join on needle q-grams.
 
-    Every needle of at least QGRAM characters is keyed by its first q-gram, and
-    every line emits each distinct q-gram it contains; the equi-join finds the
-    candidates and ``contains`` confirms them. Needles shorter than QGRAM are
-    few by construction and are tested directly against every line.
+    Every needle is keyed by its first QGRAM characters (a shorter needle by
+    itself), and every line emits each distinct substring of that length it
+    contains; the equi-join finds the candidates and ``contains`` confirms
+    them. Lines emit substrings of every length up to QGRAM only when some
+    needle is that short, so the common case emits one q-gram per position.
     """
-    sig = signatures.select("signature", "needle", "category")
-    long_needles = sig.filter(F.length("needle") >= QGRAM).withColumn("gram", F.substring("needle", 1, QGRAM))
-    short_needles = sig.filter(F.length("needle") < QGRAM)
-    grams = logs.select(
-        id_col,
-        line_col,
-        F.explode(
-            F.array_distinct(
-                F.transform(
-                    F.sequence(F.lit(1), F.greatest(F.length(line_col) - F.lit(QGRAM - 1), F.lit(1))),
-                    lambda i: F.substring(F.col(line_col), i, QGRAM),
-                )
-            )
-        ).alias("gram"),
+    sig = signatures.select("signature", "needle", "category").withColumn(
+        "gram", F.substring("needle", 1, QGRAM)
     )
-    long_hits = grams.join(long_needles, "gram").filter(F.col(line_col).contains(F.col("needle")))
-    short_hits = logs.select(id_col, line_col).join(F.broadcast(short_needles)).filter(
-        F.col(line_col).contains(F.col("needle"))
+    short_lengths = [
+        r["n"]
+        for r in sig.filter(F.length("needle") < QGRAM).select(F.length("needle").alias("n")).distinct().collect()
+    ]
+    lengths = sorted({QGRAM, *short_lengths})
+    text = F.col(line_col)
+
+    def grams_of(q: int):
+        if q == 0:
+            return F.array(F.lit(""))
+        return F.transform(
+            F.sequence(F.lit(1), F.greatest(F.length(text) - F.lit(q - 1), F.lit(1))),
+            lambda i: F.substring(text, i, q),
+        )
+
+    grams = logs.select(
+        id_col, line_col, F.explode(F.array_distinct(F.flatten(F.array(*[grams_of(q) for q in lengths])))).alias("gram")
     )
-    cols = [id_col, "signature", "category"]
-    return long_hits.select(*cols).unionByName(short_hits.select(*cols)).distinct()
+    hits = grams.join(sig, "gram").filter(text.contains(F.col("needle")))
+    return hits.select(id_col, "signature", "category").distinct()
 
 
 def signature_matches(logs: DataFrame, signatures: DataFrame, id_col: str = "log_id", line_col: str = "line") -> DataFrame:

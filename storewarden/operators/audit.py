@@ -321,66 +321,92 @@ INTEGRITY_CHECKS = [
 def integrity_report(store: Store) -> DataFrame:
     """Table-level integrity per store: NULL keys, repeated keys, dangling references.
 
-    Rows count as stored, repeats included. Each check is a grouped count per
-    store; dangling checks first collapse the referring table per referenced
-    key, so the anti join sees one row per key however often it is referenced.
-    Every (store, check) pair appears, zeros included: the checks are pivoted
-    into columns of one row per store, then unpivoted.
+    Rows count as stored, repeats included. Each keyed table is counted once
+    per key; that one aggregate gives both its repeated keys and the key set
+    other tables must point at. Referring rows are first collapsed per
+    referenced key (with one counter per referring table), so the anti join
+    sees one row per key however often it is referenced, and the three
+    tables that point at messages share a single join. Every (store, check)
+    pair appears, zeros included: the checks are pivoted into columns of one
+    row per store, then unpivoted.
     """
-    msg_keys = store.messages.select(*R.MESSAGE_KEY).distinct()
-    conv_keys = store.conversations.select(*R.CONVERSATION_KEY).distinct()
-    sum_keys = store.summaries.select(*R.SUMMARY_KEY).distinct()
+    def per_key(df: DataFrame, key: list[str]) -> DataFrame:
+        return df.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows"))
 
-    def duplicates(df: DataFrame, key: str) -> DataFrame:
-        per_key = df.groupBy("store_id", key).agg(F.count(F.lit(1)).alias("c"))
-        return per_key.groupBy("store_id").agg(F.sum(F.col("c") - F.lit(1)).alias("n"))
+    def repeats(counted: DataFrame) -> DataFrame:
+        return counted.groupBy("store_id").agg(F.sum(F.col("_rows") - F.lit(1)).alias("n"))
 
-    def dangling(df: DataFrame, key: list[str], targets: DataFrame) -> DataFrame:
-        per_key = df.groupBy(*key).agg(F.count(F.lit(1)).alias("c"))
-        return per_key.join(targets, key, "left_anti").groupBy("store_id").agg(F.sum("c").alias("n"))
-
-    def counted(df: DataFrame, cond) -> DataFrame:
-        return df.groupBy("store_id").agg(F.count_if(cond).alias("n"))
+    msg_counts = per_key(store.messages, R.MESSAGE_KEY)
+    conv_counts = per_key(store.conversations, R.CONVERSATION_KEY)
+    sum_counts = per_key(store.summaries, R.SUMMARY_KEY)
 
     items = store.context_items
     msg_items = items.filter(F.col("item_type") == F.lit("message"))
     parts = store.parts
-    checks = {
-        ("store_conversations", "duplicate_key"): duplicates(store.conversations, "conversation_id"),
-        ("messages", "duplicate_key"): duplicates(store.messages, "message_id"),
-        ("messages", "missing_conversation"): dangling(store.messages, R.CONVERSATION_KEY, conv_keys),
-        ("message_parts", "null_part_id"): counted(parts, F.col("part_id").isNull()),
-        ("message_parts", "null_message_id"): counted(parts, F.col("message_id").isNull()),
-        ("message_parts", "dangling_message"): dangling(
-            parts.filter(F.col("message_id").isNotNull()), R.MESSAGE_KEY, msg_keys
-        ),
-        ("context_items", "null_message_id"): counted(msg_items, F.col("message_id").isNull()),
-        ("context_items", "dangling_message"): dangling(
-            msg_items.filter(F.col("message_id").isNotNull()), R.MESSAGE_KEY, msg_keys
-        ),
-        ("context_items", "dangling_summary"): dangling(
-            items.filter(F.col("item_type") == F.lit("summary")), R.SUMMARY_KEY, sum_keys
-        ),
-        ("summaries", "duplicate_key"): duplicates(store.summaries, "summary_id"),
-        ("summary_links", "dangling_message"): dangling(store.summary_links, R.MESSAGE_KEY, msg_keys),
+
+    # Rows pointing at a message, tagged with the check they feed.
+    message_refs = {
+        "message_parts.dangling_message": parts.filter(F.col("message_id").isNotNull()),
+        "context_items.dangling_message": msg_items.filter(F.col("message_id").isNotNull()),
+        "summary_links.dangling_message": store.summary_links,
     }
-    names = [f"{t}.{c}" for t, c in INTEGRITY_CHECKS]
+    tagged = None
+    for check, df in message_refs.items():
+        part = df.select(*R.MESSAGE_KEY, F.lit(check).alias("_check"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    refs_per_key = tagged.groupBy(*R.MESSAGE_KEY).agg(
+        *[F.count_if(F.col("_check") == F.lit(c)).alias(c) for c in message_refs]
+    )
+    dangling_messages = (
+        refs_per_key.join(msg_counts.select(*R.MESSAGE_KEY), R.MESSAGE_KEY, "left_anti")
+        .groupBy("store_id")
+        .agg(*[F.sum(F.col(f"`{c}`")).alias(c) for c in message_refs])
+    )
+    missing_conversation = (
+        per_key(store.messages, R.CONVERSATION_KEY)
+        .join(conv_counts.select(*R.CONVERSATION_KEY), R.CONVERSATION_KEY, "left_anti")
+        .groupBy("store_id")
+        .agg(F.sum("_rows").alias("messages.missing_conversation"))
+    )
+    dangling_summary = (
+        per_key(items.filter(F.col("item_type") == F.lit("summary")), R.SUMMARY_KEY)
+        .join(sum_counts.select(*R.SUMMARY_KEY), R.SUMMARY_KEY, "left_anti")
+        .groupBy("store_id")
+        .agg(F.sum("_rows").alias("context_items.dangling_summary"))
+    )
+    part_nulls = parts.groupBy("store_id").agg(
+        F.count_if(F.col("part_id").isNull()).alias("message_parts.null_part_id"),
+        F.count_if(F.col("message_id").isNull()).alias("message_parts.null_message_id"),
+    )
+    item_nulls = msg_items.groupBy("store_id").agg(
+        F.count_if(F.col("message_id").isNull()).alias("context_items.null_message_id")
+    )
+    per_store = [
+        repeats(conv_counts).withColumnRenamed("n", "store_conversations.duplicate_key"),
+        repeats(msg_counts).withColumnRenamed("n", "messages.duplicate_key"),
+        repeats(sum_counts).withColumnRenamed("n", "summaries.duplicate_key"),
+        missing_conversation, dangling_messages, dangling_summary, part_nulls, item_nulls,
+    ]
     long = None
-    for (t, c), df in checks.items():
-        part = df.select("store_id", F.lit(f"{t}.{c}").alias("check_key"), F.col("n").cast("long").alias("n"))
+    for df in per_store:
+        checks = [c for c in df.columns if c != "store_id"]
+        part = df.select(
+            "store_id",
+            F.explode(F.array(*[
+                F.struct(F.lit(c).alias("check_key"), F.col(f"`{c}`").cast("long").alias("n")) for c in checks
+            ])).alias("e"),
+        ).select("store_id", "e.check_key", "e.n")
         long = part if long is None else long.unionByName(part)
-    present = store_ids(*store.tables().values()).select(
-        "store_id", F.lit(None).cast("string").alias("check_key"), F.lit(0).cast("long").alias("n")
+    names = [f"{t}.{c}" for t, c in INTEGRITY_CHECKS]
+    zeros = store_ids(*store.tables().values()).select(
+        "store_id", F.explode(F.array(*[F.lit(n) for n in names])).alias("check_key"), F.lit(0).cast("long").alias("n")
     )
-    wide = long.unionByName(present).groupBy("store_id").pivot("check_key", names).agg(F.sum("n"))
-    wide = wide.select("store_id", *[F.coalesce(F.col(f"`{n}`"), F.lit(0).cast("long")).alias(n) for n in names])
-    stacked = wide.select(
-        "store_id",
-        F.explode(F.array(*[F.struct(F.lit(n).alias("k"), F.col(f"`{n}`").alias("v")) for n in names])).alias("e"),
+    totals = long.unionByName(zeros).groupBy("store_id", "check_key").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("violations")
     )
-    return stacked.select(
+    return totals.select(
         "store_id",
-        F.split(F.col("e.k"), r"\.").getItem(0).alias("table_name"),
-        F.split(F.col("e.k"), r"\.").getItem(1).alias("check_name"),
-        F.col("e.v").alias("violations"),
+        F.split(F.col("check_key"), r"\.").getItem(0).alias("table_name"),
+        F.split(F.col("check_key"), r"\.").getItem(1).alias("check_name"),
+        "violations",
     )

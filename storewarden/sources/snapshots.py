@@ -104,13 +104,16 @@ def write_snapshot(spark: SparkSession, tables: dict[str, DataFrame], target: st
         if _published_run(spark, target) is not None:
             return read_manifest(spark, target)
     run = f"data-{uuid.uuid4().hex}"
-    digests = []
+    written = {}
+    reread = None
     for name, df in tables.items():
         path = f"{target}/{run}/{name}"
-        written = write_with_digest(df, path)
-        got = table_digest(spark.read.schema(df.schema).parquet(path)).collect()[0]
-        digests.append((name, written, (int(got["row_count"]), got["checksum"])))
-    rows = [(name, w[0], w[1], w == g) for name, w, g in digests]
+        written[name] = write_with_digest(df, path)
+        digest = table_digest(spark.read.schema(df.schema).parquet(path)).select(F.lit(name).alias("table_name"), "*")
+        reread = digest if reread is None else reread.unionByName(digest)
+    # One job rereads every written table; each table contributes one row.
+    got = {r["table_name"]: (int(r["row_count"]), r["checksum"]) for r in reread.collect()} if reread is not None else {}
+    rows = [(name, w[0], w[1], w == got[name]) for name, w in written.items()]
     manifest = spark.createDataFrame(rows, "table_name string, row_count long, checksum string, verified boolean")
     manifest = manifest.withColumn("data_folder", F.lit(run))
     manifest.coalesce(1).write.mode("errorifexists").parquet(f"{target}/{MANIFESTS}/{run}")

@@ -69,6 +69,28 @@ def test_qgram_fallback_equals_inline_matching(spark):
     assert a and a == sorted(map(tuple, joined.collect()))
 
 
+def test_qgram_fallback_handles_short_and_empty_needles(spark):
+    # Made-up log lines and needles for the test, with needles of length 0 to 4.
+    logs = spark.createDataFrame(
+        [(1, "ab"), (2, "xaby"), (3, "b"), (4, ""), (5, None), (6, "abcd abcd"), (7, "zzz")],
+        "log_id long, line string",
+    )
+    sigs = spark.createDataFrame(
+        [("empty", "", "c"), ("one", "b", "c"), ("two", "ab", "c"), ("three", "abc", "c"), ("four", "bcd ", "c")],
+        "signature string, needle string, category string",
+    )
+    inline = sorted(map(tuple, S.signature_matches(logs, sigs).collect()))
+    joined = sorted(map(tuple, S._qgram_join(logs, sigs, "log_id", "line").collect()))
+    want = sorted(
+        (i, sig, "c")
+        for i, line in [(1, "ab"), (2, "xaby"), (3, "b"), (4, ""), (6, "abcd abcd"), (7, "zzz")]
+        for sig, needle in [("empty", ""), ("one", "b"), ("two", "ab"), ("three", "abc"), ("four", "bcd ")]
+        if needle in line
+    )
+    assert inline == want
+    assert joined == want
+
+
 def test_needle_case_and_multiline(spark):
     # Made-up log lines for the test.
     rows = [(1, "h", "a", None, None, "x\nERR_MODULE_NOT_FOUND y"), (2, "h", "a", None, None, "err_module_not_found")]
