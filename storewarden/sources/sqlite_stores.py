@@ -1,18 +1,22 @@
 """Load a fleet of SQLite conversation stores into the six store tables.
 
-Each gateway keeps its store in one SQLite file. The files are listed and read
-by Spark's ``binaryFile`` source, so they may sit on any file system Spark
-reads, and every file is opened in memory inside an Arrow-batched task
-(``sqlite3`` ``deserialize``): no copies on executor disks, no driver-side
-loop over files. Files are spread over tasks by Spark's file packing, one
-large store per task, many small stores per task.
+Each gateway keeps its store in one SQLite file. The files are listed by
+Spark's ``binaryFile`` source, so they may sit on any file system Spark reads,
+and are read inside Arrow-batched tasks, one file per batch: no driver-side
+loop over files. A file up to ``max_bytes`` arrives as the listing's
+``content`` and is opened in memory (``sqlite3`` ``deserialize``). A larger
+file is never loaded by the listing (Spark holds ``content`` in memory and
+stops at 2 GiB); its task opens it by path instead: in place, read-only and
+immutable, when the path is on a locally mounted file system, otherwise by
+reading it through ``pyarrow.fs``. Files are spread over tasks by Spark's
+file packing, one large store per task, many small stores per task.
 
 One pass over the bytes produces rows of all six tables plus one report row
 per file. That output is written once, partitioned by table, and each table is
 read back from it, so the files are read a single time and a lost executor
 costs only its own files. A table keeps the rows of a file only when the whole
-file was read; a file SQLite cannot read, one holding none of the store
-tables, and one larger than ``max_bytes`` appear in the report instead.
+file was read; a file SQLite cannot read and one holding none of the store
+tables appear in the report instead.
 
 SQLite types are loose, so values are taken as Spark would ``try_cast`` them:
 integer columns keep integers (and integral reals or digit strings), anything
@@ -26,6 +30,7 @@ included (checkpoint the store before copying it).
 from __future__ import annotations
 
 import sqlite3
+from urllib.parse import quote, unquote, urlparse
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -125,19 +130,45 @@ def _batch(kind: str, path: str, column: str, values: pa.Array, arrow_schema: pa
     return pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
 
-def _read_store_file(path: str, content: bytes, arrow_schema: pa.Schema):
-    """Yield staged batches for one file: its table rows, then its report row."""
-    report = {"status": "ok", "error": None, "wal_mode": False, "missing_tables": [], "missing_columns": []}
-    report.update({t: 0 for t in STORE_TABLES})
+def _in_memory(content: bytes) -> tuple[sqlite3.Connection, bool]:
+    """Open a database image held in memory; a WAL-mode image is read as a plain one."""
     data = bytearray(content)
-    if data[:16] == _HEADER and len(data) >= 20 and (data[18] == 2 or data[19] == 2):
-        report["wal_mode"] = True
+    wal = data[:16] == _HEADER and len(data) >= 20 and (data[18] == 2 or data[19] == 2)
+    if wal:
         data[18] = data[19] = 1
     conn = sqlite3.connect(":memory:")
-    conn.text_factory = lambda b: b.decode("utf-8", "replace")
     try:
         conn.deserialize(bytes(data))
-        del data
+    except BaseException:
+        conn.close()
+        raise
+    return conn, wal
+
+
+def _by_path(path: str) -> tuple[sqlite3.Connection, bool]:
+    """Open a database file by its path, without holding it in a Spark row."""
+    url = urlparse(path)
+    if url.scheme in ("", "file"):
+        local = unquote(url.path)
+        with open(local, "rb") as f:
+            header = f.read(20)
+        wal = header[:16] == _HEADER and len(header) == 20 and (header[18] == 2 or header[19] == 2)
+        return sqlite3.connect(f"file:{quote(local)}?mode=ro&immutable=1", uri=True), wal
+    from pyarrow import fs
+
+    filesystem, inner = fs.FileSystem.from_uri(path)
+    with filesystem.open_input_stream(inner) as f:
+        return _in_memory(f.read())
+
+
+def _read_store_file(path: str, opener, arrow_schema: pa.Schema):
+    """Yield staged batches for one file: its table rows, then its report row."""
+    report = {"status": "ok", "error": None, "wal_mode": False, "missing_tables": [], "missing_columns": []}
+    report.update({t: 0 for t in STORE_TABLES})
+    conn = None
+    try:
+        conn, report["wal_mode"] = opener()
+        conn.text_factory = lambda b: b.decode("utf-8", "replace")
         names = {r[0].lower() for r in conn.execute("SELECT name FROM sqlite_master WHERE type = 'table'")}
         found = [t for t in STORE_TABLES if SQLITE_NAMES[t] in names]
         report["missing_tables"] = [SQLITE_NAMES[t] for t in STORE_TABLES if t not in found]
@@ -160,21 +191,34 @@ def _read_store_file(path: str, content: bytes, arrow_schema: pa.Schema):
                 )
                 report[table] += len(rows)
                 yield _batch(table, path, table, values, arrow_schema)
-    except (sqlite3.Error, pa.ArrowException, OverflowError, ValueError) as exc:
+    except (sqlite3.Error, OSError, pa.ArrowException, OverflowError, ValueError) as exc:
         report["status"] = "unreadable"
         report["error"] = f"{type(exc).__name__}: {exc}"
     finally:
-        conn.close()
+        if conn is not None:
+            conn.close()
     yield _batch("report", path, "report", pa.array([report], type=arrow_schema.field("report").type), arrow_schema)
 
 
 def _reader(arrow_schema: pa.Schema):
+    """Tasks over (path, content) rows: each file is opened from its bytes."""
     def read(batches):
         for batch in batches:
             paths = batch.column("path").to_pylist()
             contents = batch.column("content")
             for i, path in enumerate(paths):
-                yield from _read_store_file(path, contents[i].as_py(), arrow_schema)
+                content = contents[i].as_py()
+                yield from _read_store_file(path, lambda: _in_memory(content), arrow_schema)
+
+    return read
+
+
+def _path_reader(arrow_schema: pa.Schema):
+    """Tasks over (path) rows of large files: each file is opened by its path."""
+    def read(batches):
+        for batch in batches:
+            for path in batch.column("path").to_pylist():
+                yield from _read_store_file(path, lambda: _by_path(path), arrow_schema)
 
     return read
 
@@ -192,17 +236,20 @@ def _timestamp(raw: Column) -> Column:
     return F.when(number.isNotNull(), from_number).otherwise(text.try_cast("timestamp"))
 
 
-def _stage(spark: SparkSession, files: DataFrame, folder: str) -> None:
+def _stage(spark: SparkSession, listing: DataFrame, max_bytes: int, folder: str) -> None:
     """Read every listed file once and write its rows and report, partitioned by kind."""
     arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in STAGED_SCHEMA.fields])
+    small = listing.filter(F.col("length") <= F.lit(max_bytes)).select("path", "content")
+    large = listing.filter(F.col("length") > F.lit(max_bytes)).select("path")
+    staged = small.mapInArrow(_reader(arrow_schema), STAGED_SCHEMA).unionByName(
+        large.mapInArrow(_path_reader(arrow_schema), STAGED_SCHEMA)
+    )
     key = "spark.sql.execution.arrow.maxRecordsPerBatch"
     previous = spark.conf.get(key)
     # One file per Arrow batch: a batch of many large files would not fit in a worker.
     spark.conf.set(key, "1")
     try:
-        files.mapInArrow(_reader(arrow_schema), STAGED_SCHEMA).write.partitionBy("kind").mode(
-            "errorifexists"
-        ).parquet(folder)
+        staged.write.partitionBy("kind").mode("errorifexists").parquet(folder)
     finally:
         spark.conf.set(key, previous)
 
@@ -216,33 +263,27 @@ def ingest_sqlite(
     """Load the SQLite stores matching ``paths`` (a path, folder or glob).
 
     Returns the six store tables and a report with one row per file: path,
-    store_id, status (``ok``, ``unreadable``, ``not_a_store``, ``too_large``),
-    error, wal_mode, missing tables and columns, rows read per table, and
-    ``shared_store_id`` when several files map to the same store. The store id
-    is the first group of ``store_id_pattern`` matched against the path (by
+    store_id, status (``ok``, ``unreadable``, ``not_a_store``), error,
+    wal_mode, missing tables and columns, rows read per table, and
+    ``shared_store_id`` when several files map to the same store. Files over
+    ``max_bytes`` are read by path rather than through the listing. The store
+    id is the first group of ``store_id_pattern`` matched against the path (by
     default the file name without its extension).
     """
     listing = spark.read.format("binaryFile").load(paths)
     folder = new_output_dir(spark, "sqlite-ingest")
-    _stage(spark, listing.filter(F.col("length") <= F.lit(max_bytes)).select("path", "content"), folder)
+    _stage(spark, listing, max_bytes, folder)
 
     staged = spark.read.schema(STAGED_SCHEMA).parquet(folder)
     store_id = F.regexp_extract(F.col("path"), store_id_pattern, 1)
-    read_reports = staged.filter(F.col("kind") == F.lit("report")).select("path", "report.*")
-    too_large = listing.filter(F.col("length") > F.lit(max_bytes)).select(
-        "path",
-        F.lit("too_large").alias("status"),
-        F.concat(F.lit("file of "), F.col("length").cast("string"), F.lit(" bytes")).alias("error"),
-        *[F.lit(None).cast(dt).alias(n) for n, dt in REPORT_FIELDS[2:]],
-    )
-    reports = read_reports.unionByName(too_large).withColumn("store_id", store_id)
+    reports = staged.filter(F.col("kind") == F.lit("report")).select("path", "report.*").withColumn("store_id", store_id)
     clashes = reports.groupBy("store_id").agg(F.count(F.lit(1)).alias("_files"))
     report = reports.join(clashes, "store_id", "left").select(
         "path", "store_id", "status", "error", "wal_mode", "missing_tables", "missing_columns",
         *STORE_TABLES, (F.col("_files") > 1).alias("shared_store_id"),
     )
 
-    whole = read_reports.filter(F.col("status") == F.lit("ok")).select("path")
+    whole = reports.filter(F.col("status") == F.lit("ok")).select("path")
     tables = {}
     for table in STORE_TABLES:
         rows = staged.filter(F.col("kind") == F.lit(table)).join(whole, "path", "left_semi")
@@ -256,4 +297,3 @@ def ingest_sqlite(
                 cols.append(F.col(f"{table}.{f.name}").alias(f.name))
         tables[table] = rows.select(*cols)
     return Store(*(tables[t] for t in STORE_TABLES)), report
-

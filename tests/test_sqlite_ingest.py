@@ -136,11 +136,19 @@ def test_only_whole_files_reach_the_tables(ingested):
     assert store.summaries.first()["created_at"] == _ts(2026, 4, 1, 11, 0, 0)
 
 
-def test_files_over_the_size_limit_are_reported_not_read(spark, fleet):
-    store, report = ingest_sqlite(spark, f"{fleet}/alpha.db", max_bytes=100)
-    rows = report.collect()
-    assert [(r["store_id"], r["status"]) for r in rows] == [("alpha", "too_large")]
-    assert store.messages.count() == 0
+def test_files_over_the_size_limit_are_read_by_path_with_the_same_result(spark, fleet, ingested):
+    store, report = ingested
+    by_path_store, by_path_report = ingest_sqlite(spark, f"{fleet}/*.db", max_bytes=0)
+    got = {r["store_id"]: r.asDict() for r in by_path_report.collect()}
+    assert sorted(got) == sorted(report)
+    for sid, row in report.items():
+        other = got[sid]
+        assert {k: v for k, v in other.items() if k != "error"} == {k: v for k, v in row.items() if k != "error"}, sid
+        assert (other["error"] is None) == (row["error"] is None), sid
+    for name, df in store.tables().items():
+        other = by_path_store.tables()[name]
+        assert df.count() == other.count(), name
+        assert df.exceptAll(other).count() == 0 and other.exceptAll(df).count() == 0, name
 
 
 def test_two_files_with_one_store_id_are_flagged(spark, fleet):
