@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from storewarden.functions import auth as J
 from storewarden.functions import predicates as P
 from storewarden.functions import signatures as S
+from storewarden.operators import ordering as O
 
 # Time-prefixed line: clock, UTC offset, level, channel[account]: message.
 # (?s) lets the message run over the newlines of a multi-line record.
@@ -22,6 +23,9 @@ CLOSE_CODE = r"gateway closed \((-?\d+)"
 
 LOG_COLS = ["log_id", "host", "agent", "ts", "ingested_at", "line"]
 
+# Time chunk of the ordered scans behind error bursts: one minute of matches.
+BURST_CHUNK_MICROS = 60_000_000
+
 
 def distinct_records(logs: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """One row per log_id; re-shipped copies are whole repeats of a row."""
@@ -101,16 +105,26 @@ def signature_hits(logs: DataFrame, signatures: DataFrame, cols: list[str]) -> D
 def error_bursts(logs: DataFrame, signatures: DataFrame, gap: str = "5 minutes", min_count: int = 3) -> DataFrame:
     """Bursts of one signature on one agent: matches less than ``gap`` apart, at least ``min_count``.
 
-    session_window merges matches per (agent, signature) in event-time order;
-    Spark merges sessions inside each task before the shuffle, so a long
-    burst travels as a few partial sessions, not as every match.
+    A burst starts at a match whose previous match (same agent and signature)
+    is at least ``gap`` earlier, or that has none. Matches are first counted
+    per distinct timestamp; the previous timestamp and the start each row
+    belongs to come from chunked ordered scans (``operators.ordering``), so a
+    signature that floods one agent is spread over one task per time chunk
+    instead of one task for all its matches. Each burst is then a grouped
+    aggregate keyed by its start.
     """
     hits = signature_hits(logs, signatures, ["agent", "ts"]).filter(
         F.col("agent").isNotNull() & F.col("ts").isNotNull()
     )
+    group = ["agent", "signature"]
+    per_ts = hits.groupBy(*group, "ts").agg(F.count(F.lit(1)).alias("_n")).withColumn("_us", F.unix_micros("ts"))
+    with_prev = O.previous_non_null(per_ts, group, "_us", ["_us"], "ts", "_prev_ts", chunk=BURST_CHUNK_MICROS)
+    opens = F.col("_prev_ts").isNull() | (F.col("ts") >= F.col("_prev_ts") + F.expr(f"INTERVAL '{gap}'"))
+    starts = with_prev.withColumn("_start", F.when(opens, F.col("ts"))).drop("_prev_ts")
+    keyed = O.previous_non_null(starts, group, "_us", ["_us"], "_start", "_prev_start", chunk=BURST_CHUNK_MICROS)
     return (
-        hits.groupBy("agent", "signature", F.session_window("ts", gap).alias("w"))
-        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("n"))
+        keyed.groupBy(*group, F.coalesce(F.col("_start"), F.col("_prev_start")).alias("_burst"))
+        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.sum("_n").alias("n"))
         .filter(F.col("n") >= F.lit(min_count))
         .select("agent", "signature", "first_ts", "last_ts", "n")
     )

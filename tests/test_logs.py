@@ -146,3 +146,52 @@ def test_late_records_and_bursts_consistent(spark):
     assert late.filter(F.col("delay_seconds") <= 3600).count() <= late.count()
     bursts = G.error_bursts(logs, read_table(spark, data("sf0.01"), "log_signatures"))
     assert bursts.filter((F.col("n") < 3) | (F.col("first_ts") > F.col("last_ts"))).count() == 0
+
+
+def _brute_bursts(matches, gap_seconds, min_count):
+    """Bursts by a plain scan over each (agent, signature) in time order."""
+    out = []
+    by_key = {}
+    for agent, sig, ts in matches:
+        by_key.setdefault((agent, sig), []).append(ts)
+    for (agent, sig), times in by_key.items():
+        times.sort()
+        start = 0
+        for i in range(1, len(times) + 1):
+            if i == len(times) or (times[i] - times[i - 1]).total_seconds() >= gap_seconds:
+                if i - start >= min_count:
+                    out.append((agent, sig, times[start], times[i - 1], i - start))
+                start = i
+    return sorted(out)
+
+
+def test_bursts_match_a_plain_scan_across_chunks_ties_and_exact_gaps(spark):
+    import datetime as dt
+
+    # Made-up log lines for the test: one agent floods a signature every 30 seconds for an
+    # hour (many one-minute chunks), with repeated timestamps, gaps of exactly five minutes
+    # (which split a burst) and gaps just under five minutes (which do not).
+    base = dt.datetime(2026, 4, 1, 0, 0, 0)
+    times = [base + dt.timedelta(seconds=30 * i) for i in range(120)]
+    times += [times[10], times[10], times[50]]
+    after = times[119] + dt.timedelta(minutes=5)
+    times += [after, after + dt.timedelta(minutes=4, seconds=59), after + dt.timedelta(minutes=9, seconds=58)]
+    times += [after + dt.timedelta(minutes=30 + 5 * i) for i in range(4)]
+    rows, matches, log_id = [], [], 0
+    for agent, needle, sig, ts_list in [
+        ("a", "pairing required", "pairing_required", times),
+        ("b", "pairing required", "pairing_required", times[::7]),
+        ("a", "token mismatch", "token_mismatch", times[::2]),
+    ]:
+        for ts in ts_list:
+            log_id += 1
+            rows.append((log_id, "h", agent, ts, ts, f"x {needle} y"))
+            matches.append((agent, sig, ts))
+    logs = spark.createDataFrame(rows, SCHEMAS["gateway_logs"])
+    sigs = spark.createDataFrame(
+        [("pairing_required", "pairing required", "gateway"), ("token_mismatch", "token mismatch", "cli")],
+        SCHEMAS["log_signatures"],
+    )
+    got = sorted(tuple(r) for r in G.error_bursts(logs, sigs).collect())
+    assert got == _brute_bursts(matches, 300, 3)
+    assert len(got) >= 3
