@@ -38,18 +38,20 @@ def parsed_log_records(logs: DataFrame, signature_rows: list) -> DataFrame:
 def error_bursts(logs: DataFrame, signature_rows: list, gap: str = "5 minutes", delay: str = "1 hour", min_count: int = 3) -> DataFrame:
     """Bursts of one signature on one agent, as session windows over event time.
 
-    Copies of a record share its log_id and ts, so they never change a
-    session's bounds, and ``n`` counts distinct log_ids. Session windows run
-    in complete mode so that bursts still open at the end of the input are
-    reported too; the state holds one small row per session.
+    Copies of a record share its log_id and ts; they are dropped on
+    (log_id, ts) under the watermark, so that deduplication state expires with
+    it and ``n`` is a plain count. Session windows run in complete mode so
+    that bursts still open at the end of the input are reported too; the
+    state holds one small row per session, however many matches it has.
     """
-    hits = logs.filter(F.col("agent").isNotNull() & F.col("ts").isNotNull()).select(
-        "log_id", "agent", "ts", F.explode(S.signature_names("line", signature_rows)).alias("signature")
+    recs = (
+        logs.filter(F.col("agent").isNotNull() & F.col("ts").isNotNull())
+        .withWatermark("ts", delay)
+        .dropDuplicates(["log_id", "ts"])
     )
-    bursts = (
-        hits.withWatermark("ts", delay)
-        .groupBy("agent", "signature", F.session_window("ts", gap).alias("w"))
-        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.size(F.collect_set("log_id")).cast("long").alias("n"))
+    hits = recs.select("agent", "ts", F.explode(S.signature_names("line", signature_rows)).alias("signature"))
+    bursts = hits.groupBy("agent", "signature", F.session_window("ts", gap).alias("w")).agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("n")
     )
     return bursts.filter(F.col("n") >= F.lit(min_count)).select("agent", "signature", "first_ts", "last_ts", "n")
 
