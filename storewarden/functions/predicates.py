@@ -17,8 +17,12 @@ LOWER_ASCII = "abcdefghijklmnopqrstuvwxyz"
 
 
 def is_assistant(role: str | Column = "role") -> Column:
-    """Role is exactly 'assistant' (case-sensitive, NULL is not)."""
-    return F.coalesce(_col(role) == F.lit("assistant"), F.lit(False))
+    """Role is exactly 'assistant' (case-sensitive, NULL is not).
+
+    Null-safe equality is never NULL, so the test is safe under negation, and
+    unlike a coalesce wrapper it is pushed down to the Parquet scan.
+    """
+    return _col(role).eqNullSafe(F.lit("assistant"))
 
 
 def is_blank_content(content: str | Column = "content") -> Column:
