@@ -97,7 +97,8 @@ def note_header(notes: DataFrame, categories: DataFrame) -> DataFrame:
     date_text = F.regexp_extract(file_name, r"^(\d{4}-\d{2}-\d{2})", 1)
     cats = categories.select(F.col("category").alias("_known")).distinct()
     base = notes.select("path", folder.alias("_folder"), F.try_to_date(date_text, "yyyy-MM-dd").alias("note_date"))
-    with_cat = base.join(F.broadcast(cats), base["_folder"] == cats["_known"], "left").select(
+    # A plain equi-join: AQE broadcasts the category list when its measured size is small.
+    with_cat = base.join(cats, base["_folder"] == cats["_known"], "left").select(
         "path", F.coalesce(F.col("_known"), F.lit("other")).alias("category"), "note_date"
     )
     text = F.replace(F.col("text"), F.lit("\r\n"), F.lit("\n"))
