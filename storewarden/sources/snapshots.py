@@ -108,7 +108,11 @@ def write_snapshot(spark: SparkSession, tables: dict[str, DataFrame], target: st
     reread = None
     for name, df in tables.items():
         path = f"{target}/{run}/{name}"
-        written[name] = write_with_digest(df, path)
+        # Rows of a store sit together in each file, so Parquet row-group
+        # statistics let later reads of a few stores skip the rest. Sorting
+        # inside each write task adds no shuffle and no hot-store task.
+        ordered = df.sortWithinPartitions("store_id") if "store_id" in df.columns else df
+        written[name] = write_with_digest(ordered, path)
         digest = table_digest(spark.read.schema(df.schema).parquet(path)).select(F.lit(name).alias("table_name"), "*")
         reread = digest if reread is None else reread.unionByName(digest)
     # One job rereads every written table; each table contributes one row.
