@@ -40,14 +40,17 @@ def matches_expression(rows: list, line: str | Column = "line") -> Column:
     return F.array_sort(F.array_distinct(F.array_compact(F.array(*hits))))
 
 
-def _qgram_join(logs: DataFrame, signatures: DataFrame, id_col: str, line_col: str) -> DataFrame:
-    """Exact (id, signature, category) matches by a shuffle join on needle q-grams.
+def qgram_candidates(logs: DataFrame, signatures: DataFrame, line_col: str, keep: list[str]) -> DataFrame:
+    """Matches by an equi-join on needle q-grams: ``keep`` columns, signature, category.
 
     Every needle is keyed by its first QGRAM characters (a shorter needle by
     itself), and every line emits each distinct substring of that length it
     contains; the equi-join finds the candidates and ``contains`` confirms
     them. Lines emit substrings of every length up to QGRAM only when some
     needle is that short, so the common case emits one q-gram per position.
+    A record shows a signature once per matching needle; callers collapse
+    repeats (a stream does so under its watermark). ``logs`` may be a stream:
+    the join to the static signature table is a stream-static join.
     """
     sig = signatures.select("signature", "needle", "category").withColumn(
         "gram", F.substring("needle", 1, QGRAM)
@@ -68,10 +71,15 @@ def _qgram_join(logs: DataFrame, signatures: DataFrame, id_col: str, line_col: s
         )
 
     grams = logs.select(
-        id_col, line_col, F.explode(F.array_distinct(F.flatten(F.array(*[grams_of(q) for q in lengths])))).alias("gram")
+        *keep, line_col, F.explode(F.array_distinct(F.flatten(F.array(*[grams_of(q) for q in lengths])))).alias("gram")
     )
     hits = grams.join(sig, "gram").filter(text.contains(F.col("needle")))
-    return hits.select(id_col, "signature", "category").distinct()
+    return hits.select(*keep, "signature", "category")
+
+
+def _qgram_join(logs: DataFrame, signatures: DataFrame, id_col: str, line_col: str) -> DataFrame:
+    """Exact (id, signature, category) matches by the q-gram equi-join."""
+    return qgram_candidates(logs, signatures, line_col, [id_col]).distinct()
 
 
 def signature_matches(logs: DataFrame, signatures: DataFrame, id_col: str = "log_id", line_col: str = "line") -> DataFrame:

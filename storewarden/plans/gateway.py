@@ -35,7 +35,7 @@ def error_bursts(spark: SparkSession, root: str, gap: str = "5 minutes", min_cou
 
 ERROR_BURSTS_SQL = """
 WITH g AS (SELECT DISTINCT log_id, agent, ts, line FROM gateway_logs WHERE agent IS NOT NULL AND ts IS NOT NULL),
-h AS (SELECT g.log_id, g.agent, g.ts, s.signature FROM g JOIN log_signatures s ON contains(g.line, s.needle)),
+h AS (SELECT DISTINCT g.log_id, g.agent, g.ts, s.signature FROM g JOIN log_signatures s ON contains(g.line, s.needle)),
 o AS (SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w >= INTERVAL 5 MINUTE THEN 1 ELSE 0 END AS brk
       FROM h WINDOW w AS (PARTITION BY agent, signature ORDER BY ts, log_id)),
 b AS (SELECT *, sum(brk) OVER (PARTITION BY agent, signature ORDER BY ts, log_id ROWS UNBOUNDED PRECEDING) AS burst FROM o)
@@ -70,8 +70,8 @@ def top_error_signatures_daily(spark: SparkSession, root: str, k: int = 3) -> Da
 
 TOP_ERROR_SIGNATURES_DAILY_SQL = """
 WITH g AS (SELECT DISTINCT log_id, ts, line FROM gateway_logs WHERE ts IS NOT NULL),
-d AS (SELECT CAST(timezone('UTC', g.ts) AS DATE) AS day, s.signature, count(*) AS n
-      FROM g JOIN log_signatures s ON contains(g.line, s.needle) GROUP BY ALL),
+h AS (SELECT DISTINCT g.log_id, g.ts, s.signature FROM g JOIN log_signatures s ON contains(g.line, s.needle)),
+d AS (SELECT CAST(timezone('UTC', h.ts) AS DATE) AS day, h.signature, count(*) AS n FROM h GROUP BY ALL),
 r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY n DESC, signature) AS rank FROM d)
 SELECT day, CAST(rank AS INTEGER) AS rank, signature, CAST(n AS BIGINT) AS n FROM r WHERE rank <= 3
 """

@@ -47,7 +47,7 @@ def notes_for_signatures(spark: SparkSession, root: str) -> DataFrame:
 NOTES_FOR_SIGNATURES_SQL = """
 WITH seen AS (SELECT s.signature, count(DISTINCT g.log_id) AS seen FROM log_signatures s
               JOIN gateway_logs g ON contains(g.line, s.needle) GROUP BY ALL),
-hits AS (SELECT s.signature, n.path FROM log_signatures s JOIN incident_notes n ON contains(n.text, s.needle))
+hits AS (SELECT DISTINCT s.signature, n.path FROM log_signatures s JOIN incident_notes n ON contains(n.text, s.needle))
 SELECT s.signature, h.path, CAST(coalesce(seen.seen, 0) AS BIGINT) AS seen
-FROM log_signatures s LEFT JOIN hits h USING (signature) LEFT JOIN seen USING (signature)
+FROM (SELECT DISTINCT signature FROM log_signatures) s LEFT JOIN hits h USING (signature) LEFT JOIN seen USING (signature)
 """

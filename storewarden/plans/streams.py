@@ -35,12 +35,20 @@ TURN_METRIC_SCHEMA = T.StructType([
 
 
 def _signature_rows(spark: SparkSession, root: str) -> list:
+    """Inline signature rows, for streams that label each record with an array of names."""
     rows = S.inline_signatures(read_table(spark, root, "log_signatures"))
     if rows is None:
-        raise ValueError("signature table too large to match inside a stream")
+        raise ValueError("signature table too large to label records inline inside a stream")
     return rows
 
 
+def _signatures(spark: SparkSession, root: str):
+    """Inline rows for a small signature table, else the table for the q-gram stream-static join."""
+    table = read_table(spark, root, "log_signatures")
+    rows = S.inline_signatures(table)
+    return table if rows is None else rows
+
+
 def _append_job(spark: SparkSession, frame: DataFrame, out: str) -> DataFrame:
     start_append(frame, f"{out}/sink", f"{out}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{out}/sink")
@@ -67,7 +75,7 @@ def auth_error_stream(spark: SparkSession, root: str, out: str | None = None) ->
 def error_burst_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     out = out or new_output_dir(spark, "error-bursts")
     sink = VersionedSink(spark, f"{out}/sink")
-    frame = M.error_bursts(table_stream(spark, root, "gateway_logs"), _signature_rows(spark, root))
+    frame = M.error_bursts(table_stream(spark, root, "gateway_logs"), _signatures(spark, root))
     sink.start(frame, f"{out}/checkpoint", "complete").awaitTermination()
     return sink.read(BURST_SCHEMA)
 
@@ -75,7 +83,7 @@ def error_burst_stream(spark: SparkSession, root: str, out: str | None = None) -
 def signature_counts_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     out = out or new_output_dir(spark, "signature-counts")
     sink = VersionedSink(spark, f"{out}/sink", key=["window_start", "signature"])
-    frame = M.signature_counts(table_stream(spark, root, "gateway_logs"), _signature_rows(spark, root))
+    frame = M.signature_counts(table_stream(spark, root, "gateway_logs"), _signatures(spark, root))
     sink.start(frame, f"{out}/checkpoint", "update").awaitTermination()
     return sink.read(SIGNATURE_COUNT_SCHEMA)
 
@@ -100,7 +108,7 @@ WHERE role = 'assistant' AND (content IS NULL OR content = '')
 
 SIGNATURE_COUNTS_STREAM_SQL = """
 WITH g AS (SELECT DISTINCT log_id, agent, ts, line FROM gateway_logs WHERE ts IS NOT NULL),
-h AS (SELECT g.*, s.signature FROM g JOIN log_signatures s ON contains(g.line, s.needle))
+h AS (SELECT DISTINCT g.*, s.signature FROM g JOIN log_signatures s ON contains(g.line, s.needle))
 SELECT timezone('UTC', date_trunc('hour', timezone('UTC', ts))) AS window_start, signature,
   CAST(count(*) AS BIGINT) AS n, CAST(count(DISTINCT agent) AS BIGINT) AS agents
 FROM h GROUP BY ALL

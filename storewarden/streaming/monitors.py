@@ -35,7 +35,23 @@ def parsed_log_records(logs: DataFrame, signature_rows: list) -> DataFrame:
     )
 
 
-def error_bursts(logs: DataFrame, signature_rows: list, gap: str = "5 minutes", delay: str = "1 hour", min_count: int = 3) -> DataFrame:
+def _signature_hits(recs: DataFrame, signatures, cols: list[str]) -> DataFrame:
+    """``cols`` plus one ``signature`` per signature each record shows.
+
+    ``signatures`` is the inline row list of a small table, or the signature
+    table itself when it is too large to inline; then the stream takes the
+    q-gram stream-static join, and a signature shown through several needles
+    is collapsed on (log_id, ts, signature), so that state expires with the
+    watermark already set on ``recs``.
+    """
+    if isinstance(signatures, list):
+        return recs.select(*cols, F.explode(S.signature_names("line", signatures)).alias("signature"))
+    keep = list(dict.fromkeys(["log_id", "ts", *cols]))
+    hits = S.qgram_candidates(recs, signatures, "line", keep).dropDuplicates(["log_id", "ts", "signature"])
+    return hits.select(*cols, "signature")
+
+
+def error_bursts(logs: DataFrame, signatures, gap: str = "5 minutes", delay: str = "1 hour", min_count: int = 3) -> DataFrame:
     """Bursts of one signature on one agent, as session windows over event time.
 
     Copies of a record share its log_id and ts; they are dropped on
@@ -49,21 +65,21 @@ def error_bursts(logs: DataFrame, signature_rows: list, gap: str = "5 minutes",
         .withWatermark("ts", delay)
         .dropDuplicates(["log_id", "ts"])
     )
-    hits = recs.select("agent", "ts", F.explode(S.signature_names("line", signature_rows)).alias("signature"))
+    hits = _signature_hits(recs, signatures, ["agent", "ts"])
     bursts = hits.groupBy("agent", "signature", F.session_window("ts", gap).alias("w")).agg(
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("n")
     )
     return bursts.filter(F.col("n") >= F.lit(min_count)).select("agent", "signature", "first_ts", "last_ts", "n")
 
 
-def signature_counts(logs: DataFrame, signature_rows: list, delay: str = "2 hours") -> DataFrame:
+def signature_counts(logs: DataFrame, signatures, delay: str = "2 hours") -> DataFrame:
     """Matches per UTC hour of event time and signature, with distinct agents.
 
     Copies are dropped on (log_id, ts), so the deduplication state expires
     with the watermark; per-window state holds the window's distinct agents.
     """
     recs = logs.filter(F.col("ts").isNotNull()).withWatermark("ts", delay).dropDuplicates(["log_id", "ts"])
-    hits = recs.select("ts", "agent", F.explode(S.signature_names("line", signature_rows)).alias("signature"))
+    hits = _signature_hits(recs, signatures, ["ts", "agent"])
     counts = hits.groupBy(F.window("ts", "1 hour").alias("w"), "signature").agg(
         F.count(F.lit(1)).alias("n"), F.size(F.collect_set("agent")).cast("long").alias("agents")
     )

@@ -3,6 +3,7 @@
 import datetime as dt
 import tempfile
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from storewarden.plans import streams as ST
 from storewarden.sources.tables import SCHEMAS, read_table
 
 from .conftest import data
-from .oracle import spark_rows
+from .oracle import duck_rows, spark_rows
 
 
 @pytest.fixture(scope="module")
@@ -76,3 +77,36 @@ def test_auth_stream_equals_batch(spark):
     stream = ST.auth_error_stream(spark, root).select("response_id", "strict", "deep")
     batch = RJ.classify_provider_responses(spark, root).filter("deep").select("response_id", "strict", "deep")
     assert spark_rows(stream) == spark_rows(batch)
+
+
+@pytest.fixture(scope="module")
+def wide_signature_root(spark):
+    """The sf0.01 logs with a signature table too large to inline.
+
+    The real signatures are kept, one of them gains a second needle, and
+    2,000 made-up needles that occur in no line are added.
+    """
+    root = tempfile.mkdtemp(prefix="wide-signatures-")
+    read_table(spark, data("sf0.01"), "gateway_logs").write.parquet(f"{root}/gateway_logs.parquet")
+    sigs = read_table(spark, data("sf0.01"), "log_signatures")
+    first = sigs.orderBy("signature").first()
+    extra = [(first["signature"], first["needle"][: max(1, len(first["needle"]) // 2)], first["category"])]
+    extra += [(f"filler_{i:04d}", f"~never-seen-needle-{i:04d}~", "other") for i in range(2000)]
+    sigs.unionByName(spark.createDataFrame(extra, SCHEMAS["log_signatures"])).write.parquet(
+        f"{root}/log_signatures.parquet"
+    )
+    return root
+
+
+def test_streams_with_a_large_signature_table_equal_batch(spark, wide_signature_root):
+    root = wide_signature_root
+    bursts = spark_rows(ST.error_burst_stream(spark, root))
+    assert bursts and bursts == spark_rows(GJ.error_bursts(spark, root))
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in ("gateway_logs", "log_signatures"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{root}/{t}.parquet/*.parquet'")
+    counts = spark_rows(ST.signature_counts_stream(spark, root))
+    assert counts and counts == duck_rows(con, ST.SIGNATURE_COUNTS_STREAM_SQL)
+    with pytest.raises(ValueError):
+        ST.ingest_gateway_logs(spark, root)
