@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storewarden.llm import language, mixing, quality, toxicity
+from storewarden.llm import decontaminate, language, mixing, pii, quality, secrets, sharding, similar, toxicity
 from storewarden.llm.frames import read
 
 
@@ -35,7 +35,38 @@ def languages(spark: SparkSession, root: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """The toxicity of every document, learned from the labelled ones that aren't held out."""
     docs = read(spark, root, "documents").select("doc_id", "text", held_out(F.col("doc_id")).alias("held_out"))
-    labels = read(spark, root, "labels").select("doc_id", "toxic")
-    labelled = docs.where(~F.col("held_out")).join(labels, "doc_id")
-    model = toxicity.train(labelled, docs.select("text"))
+    labels = read(spark, root, "labels").where(~held_out(F.col("doc_id")))
+    model = toxicity.train(toxicity.labelled_texts(docs, labels), docs.select("text"))
     return toxicity.score(docs, model).drop("text")
+
+
+def contamination(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document lie in passages of benchmark items, and of which."""
+    docs = read(spark, root, "documents").select("doc_id", "text")
+    marked = decontaminate.mark_contaminated(docs, read(spark, root, "benchmark"))
+    items = F.col("items")
+    return marked.select("doc_id", "n_words", "n_hit", F.size(items).cast("long").alias("n_items"), F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), "contaminated")
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document holds credentials."""
+    docs = read(spark, root, "documents").select("doc_id", "text")
+    found = secrets.scan(docs, secrets.train(docs.select("text")))
+    return found.select("doc_id", *[c.alias(n) for n, c in secrets.report().items()])
+
+
+def shards(spark: SparkSession, root: str) -> DataFrame:
+    """The shard of every document, at most 64 MiB of text each."""
+    return sharding.shard(read(spark, root, "documents").select("doc_id", "text")).drop("text")
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return similar.similar(read(spark, root, "documents").select("doc_id", "text"))
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document holds personal data."""
+    docs = read(spark, root, "documents").select("doc_id", "text")
+    found = pii.find(docs, pii.train(docs.select("text")))
+    return found.select("doc_id", *[c.alias(n) for n, c in pii.report().items()])

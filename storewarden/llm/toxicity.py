@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storewarden.llm.frames import packed, unit_hash, unpacked
+from storewarden.llm.frames import packed, unit_hash, unpacked, written
 
 # Insults that hold without any training text.
 SEED_WORDS = frozenset(
@@ -57,20 +57,25 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def labelled_sample(labelled: DataFrame, text: str, toxic: str) -> DataFrame:
-    """``text`` and ``toxic`` of about ``LABELLED_TEXTS`` rows with a label."""
-    known = labelled.where(F.col(toxic).isin(0, 1)).select(F.col(text).alias("text"), F.col(toxic).cast("int").alias("toxic"))
-    return known.where(unit_hash("text") < min(1.0, LABELLED_TEXTS / max(1, known.count())))
+def labelled_texts(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic") -> DataFrame:
+    """``text`` and ``toxic`` of about ``LABELLED_TEXTS`` documents with a label of 0 or 1.
+
+    They are chosen among the labels, by a hash of their key, so that only those
+    few meet the texts.
+    """
+    known = labels.where(F.col(toxic).isin(0, 1) & F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(toxic).cast("int").alias("toxic"))
+    chosen = known.where(unit_hash("key") < min(1.0, LABELLED_TEXTS / max(1, known.count())))
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    return written(texts.join(F.broadcast(chosen), "key").select("text", "toxic"), "toxicity_labels")
 
 
-def telling_words(labelled: DataFrame, text: str, toxic: str) -> tuple[list[str], float]:
+def telling_words(labelled: DataFrame) -> tuple[list[str], float]:
     """The words most tied to toxic texts beyond chance, strongest first, and the share of toxic texts."""
-    chosen = labelled_sample(labelled, text, toxic)
-    n, positive = chosen.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    n, positive = labelled.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not positive or positive == n:
         return [], 0.1
     rate = positive / n
-    counts = chosen.mapInArrow(_word_counts, "word string, clean long, toxic long").groupBy("word").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    counts = labelled.mapInArrow(_word_counts, "word string, clean long, toxic long").groupBy("word").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     seen = F.col("clean") + F.col("toxic")
     observed = F.col("toxic") / seen
     gain = F.col("toxic") * F.log(observed / rate) + F.when(F.col("clean") > 0, F.col("clean") * F.log((1 - observed) / (1 - rate))).otherwise(0.0)
@@ -163,9 +168,9 @@ def _logistic(x: np.ndarray, target: np.ndarray, rounds: int = 200, penalty: flo
     return w
 
 
-def train(labelled: DataFrame, docs: DataFrame, text: str = "text", toxic: str = "toxic") -> ToxicityModel:
-    """Learn from ``labelled`` texts and from how the voters agree over all of ``docs``."""
-    words, rate = telling_words(labelled, text, toxic)
+def train(labelled: DataFrame, docs: DataFrame, text: str = "text") -> ToxicityModel:
+    """Learn from ``labelled`` texts (text, toxic) and from how the voters agree over all of ``docs``."""
+    words, rate = telling_words(labelled)
     lexicon = [SEED_WORDS, *[frozenset(words[i::WORD_GROUPS]) for i in range(WORD_GROUPS)]]
     voters = Voters(tuple(lexicon))
 
@@ -196,7 +201,7 @@ def train(labelled: DataFrame, docs: DataFrame, text: str = "text", toxic: str =
     weights = _logistic(_present(sample["words"].to_pylist(), len(known)), posterior)
 
     # The labelled texts set the scale, so that 0.5 parts them best.
-    checked = labelled_sample(labelled, text, toxic).select(features(F.col("text")).alias("f"), "toxic").select("f.words", "toxic").toArrow()
+    checked = labelled.select(features(F.col("text")).alias("f"), "toxic").select("f.words", "toxic").toArrow()
     if checked.num_rows:
         raw = _present(checked["words"].to_pylist(), len(known)) @ weights
         slope, shift = _logistic(np.stack([raw / 4, np.ones_like(raw)], 1), checked["toxic"].to_numpy(), rounds=2000)
