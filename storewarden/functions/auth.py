@@ -5,26 +5,17 @@ a numeric ``status`` of 401, or a string ``message`` matching the pattern. The
 older deep rule also accepts a match in any string value at any depth, which
 flags successful answers that merely talk about authentication.
 
-The strict rule runs in the JVM on Spark's VARIANT type. The deep rule needs a
-walk over arbitrarily nested values, so it is a small vectorised pandas UDF
-that parses each payload once and tests its string leaves.
+Both rules run in the JVM: the strict one on Spark's VARIANT type, the deep one
+on the string values cut out of the value's canonical JSON text.
+
+A payload counts as JSON only from its first to its last character. An object
+that repeats a name, or is nested deeper than the parser allows, is unparsable.
 """
 
 from __future__ import annotations
 
-import json
-import re
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# The deep walk runs in Python workers. Pickling this module's helpers by value
-# lets them run on executors that do not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Case-insensitive auth-failure pattern: a standalone 401 (no ASCII letter,
 # digit or '_' on either side), unauthorized/unauthorised, invalid token with an
@@ -38,14 +29,25 @@ AUTH_PATTERN = (
 )
 
 AUTH_REGEX_JAVA = "(?i)" + AUTH_PATTERN
-_AUTH_REGEX_PY = re.compile(AUTH_PATTERN, re.IGNORECASE | re.ASCII)
+
+# Canonical JSON text, token by token: a name with its colon, a string value, anything else.
+_STRING = r'"(?:[^"\\]|\\.)*+"'
+_NAME_VALUE_OTHER = rf'{_STRING}:|({_STRING})|[^"]++'
+_ESCAPE = r'\\(?:u[0-9a-fA-F]{4}|.)'
 
 _NUMERIC_PREFIXES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "DECIMAL", "FLOAT", "DOUBLE")
 
 
 def parsed(payload: str | Column = "payload") -> Column:
-    """The payload as VARIANT, NULL when it is NULL or not valid JSON."""
-    return F.try_parse_json(_col(payload))
+    """The payload as VARIANT, NULL when it is NULL or not one whole JSON value.
+
+    The parser ignores what follows the first value. So the payload is parsed as
+    the first of two array items, and counts only if its own hash comes second.
+    """
+    text = _col(payload)
+    seal = F.xxhash64(text)
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(sealed, "$[1]", "bigint") == seal, F.try_variant_get(sealed, "$[0]", "variant"))
 
 
 def variant_kind(v: Column) -> Column:
@@ -83,50 +85,19 @@ def failed_response(payload: str | Column = "payload") -> Column:
     return ~(is_json_object(v) & numeric_equals(field(v, "status"), 200))
 
 
-def _reject_constant(token: str):
-    raise ValueError(token)
-
+def string_values(v: Column) -> Column:
+    """All string values of a VARIANT at any depth, each in quotes, names left out.
 
-def _any_string_matches(node) -> bool:
-    stack = [node]
-    while stack:
-        item = stack.pop()
-        if isinstance(item, str):
-            if _AUTH_REGEX_PY.search(item):
-                return True
-        elif isinstance(item, dict):
-            stack.extend(item.values())
-        elif isinstance(item, list):
-            stack.extend(item)
-    return False
-
-
-def deep_string_match(text: str | None) -> bool:
-    """True when a valid JSON document has a string value (not a key) matching the pattern."""
-    if text is None:
-        return False
-    try:
-        doc = json.loads(text, parse_constant=_reject_constant)
-    except ValueError:
-        return False
-    return _any_string_matches(doc)
-
-
-@F.pandas_udf(T.BooleanType())
-def _deep_string_match_udf(payload: pd.Series) -> pd.Series:
-    return payload.map(deep_string_match).astype(bool)
+    Escaped characters are control characters, quotes or backslashes; a dot
+    stands in for each, as none of them can be part of a word.
+    """
+    return F.regexp_replace(F.regexp_replace(F.to_json(v), _NAME_VALUE_OTHER, "$1"), _ESCAPE, ".")
 
 
 def deep_auth_error(payload: str | Column = "payload") -> Column:
-    """Deep rule: the strict rule, or a matching string value anywhere in valid JSON.
-
-    Payloads Spark cannot parse are false in both rules, so the Python walk only
-    sees documents the strict rule also parsed.
-    """
-    c = _col(payload)
-    parses = parsed(c).isNotNull()
-    deep_strings = F.when(parses, _deep_string_match_udf(c)).otherwise(F.lit(False))
-    return strict_auth_error(c) | deep_strings
+    """Deep rule: the strict rule, or a matching string value anywhere in valid JSON."""
+    found = string_values(parsed(payload)).rlike(AUTH_REGEX_JAVA)
+    return strict_auth_error(payload) | F.coalesce(found, F.lit(False))
 
 
 def _col(c: str | Column) -> Column:

@@ -76,13 +76,15 @@ def estimated_tokens(content: str | Column = "content") -> Column:
 
 
 def utc_day(ts: str | Column) -> Column:
-    """UTC calendar date of a timestamp (the session time zone is pinned to UTC)."""
-    return F.to_date(_col(ts))
+    """UTC calendar date of a timestamp, in any session time zone."""
+    days = F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days)
 
 
 def utc_hour(ts: str | Column) -> Column:
-    """Start of the UTC hour holding a timestamp."""
-    return F.date_trunc("hour", _col(ts))
+    """Start of the UTC hour holding a timestamp, in any session time zone."""
+    micros = F.unix_micros(_col(ts))
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
 
 
 def share(part: str | Column, whole: str | Column) -> Column:
@@ -91,14 +93,10 @@ def share(part: str | Column, whole: str | Column) -> Column:
 
 
 def percent_one_decimal(part: str | Column, whole: str | Column) -> Column:
-    """100 * part / whole rounded half up to one decimal, computed in decimals.
-
-    Doubles would round 22.65 down, because it is stored as 22.6499...;
-    decimal division keeps the half exactly.
-    """
-    num = (_col(part).cast("decimal(38,0)") * F.lit(100))
-    den = _col(whole).cast("decimal(38,0)")
-    return F.round(F.try_divide(num, den), 1).cast("double")
+    """100 * part / whole rounded half up to one decimal, in whole numbers so that no half is lost."""
+    part, whole = (_col(c).cast("decimal(30,0)") for c in (part, whole))
+    tenths = F.call_function("div", part * 2000 + whole, whole * 2)
+    return F.when(whole != 0, tenths / F.lit(10.0))
 
 
 def millis_between(start: str | Column, end: str | Column) -> Column:

@@ -1,12 +1,10 @@
 """Matching log lines against the table of known error signatures.
 
 A line shows a signature when the signature's needle occurs in it, exactly and
-case-sensitively. The signature table is a hand-curated dimension (a dozen
-rows), so the usual plan folds it into one JVM expression: a ``contains`` test
-per needle, evaluated in a single pass over the logs with no join and no
-shuffle. The table's size is checked first; a table larger than
-``MAX_INLINE_SIGNATURES`` takes an exact shuffle join on needle q-grams instead,
-so a large needle set never lands in one task or in the Spark driver.
+case-sensitively. The signature table is a hand-curated dimension, the same at
+every data size, so its rows become one array value of the plan and each line is
+tested against them where it is read: no join and no shuffle, in batch jobs and
+in streams alike.
 """
 
 from __future__ import annotations
@@ -14,84 +12,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_INLINE_SIGNATURES = 2000
-QGRAM = 3
 
-MATCH_TYPE = "array<struct<signature:string,category:string>>"
-
-
-def inline_signatures(signatures: DataFrame, max_rows: int = MAX_INLINE_SIGNATURES) -> list | None:
-    """The signature rows when the table is small enough to inline, else None."""
-    rows = signatures.select("signature", "needle", "category").limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return None
-    return sorted((r["signature"], r["needle"], r["category"]) for r in rows)
-
-
-def matches_expression(rows: list, line: str | Column = "line") -> Column:
-    """Sorted distinct (signature, category) structs whose needle occurs in ``line``."""
+def shown_signatures(signatures: DataFrame, line: str | Column = "line") -> Column:
+    """Sorted distinct (signature, category) structs whose needle occurs in ``line``; empty for NULL."""
     text = F.col(line) if isinstance(line, str) else line
-    if not rows:
-        return F.array().cast(MATCH_TYPE)
-    hits = [
-        F.when(text.contains(needle), F.struct(F.lit(sig).alias("signature"), F.lit(cat).alias("category")))
-        for sig, needle, cat in rows
-    ]
-    return F.array_sort(F.array_distinct(F.array_compact(F.array(*hits))))
-
-
-def qgram_candidates(logs: DataFrame, signatures: DataFrame, line_col: str, keep: list[str]) -> DataFrame:
-    """Matches by an equi-join on needle q-grams: ``keep`` columns, signature, category.
-
-    Every needle is keyed by its first QGRAM characters (a shorter needle by
-    itself), and every line emits each distinct substring of that length it
-    contains; the equi-join finds the candidates and ``contains`` confirms
-    them. Lines emit substrings of every length up to QGRAM only when some
-    needle is that short, so the common case emits one q-gram per position.
-    A record shows a signature once per matching needle; callers collapse
-    repeats (a stream does so under its watermark). ``logs`` may be a stream:
-    the join to the static signature table is a stream-static join.
-    """
-    sig = signatures.select("signature", "needle", "category").withColumn(
-        "gram", F.substring("needle", 1, QGRAM)
-    )
-    short_lengths = [
-        r["n"]
-        for r in sig.filter(F.length("needle") < QGRAM).select(F.length("needle").alias("n")).distinct().collect()
-    ]
-    lengths = sorted({QGRAM, *short_lengths})
-    text = F.col(line_col)
-
-    def grams_of(q: int):
-        if q == 0:
-            return F.array(F.lit(""))
-        return F.transform(
-            F.sequence(F.lit(1), F.greatest(F.length(text) - F.lit(q - 1), F.lit(1))),
-            lambda i: F.substring(text, i, q),
-        )
-
-    grams = logs.select(
-        *keep, line_col, F.explode(F.array_distinct(F.flatten(F.array(*[grams_of(q) for q in lengths])))).alias("gram")
-    )
-    hits = grams.join(sig, "gram").filter(text.contains(F.col("needle")))
-    return hits.select(*keep, "signature", "category")
-
-
-def _qgram_join(logs: DataFrame, signatures: DataFrame, id_col: str, line_col: str) -> DataFrame:
-    """Exact (id, signature, category) matches by the q-gram equi-join."""
-    return qgram_candidates(logs, signatures, line_col, [id_col]).distinct()
-
-
-def signature_matches(logs: DataFrame, signatures: DataFrame, id_col: str = "log_id", line_col: str = "line") -> DataFrame:
-    """One row per (id, signature) whose needle occurs in the line, with its category."""
-    rows = inline_signatures(signatures)
-    if rows is None:
-        return _qgram_join(logs, signatures, id_col, line_col)
-    return logs.select(id_col, F.explode(matches_expression(rows, line_col)).alias("m")).select(
-        id_col, "m.signature", "m.category"
-    )
+    rows = signatures.select("signature", "needle", "category").collect()
+    known = F.array(*[F.struct(*[F.lit(v).alias(n) for n, v in r.asDict().items()]) for r in rows])
+    known = known.cast("array<struct<signature:string,needle:string,category:string>>")
+    shown = F.filter(known, lambda s: F.contains(text, s["needle"]))
+    return F.array_sort(F.array_distinct(F.transform(shown, lambda s: F.struct(s["signature"], s["category"]))))
 
 
-def signature_names(logs_line: str | Column, rows: list) -> Column:
-    """Sorted distinct signature names shown by a line; an empty array when none."""
-    return F.transform(matches_expression(rows, logs_line), lambda m: m["signature"])
+def signature_matches(logs: DataFrame, signatures: DataFrame, keep: list[str], line: str = "line") -> DataFrame:
+    """``keep`` columns, signature and category, one row per row of ``logs`` and signature its line shows."""
+    return logs.select(*keep, F.explode(shown_signatures(signatures, line)).alias("_shown")).select(*keep, "_shown.signature", "_shown.category")

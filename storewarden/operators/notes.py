@@ -16,14 +16,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storewarden.functions import signatures as S
+from storewarden.operators import gateway as G
 from storewarden.operators import ordering as O
 
 # Section headings that hold tags rather than prose.
 TAG_HEADINGS = ("Tags", "标签")
+# Section headings that tell how an incident was solved.
+FIX_HEADINGS = ("Fix", "解决方案")
 # Prefixes of an inline tag line.
 TAG_LINE_PREFIXES = ("**Tags**:", "**标签**:")
 
 WS_TRIM = r"(?U)^\s+|\s+$"
+# Only a newline ends a line; other line separators belong to the title.
+TITLE_LINE = r"(?md)^# (.*)$"
 BACKTICK_WORD = r"`([^`]+)`"
 
 
@@ -48,12 +53,8 @@ def note_lines(notes: DataFrame) -> DataFrame:
     return lines.withColumn("section_no", F.sum(F.col("is_heading").cast("int")).over(upto))
 
 
-def note_sections(notes: DataFrame, include_tags: bool = True) -> DataFrame:
-    """(path, heading, body): one row per heading of a note, repeated headings merged.
-
-    A body is the lines after its heading up to the next heading, trimmed;
-    repeated headings join their bodies in order with one blank line.
-    """
+def section_bodies(notes: DataFrame) -> DataFrame:
+    """(path, section_no, heading, body): the lines after each heading up to the next one, trimmed."""
     lines = note_lines(notes)
     headings = lines.filter("is_heading").select(
         "path", "section_no", strip_ws(F.substring(F.col("line"), 4, 1 << 30)).alias("heading")
@@ -62,9 +63,12 @@ def note_sections(notes: DataFrame, include_tags: bool = True) -> DataFrame:
     bodies = body_lines.groupBy("path", "section_no").agg(
         F.array_sort(F.collect_list(F.struct("pos", "line"))).alias("_lines")
     ).select("path", "section_no", strip_ws(F.array_join(F.transform("_lines", lambda s: s["line"]), "\n")).alias("body"))
-    sections = headings.join(bodies, ["path", "section_no"], "left").withColumn(
-        "body", F.coalesce(F.col("body"), F.lit(""))
-    )
+    return headings.join(bodies, ["path", "section_no"], "left").withColumn("body", F.coalesce(F.col("body"), F.lit("")))
+
+
+def note_sections(notes: DataFrame, include_tags: bool = True) -> DataFrame:
+    """(path, heading, body): one row per heading of a note; repeated headings join their bodies with one blank line."""
+    sections = section_bodies(notes)
     if not include_tags:
         sections = sections.filter(~F.col("heading").isin(*TAG_HEADINGS))
     merged = sections.groupBy("path", "heading").agg(
@@ -90,22 +94,23 @@ def note_tags(notes: DataFrame) -> DataFrame:
     )
 
 
+def note_date() -> Column:
+    """The date that starts a note's file name; NULL without one or when there is no such day."""
+    file_name = F.regexp_extract("path", r"([^/]*)$", 1)
+    return F.try_to_date(F.regexp_extract(file_name, r"^(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
+
+
 def note_header(notes: DataFrame, categories: DataFrame) -> DataFrame:
     """(path, category, note_date, title) derived from the path and the first '# ' line."""
     folder = F.regexp_extract("path", r"^issues/([^/]+)/", 1)
-    file_name = F.regexp_extract("path", r"([^/]*)$", 1)
-    date_text = F.regexp_extract(file_name, r"^(\d{4}-\d{2}-\d{2})", 1)
     cats = categories.select(F.col("category").alias("_known")).distinct()
-    base = notes.select("path", folder.alias("_folder"), F.try_to_date(date_text, "yyyy-MM-dd").alias("note_date"))
+    text = F.replace(F.col("text"), F.lit("\r\n"), F.lit("\n"))
+    title = F.when(text.rlike(TITLE_LINE), strip_ws(F.regexp_extract(text, TITLE_LINE, 1)))
+    base = notes.select("path", folder.alias("_folder"), note_date().alias("note_date"), title.alias("title"))
     # A plain equi-join: AQE broadcasts the category list when its measured size is small.
-    with_cat = base.join(cats, base["_folder"] == cats["_known"], "left").select(
-        "path", F.coalesce(F.col("_known"), F.lit("other")).alias("category"), "note_date"
+    return base.join(cats, base["_folder"] == cats["_known"], "left").select(
+        "path", F.coalesce(F.col("_known"), F.lit("other")).alias("category"), "note_date", "title"
     )
-    text = F.replace(F.col("text"), F.lit("\r\n"), F.lit("\n"))
-    title_line = F.regexp_extract(text, r"(?m)^# (.*)$", 1)
-    has_title = text.rlike(r"(?m)^# ")
-    titles = notes.select("path", F.when(has_title, strip_ws(title_line)).alias("title"))
-    return with_cat.join(titles, "path", "inner")
 
 
 def catalog_notes(notes: DataFrame, categories: DataFrame) -> DataFrame:
@@ -123,8 +128,13 @@ def catalog_notes(notes: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def note_index(catalog: DataFrame) -> DataFrame:
-    """The catalogue in date order (NULL dates last, then path), numbered from 1."""
-    bucket = F.struct(F.col("note_date").isNull().alias("n"), F.col("note_date").alias("d"), F.substring("path", 1, 48).alias("p"))
+    """The catalogue in date order (NULL dates last, then path), numbered from 1.
+
+    Notes are numbered by month, and undated ones by the start of their path.
+    """
+    undated = F.col("note_date").isNull()
+    month = F.year("note_date") * 12 + F.month("note_date")
+    bucket = F.struct(undated.alias("n"), month.alias("m"), F.when(undated, F.substring("path", 1, 10)).alias("p"))
     numbered = O.global_sequence(catalog, bucket, [F.col("note_date").asc_nulls_last(), F.col("path").asc()], "seq")
     return numbered.select((F.col("seq") + F.lit(1)).alias("seq"), "note_date", "title", "path", "category", "tags")
 
@@ -137,11 +147,30 @@ def notes_by_tag(catalog: DataFrame, tags=None) -> DataFrame:
     return exploded.dropDuplicates(["tag", "path"])
 
 
+def known_fixes(notes: DataFrame, signatures: DataFrame) -> DataFrame:
+    """(signature, note_path, fix): the newest note that shows a signature and tells how to fix it."""
+    sections = section_bodies(notes).filter(F.col("heading").isin(*FIX_HEADINGS) & (F.col("body") != F.lit("")))
+    ordered = F.array_sort(F.collect_list(F.struct("section_no", "body")))
+    fixes = sections.groupBy("path").agg(F.array_join(F.transform(ordered, lambda s: s["body"]), "\n\n").alias("fix"))
+    shown = S.signature_matches(notes, signatures, ["path"], "text").select("path", "signature").distinct().join(fixes, "path")
+    newest = F.max(F.struct(note_date().alias("day"), "path", "fix"))
+    return shown.groupBy("signature").agg(newest.alias("n")).select("signature", F.col("n.path").alias("note_path"), "n.fix")
+
+
+def diagnose_agents(logs: DataFrame, signatures: DataFrame, notes: DataFrame) -> DataFrame:
+    """Per agent the known errors its logs show, how often and when, with the newest recorded fix."""
+    hits = G.signature_hits(logs, signatures, ["agent", "ts"])
+    counted = hits.groupBy("agent", "signature").agg(F.count(F.lit(1)).alias("n"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    of = signatures.select("signature", "category")
+    return counted.join(of, "signature").join(known_fixes(notes, signatures), "signature", "left").select(
+        "agent", "signature", "category", "n", "first_ts", "last_ts", "note_path", "fix"
+    )
+
+
 def notes_for_signatures(notes: DataFrame, signatures: DataFrame, logs: DataFrame) -> DataFrame:
     """Each signature with the notes that mention its needle, and how many log records show it."""
-    mentions = S.signature_matches(notes.select("path", "text"), signatures, id_col="path", line_col="text")
-    recs = logs.select("log_id", "line").dropDuplicates(["log_id"])
-    seen = S.signature_matches(recs, signatures).groupBy("signature").agg(F.count_distinct("log_id").alias("seen"))
+    mentions = S.signature_matches(notes, signatures, ["path"], "text").distinct()
+    seen = S.signature_matches(logs, signatures, ["log_id"]).groupBy("signature").agg(F.count_distinct("log_id").alias("seen"))
     sigs = signatures.select("signature").distinct()
     out = sigs.join(mentions.select("signature", "path"), "signature", "left").join(seen, "signature", "left")
     return out.select("signature", "path", F.coalesce(F.col("seen"), F.lit(0).cast("long")).alias("seen"))

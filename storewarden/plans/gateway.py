@@ -102,3 +102,8 @@ SELECT split_part(regexp_replace(x.msg, '[0-9]+', '#', 'g'), chr(10), 1) AS shap
   min(ts) AS first_ts, max(ts) AS last_ts
 FROM u GROUP BY ALL
 """
+
+
+def compaction_failure_causes(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the provider really refused access before each compaction auth failure."""
+    return G.compaction_failure_causes(_logs(spark, root), _signatures(spark, root), read_table(spark, root, "provider_responses"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from storewarden.operators import notes as N
 from storewarden.sources import snapshots as SN
 from storewarden.sources.tables import read_table
-from storewarden.sources.workspace import new_output_dir
+from storewarden.sources.workspace import new_output_dir, written
 
 
 def _notes(spark: SparkSession, root: str) -> DataFrame:
@@ -26,7 +26,7 @@ def catalog_notes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def note_index(spark: SparkSession, root: str) -> DataFrame:
-    return N.note_index(_catalog(spark, root))
+    return N.note_index(written(_catalog(spark, root), "note-catalog"))
 
 
 def notes_by_tag(spark: SparkSession, root: str, tags=None) -> DataFrame:
@@ -51,3 +51,8 @@ hits AS (SELECT DISTINCT s.signature, n.path FROM log_signatures s JOIN incident
 SELECT s.signature, h.path, CAST(coalesce(seen.seen, 0) AS BIGINT) AS seen
 FROM (SELECT DISTINCT signature FROM log_signatures) s LEFT JOIN hits h USING (signature) LEFT JOIN seen USING (signature)
 """
+
+
+def diagnose_agents(spark: SparkSession, root: str) -> DataFrame:
+    """The known errors of every agent with the newest recorded fix."""
+    return N.diagnose_agents(read_table(spark, root, "gateway_logs"), read_table(spark, root, "log_signatures"), _notes(spark, root))

@@ -6,57 +6,33 @@ returns the sink's content. ``out`` holds the sink and the checkpoint; running
 the job again with the same ``out`` restarts from the checkpoint, processes
 only new files and repeats no output row. Without ``out`` a fresh folder under
 the session's shared output root is used.
+
+Windowed jobs append a row once its window is closed. The end of the input
+closes the others, so the returned table holds them too; the sink does not, as a
+later run may still add to them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 
-from storewarden.functions import signatures as S
 from storewarden.sources.tables import read_table
 from storewarden.sources.workspace import new_output_dir
 from storewarden.streaming import monitors as M
-from storewarden.streaming.sinks import VersionedSink, start_append, table_stream
-
-BURST_SCHEMA = T.StructType([
-    T.StructField("agent", T.StringType()), T.StructField("signature", T.StringType()),
-    T.StructField("first_ts", T.TimestampType()), T.StructField("last_ts", T.TimestampType()),
-    T.StructField("n", T.LongType()),
-])
-SIGNATURE_COUNT_SCHEMA = T.StructType([
-    T.StructField("window_start", T.TimestampType()), T.StructField("signature", T.StringType()),
-    T.StructField("n", T.LongType()), T.StructField("agents", T.LongType()),
-])
-TURN_METRIC_SCHEMA = T.StructType([
-    T.StructField("window_start", T.TimestampType()), T.StructField("agent", T.StringType()),
-    T.StructField("total", T.LongType()), T.StructField("dropped", T.LongType()),
-])
-
-
-def _signature_rows(spark: SparkSession, root: str) -> list:
-    """Inline signature rows, for streams that label each record with an array of names."""
-    rows = S.inline_signatures(read_table(spark, root, "log_signatures"))
-    if rows is None:
-        raise ValueError("signature table too large to label records inline inside a stream")
-    return rows
-
-
-def _signatures(spark: SparkSession, root: str):
-    """Inline rows for a small signature table, else the table for the q-gram stream-static join."""
-    table = read_table(spark, root, "log_signatures")
-    rows = S.inline_signatures(table)
-    return table if rows is None else rows
+from storewarden.streaming.sinks import open_groups, start_append, table_stream
+
+WINDOW_TYPE = "struct<start:timestamp,end:timestamp>"
 
 
 def _append_job(spark: SparkSession, frame: DataFrame, out: str) -> DataFrame:
     start_append(frame, f"{out}/sink", f"{out}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{out}/sink")
+    return spark.read.schema(frame.schema).parquet(f"{out}/sink")
 
 
 def ingest_gateway_logs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     out = out or new_output_dir(spark, "log-ingest")
-    frame = M.parsed_log_records(table_stream(spark, root, "gateway_logs"), _signature_rows(spark, root))
+    frame = M.parsed_log_records(table_stream(spark, root, "gateway_logs"), read_table(spark, root, "log_signatures"))
     return _append_job(spark, frame, out)
 
 
@@ -72,32 +48,34 @@ def auth_error_stream(spark: SparkSession, root: str, out: str | None = None) ->
     return _append_job(spark, frame, out)
 
 
-def error_burst_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def error_burst_stream(spark: SparkSession, root: str, out: str | None = None, min_count: int = 3) -> DataFrame:
     out = out or new_output_dir(spark, "error-bursts")
-    sink = VersionedSink(spark, f"{out}/sink")
-    frame = M.error_bursts(table_stream(spark, root, "gateway_logs"), _signatures(spark, root))
-    sink.start(frame, f"{out}/checkpoint", "complete").awaitTermination()
-    return sink.read(BURST_SCHEMA)
+    frame = M.error_bursts(table_stream(spark, root, "gateway_logs"), read_table(spark, root, "log_signatures"), min_count=min_count)
+    closed = _append_job(spark, frame, out)
+    session = f"struct<agent:string,signature:string,w:{WINDOW_TYPE},first_ts:timestamp,last_ts:timestamp,n:bigint>"
+    still_open = open_groups(spark, f"{out}/checkpoint", "struct<agent:string,signature:string,start:timestamp>", session)
+    return closed.unionByName(still_open.select("value.*").drop("w").filter(F.col("n") >= min_count))
 
 
 def signature_counts_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     out = out or new_output_dir(spark, "signature-counts")
-    sink = VersionedSink(spark, f"{out}/sink", key=["window_start", "signature"])
-    frame = M.signature_counts(table_stream(spark, root, "gateway_logs"), _signatures(spark, root))
-    sink.start(frame, f"{out}/checkpoint", "update").awaitTermination()
-    return sink.read(SIGNATURE_COUNT_SCHEMA)
+    frame = M.signature_counts(table_stream(spark, root, "gateway_logs"), read_table(spark, root, "log_signatures"))
+    closed = _append_job(spark, frame, out)
+    still_open = open_groups(spark, f"{out}/checkpoint", f"struct<w:{WINDOW_TYPE},signature:string,agent:string>", "struct<n:bigint>")
+    counts = closed.unionByName(still_open.select(F.col("key.w.start").alias("window_start"), "key.signature", "key.agent", "value.n"))
+    return counts.groupBy("window_start", "signature").agg(F.sum("n").alias("n"), F.count("agent").alias("agents"))
 
 
 def filtered_turn_metric(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     out = out or new_output_dir(spark, "turn-metric")
-    sink = VersionedSink(spark, f"{out}/sink", key=["window_start", "agent"])
     frame = M.filtered_turn_metric(
         table_stream(spark, root, "messages"),
         read_table(spark, root, "message_parts"),
         read_table(spark, root, "store_conversations"),
     )
-    sink.start(frame, f"{out}/checkpoint", "update").awaitTermination()
-    return sink.read(TURN_METRIC_SCHEMA)
+    closed = _append_job(spark, frame, out)
+    still_open = open_groups(spark, f"{out}/checkpoint", f"struct<w:{WINDOW_TYPE},agent:string>", "struct<total:bigint,dropped:bigint>")
+    return closed.unionByName(still_open.select(F.col("key.w.start").alias("window_start"), "key.agent", "value.total", "value.dropped"))
 
 
 EMPTY_TURN_ALERTS_SQL = """

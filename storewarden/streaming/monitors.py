@@ -20,70 +20,56 @@ from storewarden.operators import health as H
 from storewarden.operators import rows as R
 
 
-def parsed_log_records(logs: DataFrame, signature_rows: list) -> DataFrame:
+def parsed_log_records(logs: DataFrame, signatures: DataFrame) -> DataFrame:
     """Structured, signature-labelled log records, one per log_id.
 
     Re-shipped copies are dropped by log_id. No record may be dropped for
     lateness, so this deduplication keeps every log_id seen in its state; use
     the RocksDB state store provider for large fleets.
     """
-    fields = G.parsed_fields("line")
-    return logs.dropDuplicates(["log_id"]).select(
+    fields = G.line_fields()
+    names = F.array_distinct(F.transform(S.shown_signatures(signatures), lambda s: s["signature"]))
+    shaped = G.with_line_shape(logs).select(
         "log_id", "host", "agent", "ts", "ingested_at",
-        *[fields[n].alias(n) for n in ("level", "channel", "message")],
-        S.signature_names("line", signature_rows).alias("signatures"),
+        *[fields[n].alias(n) for n in ("level", "channel", "message")], names.alias("signatures"),
     )
+    return shaped.dropDuplicates(["log_id"])
 
 
-def _signature_hits(recs: DataFrame, signatures, cols: list[str]) -> DataFrame:
-    """``cols`` plus one ``signature`` per signature each record shows.
+def _signature_hits(logs: DataFrame, signatures: DataFrame, delay: str) -> DataFrame:
+    """log_id, agent, ts and signature under a watermark, once per record and signature.
 
-    ``signatures`` is the inline row list of a small table, or the signature
-    table itself when it is too large to inline; then the stream takes the
-    q-gram stream-static join, and a signature shown through several needles
-    is collapsed on (log_id, ts, signature), so that state expires with the
-    watermark already set on ``recs``.
+    Lines are matched where they are read. Copies share log_id and ts, so their
+    state expires with the watermark.
     """
-    if isinstance(signatures, list):
-        return recs.select(*cols, F.explode(S.signature_names("line", signatures)).alias("signature"))
-    keep = list(dict.fromkeys(["log_id", "ts", *cols]))
-    hits = S.qgram_candidates(recs, signatures, "line", keep).dropDuplicates(["log_id", "ts", "signature"])
-    return hits.select(*cols, "signature")
+    hits = S.signature_matches(logs, signatures, ["log_id", "agent", "ts"]).drop("category")
+    return hits.withWatermark("ts", delay).dropDuplicates(["log_id", "ts", "signature"])
 
 
-def error_bursts(logs: DataFrame, signatures, gap: str = "5 minutes", delay: str = "1 hour", min_count: int = 3) -> DataFrame:
-    """Bursts of one signature on one agent, as session windows over event time.
+def error_bursts(logs: DataFrame, signatures: DataFrame, gap_seconds: int = 300, delay: str = "1 hour", min_count: int = 3) -> DataFrame:
+    """Bursts of one signature on one agent, each emitted once when the watermark closes it.
 
-    Copies of a record share its log_id and ts; they are dropped on
-    (log_id, ts) under the watermark, so that deduplication state expires with
-    it and ``n`` is a plain count. Session windows run in complete mode so
-    that bursts still open at the end of the input are reported too; the
-    state holds one small row per session, however many matches it has.
+    A session window also joins matches exactly its gap apart, which are two
+    bursts here, so it is one microsecond shorter.
     """
-    recs = (
-        logs.filter(F.col("agent").isNotNull() & F.col("ts").isNotNull())
-        .withWatermark("ts", delay)
-        .dropDuplicates(["log_id", "ts"])
-    )
-    hits = _signature_hits(recs, signatures, ["agent", "ts"])
+    known = logs.filter(F.col("agent").isNotNull() & F.col("ts").isNotNull())
+    hits = _signature_hits(known, signatures, delay)
+    gap = f"{gap_seconds - 1} seconds 999999 microseconds"
     bursts = hits.groupBy("agent", "signature", F.session_window("ts", gap).alias("w")).agg(
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("n")
     )
     return bursts.filter(F.col("n") >= F.lit(min_count)).select("agent", "signature", "first_ts", "last_ts", "n")
 
 
-def signature_counts(logs: DataFrame, signatures, delay: str = "2 hours") -> DataFrame:
-    """Matches per UTC hour of event time and signature, with distinct agents.
+def signature_counts(logs: DataFrame, signatures: DataFrame, delay: str = "2 hours") -> DataFrame:
+    """Matches per UTC hour of event time, signature and agent, emitted when the hour is complete.
 
-    Copies are dropped on (log_id, ts), so the deduplication state expires
-    with the watermark; per-window state holds the window's distinct agents.
+    Agents are kept apart, so the state holds one count for each and no sets;
+    whoever reads the counts adds the agents up.
     """
-    recs = logs.filter(F.col("ts").isNotNull()).withWatermark("ts", delay).dropDuplicates(["log_id", "ts"])
-    hits = _signature_hits(recs, signatures, ["ts", "agent"])
-    counts = hits.groupBy(F.window("ts", "1 hour").alias("w"), "signature").agg(
-        F.count(F.lit(1)).alias("n"), F.size(F.collect_set("agent")).cast("long").alias("agents")
-    )
-    return counts.select(F.col("w.start").alias("window_start"), "signature", "n", "agents")
+    hits = _signature_hits(logs.filter(F.col("ts").isNotNull()), signatures, delay)
+    counts = hits.groupBy(F.window("ts", "1 hour").alias("w"), "signature", "agent").agg(F.count(F.lit(1)).alias("n"))
+    return counts.select(F.col("w.start").alias("window_start"), "signature", "agent", "n")
 
 
 def empty_turn_alerts(messages: DataFrame, parts: DataFrame) -> DataFrame:
@@ -106,15 +92,17 @@ def filtered_turn_metric(
     Copies are dropped on (store_id, message_id, created_at), so that state
     expires with the watermark, like the window state.
     """
+    columns = ["store_id", "message_id", "conversation_id", "created_at", P.is_null_or_empty("content").alias("_empty")]
     turns = (
         messages.filter(F.col("created_at").isNotNull() & P.is_assistant())
+        .select(*columns)
         .withWatermark("created_at", delay)
         .dropDuplicates(["store_id", "message_id", "created_at"])
     )
     part_keys = parts.filter(F.col("message_id").isNotNull()).select(*R.MESSAGE_KEY).distinct().withColumn("_has_part", F.lit(True))
     agents = H.conversation_agents(conversations).select(*R.CONVERSATION_KEY, "agent")
     marked = turns.join(part_keys, R.MESSAGE_KEY, "left").join(agents, R.CONVERSATION_KEY, "left")
-    dropped = F.col("_has_part").isNull() & P.is_null_or_empty("content")
+    dropped = F.col("_has_part").isNull() & F.col("_empty")
     metric = marked.groupBy(F.window("created_at", window).alias("w"), "agent").agg(
         F.count(F.lit(1)).alias("total"), F.count_if(dropped).alias("dropped")
     )

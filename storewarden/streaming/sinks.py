@@ -1,23 +1,14 @@
 """Stream sources and sinks.
 
-Tables are read as file streams with their fixed schema. Results go to one of
-two sinks:
-
-* the Parquet file sink, in append mode, for streams whose rows are final when
-  emitted (alerts, parsed log records, flags). Its metadata log makes the
-  output exactly-once across restarts from the checkpoint;
-* ``VersionedSink``, a ``foreachBatch`` sink for aggregations whose rows are
-  revised while their window is open (update or complete mode). Every
-  micro-batch publishes a new version of the result table in a fresh folder;
-  readers take the newest committed version. A replayed micro-batch after a
-  restart builds on the version before it, so it produces the same table
-  again, and no folder is ever rewritten.
+Tables are read as file streams with their fixed schema. Results are appended to
+a Parquet sink, whose metadata log makes the output exactly-once across restarts
+from the checkpoint. Windowed results are appended once their window is closed;
+``open_groups`` reads the windows still open from the stream's state, so that a
+report at the end of the input misses none and the sink never revises a row.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -50,55 +41,14 @@ def start_append(df: DataFrame, sink: str, checkpoint: str, once: bool = True, n
     return writer.start(sink)
 
 
-class VersionedSink:
-    """A result table rebuilt per micro-batch as an immutable version.
+def open_groups(spark: SparkSession, checkpoint: str, key: str, value: str) -> DataFrame:
+    """The groups that a windowed aggregation has not emitted yet, as struct columns ``key`` and ``value``.
 
-    ``key`` set: the batch holds changed rows (update mode) that replace rows
-    with the same key (NULL equal to NULL). ``key`` None: the batch is the
-    whole result (complete mode) and replaces the table.
+    ``key`` and ``value`` are the struct types of the grouping columns and of the
+    aggregates, in their order.
     """
-
-    def __init__(self, spark: SparkSession, path: str, key: list[str] | None = None):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.key = key
-
-    def _committed(self) -> list[tuple[int, str]]:
-        out = []
-        for name in files.list_names(self.spark, self.path):
-            if name.startswith("v") and files.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                out.append((int(name[1:].split("-", 1)[0]), name))
-        return sorted(out)
-
-    def _latest_before(self, epoch: int) -> str | None:
-        older = [n for e, n in self._committed() if e < epoch]
-        return older[-1] if older else None
-
-    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        table = batch
-        if self.key is not None:
-            base = self._latest_before(epoch_id)
-            if base is not None:
-                previous = self.spark.read.parquet(f"{self.path}/{base}").alias("_prev")
-                changed = batch.select(*self.key).alias("_new")
-                same_key = None
-                for k in self.key:
-                    eq = F.col(f"_prev.{k}").eqNullSafe(F.col(f"_new.{k}"))
-                    same_key = eq if same_key is None else same_key & eq
-                kept = previous.join(changed, same_key, "left_anti")
-                table = kept.unionByName(batch)
-        table.write.mode("errorifexists").parquet(f"{self.path}/v{epoch_id:012d}-{uuid.uuid4().hex}")
-
-    def read(self, schema=None) -> DataFrame:
-        """The newest committed version; an empty table of ``schema`` before the first."""
-        versions = self._committed()
-        if not versions:
-            if schema is None:
-                raise FileNotFoundError(f"no committed version under {self.path}")
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(f"{self.path}/{versions[-1][1]}")
-
-    def start(self, df: DataFrame, checkpoint: str, output_mode: str, once: bool = True) -> StreamingQuery:
-        writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(self)
-        writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
-        return writer.start()
+    if not files.exists(spark, f"{checkpoint}/state"):
+        return spark.createDataFrame([], f"key {key}, value {value}")
+    # The aggregation is the last stateful operator, which Spark numbers first.
+    state = spark.read.format("statestore").option("operatorId", 0).load(checkpoint)
+    return state.select(F.col("key").cast(key).alias("key"), F.col("value").cast(value).alias("value"))

@@ -79,6 +79,16 @@ PAYLOADS = [
     '{"status":200,"message":"\\u0075nauthorized"}',
     '{"status":200,"message":"\\u726e401"}',
     '{"status": 401, "message": "truncated',
+    '{"status":401} trailing',
+    '{"status":401}] trailing',
+    '{"status":401},{"status":401}',
+    '{"status":200,"a":"line\\n401"}',
+    '{"status":200,"a":"quote \\"unauthorized\\""}',
+    '{"status":200,"unauthorized":{"401":"fine"},"n":401}',
+    '{"status":200,"a":["x","401"],"b":"\\\\"}',
+    " \n{\"status\":401}\n",
+    "",
+    '"401',
 ]
 
 
@@ -91,6 +101,14 @@ def test_rules_on_boundary_payloads(spark):
         assert got[i] == (s, d, d and not s), p
 
 
+def test_deeply_nested_and_repeated_names_are_unparsable(spark):
+    # Made-up payloads for the test.
+    payloads = ["[" * 100_000, "[" * 5000 + '"unauthorized"' + "]" * 5000, '{"status":200,"status":401}', '{"a":"' + "x" * 200_000 + ' unauthorized"}']
+    df = spark.createDataFrame([(i, "a", "p", None, p) for i, p in enumerate(payloads)], SCHEMAS["provider_responses"])
+    got = {r["response_id"]: (r["strict"], r["deep"]) for r in RS.classify(df).collect()}
+    assert got == {0: (False, False), 1: (False, False), 2: (False, False), 3: (False, True)}
+
+
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 def test_rules_on_every_response(spark, dataset):
     responses = read_table(spark, data(dataset), "provider_responses")
@@ -106,5 +124,13 @@ def test_strict_implies_deep_and_rates(spark):
     flagged = RS.classify(responses)
     assert flagged.filter(F.col("strict") & ~F.col("deep")).count() == 0
     rates = RS.provider_error_rates(responses).collect()
-    assert sum(r["responses"] for r in rates) == responses.count()
-    assert all(0.0 <= r["failed_share"] <= 1.0 for r in rates)
+    counts = {}
+    for r in responses.collect():
+        day = counts.setdefault((r["provider"], r["received_at"].date()), [0, 0, 0])
+        doc, ok = _load(r["payload"])
+        status = doc.get("status") if ok and isinstance(doc, dict) else None
+        day[0] += 1
+        day[1] += isinstance(status, bool) or not isinstance(status, (int, float)) or status != 200
+        day[2] += strict(r["payload"])
+    assert {(r["provider"], r["day"]): [r["responses"], r["failed"], r["auth"]] for r in rates} == counts
+    assert all(r["failed_share"] == r["failed"] / r["responses"] for r in rates)

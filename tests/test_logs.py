@@ -60,35 +60,23 @@ def test_parse_log_lines(spark, dataset):
         assert have == want, line[:200]
 
 
-def test_qgram_fallback_equals_inline_matching(spark):
-    logs = read_table(spark, data("sf0.01"), "gateway_logs").select("log_id", "line").dropDuplicates(["log_id"])
-    sigs = read_table(spark, data("sf0.01"), "log_signatures")
-    inline = S.signature_matches(logs, sigs)
-    joined = S._qgram_join(logs, sigs, "log_id", "line")
-    a = sorted(map(tuple, inline.collect()))
-    assert a and a == sorted(map(tuple, joined.collect()))
+def test_lines_that_only_look_like_json(spark):
+    # Made-up log lines for the test.
+    lines = ['{"level":"error"} and more text', '{"level":"Error","time":"1"}', '{"level":"a","level":"b"}', "[" * 100_000, '{"cause":"x"}] x', "{}", ""]
+    logs = spark.createDataFrame([(i, "h", "a", None, None, ln) for i, ln in enumerate(lines)], SCHEMAS["gateway_logs"])
+    got = {r["log_id"]: (r["level"], r["message"]) for r in G.parse_log_lines(logs).collect()}
+    # An object that repeats a name is no readable JSON, so its line stays as it is.
+    assert got == {i: (None, ln) for i, ln in enumerate(lines)} | {1: ("error", None), 5: (None, None)}
 
 
-def test_qgram_fallback_handles_short_and_empty_needles(spark):
+def test_matches_of_short_and_empty_needles(spark):
     # Made-up log lines and needles for the test, with needles of length 0 to 4.
-    logs = spark.createDataFrame(
-        [(1, "ab"), (2, "xaby"), (3, "b"), (4, ""), (5, None), (6, "abcd abcd"), (7, "zzz")],
-        "log_id long, line string",
-    )
-    sigs = spark.createDataFrame(
-        [("empty", "", "c"), ("one", "b", "c"), ("two", "ab", "c"), ("three", "abc", "c"), ("four", "bcd ", "c")],
-        "signature string, needle string, category string",
-    )
-    inline = sorted(map(tuple, S.signature_matches(logs, sigs).collect()))
-    joined = sorted(map(tuple, S._qgram_join(logs, sigs, "log_id", "line").collect()))
-    want = sorted(
-        (i, sig, "c")
-        for i, line in [(1, "ab"), (2, "xaby"), (3, "b"), (4, ""), (6, "abcd abcd"), (7, "zzz")]
-        for sig, needle in [("empty", ""), ("one", "b"), ("two", "ab"), ("three", "abc"), ("four", "bcd ")]
-        if needle in line
-    )
-    assert inline == want
-    assert joined == want
+    lines = [(1, "ab"), (2, "xaby"), (3, "b"), (4, ""), (5, None), (6, "abcd abcd"), (7, "zzz")]
+    logs = spark.createDataFrame(lines, "log_id long, line string")
+    needles = [("empty", ""), ("one", "b"), ("two", "ab"), ("three", "abc"), ("four", "bcd ")]
+    sigs = spark.createDataFrame([(s, n, "c") for s, n in needles], "signature string, needle string, category string")
+    got = sorted(map(tuple, S.signature_matches(logs, sigs, ["log_id"]).collect()))
+    assert got == sorted((i, s, "c") for i, line in lines for s, n in needles if line is not None and n in line)
 
 
 def test_needle_case_and_multiline(spark):
@@ -143,7 +131,7 @@ def test_token_quantiles_within_rank_tolerance(spark):
 def test_late_records_and_bursts_consistent(spark):
     logs = read_table(spark, data("sf0.01"), "gateway_logs")
     late = G.late_log_records(logs)
-    assert late.filter(F.col("delay_seconds") <= 3600).count() <= late.count()
+    assert late.count() > 0 and late.filter(F.col("delay_seconds") < 3600).count() == 0
     bursts = G.error_bursts(logs, read_table(spark, data("sf0.01"), "log_signatures"))
     assert bursts.filter((F.col("n") < 3) | (F.col("first_ts") > F.col("last_ts"))).count() == 0
 
@@ -195,3 +183,23 @@ def test_bursts_match_a_plain_scan_across_chunks_ties_and_exact_gaps(spark):
     got = sorted(tuple(r) for r in G.error_bursts(logs, sigs).collect())
     assert got == _brute_bursts(matches, 300, 3)
     assert len(got) >= 3
+
+
+def test_compaction_failures_take_the_latest_answer_of_their_agent(spark):
+    import datetime as dt
+
+    # Made-up log lines and provider answers for the test.
+    at = lambda m: dt.datetime(2026, 4, 1, 12, 0) + dt.timedelta(minutes=m)
+    sigs = spark.createDataFrame([("compaction_auth", "auth down", "c"), ("other", "x", "c")], SCHEMAS["log_signatures"])
+    logs = [(1, "a", at(0)), (2, "a", at(10)), (2, "a", at(10)), (3, "a", at(500)), (4, "b", at(10)), (5, None, at(10)), (6, "a", None), (7, "c", at(5))]
+    rows = [(i, "h", agent, ts, ts, "x auth\ndown" if i == 9 else "x auth down") for i, agent, ts in logs] + [(8, "h", "a", at(1), at(1), "x")]
+    answers = [
+        (1, "a", at(1), '{"status":401}'), (2, "a", at(10), '{"status":200,"message":"ok"}'), (3, "a", at(10), '{"status":401}'),
+        (4, "a", at(499), '{"status":200}'), (5, "b", at(11), '{"status":200}'), (6, "c", at(5), None),
+    ]
+    responses = spark.createDataFrame([(i, a, "p", ts, body) for i, a, ts, body in answers], SCHEMAS["provider_responses"])
+    got = G.compaction_failure_causes(spark.createDataFrame(rows, SCHEMAS["gateway_logs"]), sigs, responses).collect()
+    assert sorted((r["log_id"], r["response_id"], r["cause"]) for r in got) == [
+        (1, None, "unknown"), (2, 3, "auth_error"), (3, 4, "false_alarm"), (4, None, "unknown"),
+        (5, None, "unknown"), (6, None, "unknown"), (7, 6, "other_failure"),
+    ]

@@ -108,3 +108,28 @@ def test_index_order_and_numbering(spark):
     assert [r["seq"] for r in rows] == list(range(1, len(rows) + 1))
     keys = [(r["note_date"] is None, r["note_date"] or dt.date.min, r["path"]) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_title_with_other_line_separators_and_newest_fix(spark):
+    # Made-up notes for the test.
+    notes = [
+        ("issues/cli/2026-02-01-a.md", "# whole\u2028title\nboom\n## Fix\nfirst\n## Cause\nx\n## 解决方案\nsecond\n## Fix\n\n"),
+        ("issues/cli/2026-02-30-b.md", "boom\n## Fix\nno such day\n"),
+        ("issues/cli/2026-03-01-c.md", "boom\n## fix\nnot a fix heading\n"),
+    ]
+    df = spark.createDataFrame(notes, SCHEMAS["incident_notes"])
+    cats = spark.createDataFrame([("cli", "t", "d")], SCHEMAS["note_categories"])
+    assert N.catalog_notes(df, cats).orderBy("path").first()["title"] == "whole\u2028title"
+    sigs = spark.createDataFrame([("b", "boom", "c"), ("q", "quiet", "c")], SCHEMAS["log_signatures"])
+    logs = [(1, "h", "a", None, None, "boom"), (1, "h", "a", None, None, "boom"), (2, "h", None, None, None, "a boom\nquiet")]
+    found = N.diagnose_agents(spark.createDataFrame(logs, SCHEMAS["gateway_logs"]), sigs, df).collect()
+    fix = ("issues/cli/2026-02-01-a.md", "first\n\nsecond")
+    assert sorted((r["signature"], r["agent"] or "", r["n"], r["note_path"], r["fix"]) for r in found) == [("b", "", 1, *fix), ("b", "a", 1, *fix), ("q", "", 1, None, None)]
+
+
+def test_index_numbers_notes_by_month(spark):
+    notes = [(f"issues/cli/2026-0{1 + i % 9}-{1 + i % 28:02d}-{i}.md", "# t") for i in range(60)] + [(f"issues/cli/no-date-{i}.md", "# t") for i in range(5)]
+    cats = spark.createDataFrame([("cli", "t", "d")], SCHEMAS["note_categories"])
+    rows = N.note_index(N.catalog_notes(spark.createDataFrame(notes, SCHEMAS["incident_notes"]), cats)).collect()
+    ordered = sorted(rows, key=lambda r: (r["note_date"] is None, r["note_date"] or 0, r["path"]))
+    assert [r["seq"] for r in ordered] == list(range(1, 66))

@@ -81,7 +81,7 @@ def test_auth_stream_equals_batch(spark):
 
 @pytest.fixture(scope="module")
 def wide_signature_root(spark):
-    """The sf0.01 logs with a signature table too large to inline.
+    """The sf0.01 logs with a large signature table.
 
     The real signatures are kept, one of them gains a second needle, and
     2,000 made-up needles that occur in no line are added.
@@ -108,5 +108,37 @@ def test_streams_with_a_large_signature_table_equal_batch(spark, wide_signature_
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{root}/{t}.parquet/*.parquet'")
     counts = spark_rows(ST.signature_counts_stream(spark, root))
     assert counts and counts == duck_rows(con, ST.SIGNATURE_COUNTS_STREAM_SQL)
-    with pytest.raises(ValueError):
-        ST.ingest_gateway_logs(spark, root)
+    labelled = {r["log_id"]: r["signatures"] for r in ST.ingest_gateway_logs(spark, root).collect()}
+    matches = {}
+    for r in GJ.match_signatures(spark, root).collect():
+        matches.setdefault(r["log_id"], set()).add(r["signature"])
+    assert labelled == {i: sorted(matches.get(i, ())) for i in labelled} and matches
+
+
+def test_ingested_fields_equal_the_parsed_lines(spark):
+    root = data("sf0.01")
+    fields = ["log_id", "level", "channel", "message"]
+    assert spark_rows(ST.ingest_gateway_logs(spark, root).select(*fields)) == spark_rows(GJ.parse_log_lines(spark, root).select(*fields))
+
+
+def test_bursts_at_exact_gaps_are_emitted_once_and_survive_a_restart(spark):
+    root, out = tempfile.mkdtemp(prefix="bursts-"), tempfile.mkdtemp(prefix="bursts-out-")
+    start = dt.datetime(2026, 4, 1)
+    ids = iter(range(1000))
+
+    def ship(minutes):
+        # Made-up log lines for the test.
+        rows = [(next(ids), "h", "a", ts := start + dt.timedelta(minutes=m), ts, "pairing required") for m in minutes]
+        _append(spark, root, "gateway_logs", rows)
+
+    spark.createDataFrame([("pairing_required", "pairing required", "g")], SCHEMAS["log_signatures"]).write.parquet(f"{root}/log_signatures.parquet")
+    ship([0, 5, 10, 15, 30, 31, 32, 600, 601, 604.99, 900, 901, 902])
+    first = spark_rows(ST.error_burst_stream(spark, root, out))
+    assert first == spark_rows(GJ.error_bursts(spark, root)) and len(first) == 3
+    closed = spark.read.parquet(f"{out}/sink").count()
+    assert closed == 2
+    assert spark_rows(ST.error_burst_stream(spark, root, out)) == first
+    # The open burst goes on and closes; nothing closed before is emitted again.
+    ship([903, 2000])
+    assert spark_rows(ST.error_burst_stream(spark, root, out)) == spark_rows(GJ.error_bursts(spark, root))
+    assert spark.read.parquet(f"{out}/sink").count() == 3
