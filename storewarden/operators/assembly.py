@@ -66,6 +66,14 @@ def rebuild_content(messages: DataFrame, parts: DataFrame, pad_empty: bool = Fal
     return joined.select("store_id", "message_id", "conversation_id", "role", blocks.alias("blocks"))
 
 
+def turn_sizes(messages: DataFrame, parts: DataFrame) -> DataFrame:
+    """One row per distinct message with ``block_count``, the blocks ``rebuild_content`` gives it, without building them."""
+    whole = F.when(P.is_null_or_empty("content"), 0).otherwise(1)
+    msgs = R.distinct_messages(messages, ["store_id", "message_id", "conversation_id", "role", whole.alias("_whole")])
+    sized = msgs.join(R.all_part_counts(parts), R.MESSAGE_KEY, "left")
+    return sized.withColumn("block_count", F.coalesce("parts_count", "_whole").cast("int")).drop("parts_count", "_whole")
+
+
 def is_empty_turn(arrays_only: bool = False):
     """An assistant turn whose content is empty.
 
@@ -130,19 +138,16 @@ def assemble_context(context_items: DataFrame, messages: DataFrame, parts: DataF
 def assembly_stats(context_items: DataFrame, messages: DataFrame, parts: DataFrame, summaries: DataFrame) -> DataFrame:
     """Per conversation with context items: resolved counts, token estimate, dropped turns."""
     items = context_items.distinct()
-    msgs = R.distinct_messages(messages, ["store_id", "message_id", "role", "content"])
+    empty = P.is_assistant() & P.is_null_or_empty("content")
+    msgs = R.distinct_messages(messages, [*R.MESSAGE_KEY, P.estimated_tokens("content").alias("_tokens"), empty.alias("_empty")])
     any_part = parts.filter(F.col("message_id").isNotNull()).select(*R.MESSAGE_KEY).distinct().withColumn("_has_part", F.lit(True))
     msg_facts = msgs.join(any_part, R.MESSAGE_KEY, "left").select(
-        *R.MESSAGE_KEY,
-        P.estimated_tokens("content").alias("_tokens"),
-        (P.is_assistant() & F.col("_has_part").isNull() & P.is_null_or_empty("content")).alias("_drops"),
+        *R.MESSAGE_KEY, "_tokens", (F.col("_empty") & F.col("_has_part").isNull()).alias("_drops")
     )
     msg_items = items.filter(F.col("item_type") == F.lit("message")).join(msg_facts, R.MESSAGE_KEY, "inner").select(
         *R.CONVERSATION_KEY, F.lit(1).alias("_m"), F.lit(0).alias("_s"), "_tokens", "_drops"
     )
-    sums = R.distinct_summaries(summaries, ["store_id", "summary_id", "content"]).select(
-        *R.SUMMARY_KEY, P.estimated_tokens("content").alias("_tokens")
-    )
+    sums = R.distinct_summaries(summaries, [*R.SUMMARY_KEY, P.estimated_tokens("content").alias("_tokens")])
     sum_items = items.filter(F.col("item_type") == F.lit("summary")).join(sums, R.SUMMARY_KEY, "inner").select(
         *R.CONVERSATION_KEY, F.lit(0).alias("_m"), F.lit(1).alias("_s"), "_tokens", F.lit(False).alias("_drops")
     )
@@ -163,3 +168,26 @@ def assembly_stats(context_items: DataFrame, messages: DataFrame, parts: DataFra
         F.coalesce("estimated_tokens", zero).alias("estimated_tokens"),
         F.coalesce("dropped", zero).alias("dropped"),
     )
+
+
+def pair_tool_blocks(turns: DataFrame) -> DataFrame:
+    """Assembled turns in which every tool call has its result in a later turn and every result its call in an earlier one.
+
+    Other tool blocks are taken out, turns that lose all their blocks are dropped,
+    and the rest are numbered anew. Only ids and places of tool blocks are
+    shuffled to find the pairs.
+    """
+    placed = turns.select(*R.CONVERSATION_KEY, "position", F.posexplode("blocks").alias("_at", "_block"))
+    call, result = (F.col("_block.type") == F.lit(t) for t in ("tool_use", "tool_result"))
+    tools = placed.filter(call | result).select(*R.CONVERSATION_KEY, "position", "_at", call.alias("_call"), F.col("_block.tool_call_id").alias("_id"))
+    reach = tools.groupBy(*R.CONVERSATION_KEY, "_id").agg(
+        F.min(F.when(F.col("_call"), F.col("position"))).alias("_first_call"), F.max(F.when(~F.col("_call"), F.col("position"))).alias("_last_result")
+    )
+    paired = F.when(F.col("_call"), F.col("position") < F.col("_last_result")).otherwise(F.col("position") > F.col("_first_call"))
+    alone = tools.join(reach, [*R.CONVERSATION_KEY, "_id"], "left").filter(~F.coalesce(paired, F.lit(False)))
+    lost = alone.groupBy(*R.CONVERSATION_KEY, "position").agg(F.collect_set("_at").alias("_lost"))
+    left = turns.join(lost, [*R.CONVERSATION_KEY, "position"], "left")
+    blocks = F.when(F.col("_lost").isNull(), F.col("blocks")).otherwise(F.filter("blocks", lambda b, i: ~F.array_contains("_lost", i)))
+    left = left.withColumn("blocks", blocks).filter(F.col("_lost").isNull() | (F.size("blocks") > 0)).drop("_lost")
+    numbered = O.sequence_numbers(left, R.CONVERSATION_KEY, "position", ["position"], "_position")
+    return numbered.select("store_id", "conversation_id", F.col("_position").alias("position"), "item_type", "role", "blocks")

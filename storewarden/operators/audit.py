@@ -76,7 +76,7 @@ def class_b(messages: DataFrame, parts: DataFrame) -> DataFrame:
     suspects = R.distinct_messages(
         messages.filter(P.is_assistant() & (F.col("content") == F.lit("[]"))), MESSAGE_COLS
     )
-    return suspects.join(R.owned_part_counts(parts), R.MESSAGE_KEY, "inner")
+    return suspects.join(R.owned_part_counts(parts, suspects), R.MESSAGE_KEY, "inner")
 
 
 def suspect_messages(messages: DataFrame, parts: DataFrame, limit: int = 20) -> DataFrame:
@@ -98,13 +98,26 @@ def orphan_refs(context_items: DataFrame, messages: DataFrame) -> DataFrame:
     return items.join(messages.select(*R.MESSAGE_KEY), R.MESSAGE_KEY, "left_anti")
 
 
+def scoped_defects(
+    messages: DataFrame, parts: DataFrame, conversations: DataFrame, agent: str | None = None, conversation_id: int | None = None
+) -> DataFrame:
+    """Class A and B messages of one conversation id in every store, or else of one agent's conversations."""
+    if conversation_id is not None:
+        messages = scope_by_conversation(messages, conversation_id)
+    elif agent is not None:
+        messages = scope_by_agent(messages, conversations, agent)
+    counted = R.with_part_count(blank_assistant(messages), parts, few=True)
+    defect = F.when(F.col("part_count") == 0, F.lit("A")).when(F.col("content") == F.lit("[]"), F.lit("B"))
+    return counted.withColumn("defect", defect).filter(F.col("defect").isNotNull())
+
+
 def tool_only_messages(messages: DataFrame, parts: DataFrame) -> DataFrame:
     """Assistant messages with content '' that do have parts: the set a repair keeps."""
     empty = R.distinct_messages(
         messages.filter(P.is_assistant() & (F.col("content") == F.lit(""))),
         ["store_id", "message_id", "conversation_id"],
     )
-    return empty.join(R.owned_part_counts(parts), R.MESSAGE_KEY, "inner")
+    return empty.join(R.owned_part_counts(parts, empty), R.MESSAGE_KEY, "inner")
 
 
 def empty_sample(messages: DataFrame, parts: DataFrame, k: int = 10) -> DataFrame:
@@ -283,11 +296,7 @@ def tool_pairing_audit(messages: DataFrame, parts: DataFrame) -> DataFrame:
 def summary_link_audit(summary_links: DataFrame, messages: DataFrame, parts: DataFrame) -> DataFrame:
     """Links broken now ('missing_message') or by deleting class A ('would_break')."""
     links = summary_links.select("store_id", "summary_id", "message_id").distinct()
-    status = (
-        R.distinct_messages(messages, ["store_id", "message_id", "role", "content"])
-        .withColumn("_blank", P.is_blank_assistant())
-        .select("store_id", "message_id", "_blank")
-    )
+    status = R.distinct_messages(messages, ["store_id", "message_id", P.is_blank_assistant().alias("_blank")])
     owned = R.owned_part_keys(parts).distinct().withColumn("_owned", F.lit(True))
     status = status.join(owned, R.MESSAGE_KEY, "left").select(
         "store_id", "message_id",

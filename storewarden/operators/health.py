@@ -17,6 +17,7 @@ from storewarden.functions import predicates as P
 from storewarden.operators import audit as A
 from storewarden.operators import ordering as O
 from storewarden.operators import rows as R
+from storewarden.sources.workspace import written
 
 
 def conversation_agents(conversations: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ def agent_health(messages: DataFrame, summaries: DataFrame, conversations: DataF
 def affected_conversations(messages: DataFrame, parts: DataFrame) -> DataFrame:
     """Conversations with blank assistant messages, split by whether those have parts."""
     blank = A.blank_assistant(messages).select("store_id", "message_id", "conversation_id")
-    counted = R.with_part_count(blank, parts)
+    counted = R.with_part_count(blank, parts, few=True)
     has = F.col("part_count") > F.lit(0)
     return counted.groupBy(*R.CONVERSATION_KEY).agg(
         F.count_if(~has).alias("no_parts"),
@@ -256,3 +257,32 @@ def blank_per_agent_hour(messages: DataFrame, conversations: DataFrame) -> DataF
     return with_agent(per_conv_hour, conversations).groupBy("agent", "hour").agg(
         F.sum("blank").cast("long").alias("blank")
     )
+
+
+def unanswered_requests(messages: DataFrame, parts: DataFrame) -> DataFrame:
+    """User requests without a visible reply, with how many assistant turns they got instead.
+
+    A request is an unbroken run of user messages. A reply is visible when it has
+    content or a text part; tool calls and results alone never answer.
+    """
+    text_parts = parts.filter((F.col("part_type") == F.lit("text")) & (F.col("text") != F.lit("")))
+    with_text = text_parts.select(*R.MESSAGE_KEY).distinct().withColumn("_text", F.lit(True))
+    columns = ["conversation_id", "ordinal", "created_at", F.coalesce("role", F.lit("")).alias("_role"), P.is_blank_content().alias("_blank")]
+    msgs = R.distinct_messages(messages, [*R.MESSAGE_KEY, *columns]).join(with_text, R.MESSAGE_KEY, "left")
+    assistant = F.col("_role") == F.lit("assistant")
+    shown = assistant & (~F.col("_blank") | F.col("_text").isNotNull())
+    msgs = written(msgs.withColumn("_shown", shown).drop("_blank", "_text"), "request-messages")
+
+    order = ["ordinal", "message_id"]
+    placed = O.previous_non_null(msgs, R.CONVERSATION_KEY, "ordinal", order, "_role", "_before")
+    user = F.col("_role") == F.lit("user")
+    opens = user & F.coalesce(F.col("_before") != F.lit("user"), F.lit(True))
+    placed = placed.withColumn("_first", F.when(opens, F.struct("ordinal", "message_id", "created_at")))
+    placed = O.previous_non_null(placed, R.CONVERSATION_KEY, "ordinal", order, "_first", "_current")
+    requests = placed.withColumn("_request", F.coalesce("_first", "_current")).filter(F.col("_request").isNotNull())
+    counted = requests.groupBy(*R.CONVERSATION_KEY, "_request").agg(
+        F.count_if(user).alias("user_messages"), F.count_if(assistant).alias("assistant_messages"), F.bool_or("_shown").alias("_answered")
+    )
+    return counted.filter(~F.col("_answered")).select(
+        "store_id", "_request.message_id", "conversation_id", "_request.created_at", "user_messages", "assistant_messages"
+    )

@@ -5,7 +5,9 @@ pair ``(kept, removed)`` over the distinct input rows; ``removed`` carries a
 ``reason`` and becomes the quarantine that a restore puts back. Every split is
 an anti join / semi join pair on the same key, so kept plus removed is always
 exactly the distinct input, and NULL keys land deterministically on the kept
-side (three-valued filters would silently drop them).
+side (three-valued filters would silently drop them). Tables are split as they
+are stored and each side is collapsed by itself, so the few removed rows never
+wait for the whole table.
 """
 
 from __future__ import annotations
@@ -31,11 +33,12 @@ def _is_message_item() -> Column:
     return F.coalesce(F.col("item_type") == F.lit("message"), F.lit(False))
 
 
-def _split(rows: DataFrame, keys: DataFrame, on: list[str], reason: str) -> tuple[DataFrame, DataFrame]:
-    cols = rows.columns
-    kept = rows.join(keys, on, "left_anti").select(*cols)
-    removed = rows.join(keys, on, "left_semi").select(*cols).withColumn("reason", F.lit(reason))
-    return kept, removed
+def _split(rows: DataFrame, doomed: DataFrame, reason: str, copies: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Distinct kept and removed rows; rows equal in ``copies`` (all columns if None) are the same."""
+    cols, keys = rows.columns, doomed.select(*R.MESSAGE_KEY)
+    kept = rows.join(keys, R.MESSAGE_KEY, "left_anti").select(*cols).dropDuplicates(copies)
+    removed = rows.join(keys, R.MESSAGE_KEY, "left_semi").select(*cols).dropDuplicates(copies)
+    return kept, removed.withColumn("reason", F.lit(reason))
 
 
 def doomed_messages(messages: DataFrame, parts: DataFrame) -> DataFrame:
@@ -45,7 +48,7 @@ def doomed_messages(messages: DataFrame, parts: DataFrame) -> DataFrame:
 
 def purge_messages(messages: DataFrame, doomed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split distinct messages into kept and removed (reason 'class_a')."""
-    return _split(R.distinct_messages(messages), doomed.select(*R.MESSAGE_KEY), R.MESSAGE_KEY, REASON_CLASS_A)
+    return _split(messages, doomed, REASON_CLASS_A, R.MESSAGE_KEY)
 
 
 def purge_context_refs(context_items: DataFrame, doomed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -53,16 +56,13 @@ def purge_context_refs(context_items: DataFrame, doomed: DataFrame) -> tuple[Dat
 
     Items of other types (or 'Message') stay even when they carry the same id.
     """
-    items = context_items.distinct()
-    refs = items.filter(_is_message_item())
-    others = items.filter(~_is_message_item())
-    kept_refs, removed = _split(refs, doomed.select(*R.MESSAGE_KEY), R.MESSAGE_KEY, REASON_CLASS_A_REF)
-    return others.unionByName(kept_refs), removed
+    kept_refs, removed = _split(context_items.filter(_is_message_item()), doomed, REASON_CLASS_A_REF)
+    return context_items.filter(~_is_message_item()).distinct().unionByName(kept_refs), removed
 
 
 def purge_parts(parts: DataFrame, doomed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Remove every part row (NULL part_id included) whose message is doomed."""
-    return _split(parts.distinct(), doomed.select(*R.MESSAGE_KEY), R.MESSAGE_KEY, REASON_CLASS_A_PART)
+    return _split(parts, doomed, REASON_CLASS_A_PART)
 
 
 def purge_orphan_refs(
@@ -95,13 +95,12 @@ def purge_zero_length(messages: DataFrame, parts: DataFrame) -> tuple[DataFrame,
     NULL and '[]' contents are spared, any part row protects a message whatever
     its part_id, and nothing cascades.
     """
-    msgs = R.distinct_messages(messages)
-    targets = msgs.filter(
+    targets = messages.filter(
         F.coalesce((F.col("role") == F.lit("assistant")) & (F.col("content") == F.lit("")), F.lit(False))
     ).select(*R.MESSAGE_KEY)
     any_part = parts.filter(F.col("message_id").isNotNull()).select(*R.MESSAGE_KEY)
     doomed = targets.join(any_part, R.MESSAGE_KEY, "left_anti")
-    return _split(msgs, doomed, R.MESSAGE_KEY, REASON_ZERO_LENGTH)
+    return _split(messages, doomed, REASON_ZERO_LENGTH, R.MESSAGE_KEY)
 
 
 @dataclass(frozen=True)
@@ -180,14 +179,18 @@ def restore_rows(kept: DataFrame, removed: DataFrame, store_ids=None) -> DataFra
 
     ``store_ids`` is a list, a DataFrame with a store_id column, or None for all.
 
-    Restoring is idempotent: the union is collapsed, so restoring twice adds nothing.
+    Restoring is idempotent: only rows that the kept table lacks are added. They
+    are looked for among the kept rows of the same messages, so the kept table,
+    distinct already, is not collapsed again.
     """
     back = removed.drop("reason", "table_name")
     if isinstance(store_ids, DataFrame):
         back = back.join(store_ids.select("store_id").distinct(), "store_id", "left_semi")
     elif store_ids is not None:
         back = back.filter(F.col("store_id").isin(*sorted(set(store_ids))))
-    return kept.unionByName(back.select(*kept.columns)).distinct()
+    back = back.select(*kept.columns).distinct()
+    present = kept.join(back.select(*R.MESSAGE_KEY), R.MESSAGE_KEY, "left_semi").select(*kept.columns)
+    return kept.unionByName(back.subtract(present))
 
 
 def dry_run_counts(tables: dict[str, DataFrame]) -> DataFrame:

@@ -55,9 +55,14 @@ def owned_part_keys(parts: DataFrame) -> DataFrame:
     return parts.filter(F.col("part_id").isNotNull() & F.col("message_id").isNotNull()).select(*MESSAGE_KEY)
 
 
-def owned_part_counts(parts: DataFrame) -> DataFrame:
-    """(store_id, message_id, part_count): distinct part rows with a part_id, per message."""
+def owned_part_counts(parts: DataFrame, of: DataFrame | None = None) -> DataFrame:
+    """(store_id, message_id, part_count): distinct part rows with a part_id, per message.
+
+    With ``of``, only the parts of those messages are digested and counted.
+    """
     owned = parts.filter(F.col("part_id").isNotNull() & F.col("message_id").isNotNull())
+    if of is not None:
+        owned = owned.join(of.select(*MESSAGE_KEY), MESSAGE_KEY, "left_semi")
     return part_identity(owned).distinct().groupBy(*MESSAGE_KEY).agg(F.count(F.lit(1)).alias("part_count"))
 
 
@@ -67,9 +72,12 @@ def all_part_counts(parts: DataFrame) -> DataFrame:
     return rows.groupBy(*MESSAGE_KEY).agg(F.count(F.lit(1)).alias("parts_count"))
 
 
-def with_part_count(messages: DataFrame, parts: DataFrame) -> DataFrame:
-    """Distinct messages plus ``part_count`` (0 when none), joined on the message key."""
-    counts = owned_part_counts(parts)
+def with_part_count(messages: DataFrame, parts: DataFrame, few: bool = False) -> DataFrame:
+    """Distinct messages plus ``part_count`` (0 when none), joined on the message key.
+
+    ``few`` says that only some messages are asked for, so other parts are left out first.
+    """
+    counts = owned_part_counts(parts, messages if few else None)
     return messages.join(counts, MESSAGE_KEY, "left").withColumn(
         "part_count", F.coalesce(F.col("part_count"), F.lit(0).cast("long"))
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storewarden.functions import predicates as P
 from storewarden.operators import assembly as AS
 from storewarden.sources import snapshots as SN
 from storewarden.sources.tables import load_store
@@ -18,13 +19,10 @@ def rebuild_content(spark: SparkSession, root: str, pad_empty: bool = False) ->
     )
 
 
-def drop_empty_turns(spark: SparkSession, root: str, arrays_only: bool = False) -> DataFrame:
+def drop_empty_turns(spark: SparkSession, root: str) -> DataFrame:
     s = load_store(spark, root)
-    turns = AS.rebuild_content(s.messages, s.parts)
-    kept = AS.drop_empty_turns(turns, arrays_only)
-    return kept.select(
-        "store_id", "message_id", "conversation_id", "role", F.size("blocks").cast("int").alias("block_count")
-    )
+    kept = AS.turn_sizes(s.messages, s.parts).filter(~(P.is_assistant() & (F.col("block_count") == 0)))
+    return kept.select("store_id", "message_id", "conversation_id", "role", "block_count")
 
 
 DROP_EMPTY_TURNS_SQL = """
@@ -44,6 +42,12 @@ def assemble_contexts(spark: SparkSession, root: str) -> DataFrame:
     return SN.materialize(spark, turns, f"{new_output_dir(spark, 'assembled-turns')}/turns")
 
 
+def provider_ready_contexts(spark: SparkSession, root: str) -> DataFrame:
+    """Assembled contexts with only complete tool calls, as model providers demand."""
+    turns = AS.pair_tool_blocks(assemble_contexts(spark, root))
+    return SN.materialize(spark, turns, f"{new_output_dir(spark, 'provider-turns')}/turns")
+
+
 def assembly_stats(spark: SparkSession, root: str) -> DataFrame:
     s = load_store(spark, root)
     return AS.assembly_stats(s.context_items, s.messages, s.parts, s.summaries).select(

@@ -19,13 +19,18 @@ SCAN_STORE_IDS = ("hub-main",)
 SCAN_STORE_PREFIXES = ("st-00",)
 
 
-def scan_stores(spark: SparkSession, root: str, store_ids=SCAN_STORE_IDS, prefixes=SCAN_STORE_PREFIXES) -> DataFrame:
+def scan_stores(spark: SparkSession, root: str, store_ids=SCAN_STORE_IDS, prefixes=None) -> DataFrame:
     """Rows per selected store and store table, repeats included; absent tables give 0.
 
+    ``store_ids`` None means all stores, unless ``prefixes`` choose some. The
+    default is the hub and the first hundred stores.
+
     All six tables are unioned as (store_id, table index) and counted in one
     aggregation with one column per table, so a store present anywhere gets a
     count for every table without pairing stores and tables up front.
     """
+    if prefixes is None:
+        prefixes = SCAN_STORE_PREFIXES if store_ids is SCAN_STORE_IDS else ()
     pred = store_filter(store_ids, prefixes)
     tagged = None
     for i, name in enumerate(STORE_TABLES):
@@ -311,3 +316,22 @@ FROM l WHERE NOT EXISTS (SELECT 1 FROM messages x WHERE x.store_id = l.store_id
 
 def integrity_report(spark: SparkSession, root: str) -> DataFrame:
     return A.integrity_report(load_store(spark, root))
+
+
+def scoped_defects(spark: SparkSession, root: str, agent: str | None = "main", conversation_id: int | None = None) -> DataFrame:
+    """Every class A and B message of one agent or one conversation, as a look before a scoped repair."""
+    s = load_store(spark, root)
+    return A.scoped_defects(s.messages, s.parts, s.conversations, agent, conversation_id).select(
+        "store_id", "message_id", "defect", "conversation_id", "ordinal", "content", "part_count", "created_at"
+    )
+
+
+SCOPED_DEFECTS_SQL = """
+WITH c AS (SELECT DISTINCT store_id, conversation_id FROM store_conversations
+           WHERE translate(session_key, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') LIKE '%main%'),
+m AS (SELECT DISTINCT * FROM messages WHERE role = 'assistant' AND (content IS NULL OR content IN ('', '[]'))),
+p AS (SELECT store_id, message_id, count(*) AS n FROM (SELECT DISTINCT * FROM message_parts WHERE part_id IS NOT NULL) GROUP BY ALL)
+SELECT store_id, message_id, CASE WHEN p.n IS NULL THEN 'A' ELSE 'B' END AS defect, conversation_id, ordinal, content,
+  CAST(coalesce(p.n, 0) AS BIGINT) AS part_count, created_at
+FROM m SEMI JOIN c USING (store_id, conversation_id) LEFT JOIN p USING (store_id, message_id) WHERE p.n IS NULL OR content = '[]'
+"""

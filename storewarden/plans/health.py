@@ -76,7 +76,7 @@ FROM g WHERE messages > 1000 OR est_tokens > 200000
 """
 
 
-def recent_summaries(spark: SparkSession, root: str, as_of: str = "2026-04-01 00:00:00", hours: int = 24) -> DataFrame:
+def recent_summaries(spark: SparkSession, root: str, as_of: str = "2026-04-01 00:00:00+00:00", hours: int = 24) -> DataFrame:
     return H.recent_summaries(read_table(spark, root, "summaries"), as_of, hours).select("store_id", "summaries")
 
 
@@ -87,7 +87,7 @@ FROM summaries GROUP BY store_id
 """
 
 
-def recurrence_check(spark: SparkSession, root: str, cleaned_at: str = "2026-03-01 00:00:00") -> DataFrame:
+def recurrence_check(spark: SparkSession, root: str, cleaned_at: str = "2026-03-01 00:00:00+00:00") -> DataFrame:
     m = read_table(spark, root, "messages")
     c = read_table(spark, root, "store_conversations")
     return H.recurrence_check(m, c, cleaned_at).select("agent", "before", "after", "first_after")
@@ -259,3 +259,21 @@ u AS (SELECT agent, hour, errors, 0 AS blank FROM e UNION ALL SELECT agent, hour
 SELECT agent, timezone('UTC', hour) AS hour, CAST(sum(errors) AS BIGINT) AS errors, CAST(sum(blank) AS BIGINT) AS blank
 FROM u GROUP BY agent, hour HAVING sum(errors) > 0 OR sum(blank) > 0
 """
+
+
+def unanswered_requests(spark: SparkSession, root: str) -> DataFrame:
+    """User requests that never got a visible reply."""
+    return H.unanswered_requests(read_table(spark, root, "messages"), read_table(spark, root, "message_parts"))
+
+
+UNANSWERED_REQUESTS_SQL = """
+WITH t AS (SELECT DISTINCT store_id, message_id FROM message_parts WHERE part_type = 'text' AND text <> ''),
+m AS (SELECT DISTINCT * FROM messages),
+v AS (SELECT m.*, coalesce(role, '') AS r, role = 'assistant' AND ((content IS NOT NULL AND content NOT IN ('', '[]')) OR t.message_id IS NOT NULL) AS shown
+      FROM m LEFT JOIN t USING (store_id, message_id)),
+s AS (SELECT *, r = 'user' AND coalesce(lag(r) OVER w, '') <> 'user' AS opens FROM v WINDOW w AS (PARTITION BY store_id, conversation_id ORDER BY ordinal, message_id)),
+g AS (SELECT *, sum(opens::INT) OVER (PARTITION BY store_id, conversation_id ORDER BY ordinal, message_id ROWS UNBOUNDED PRECEDING) AS n FROM s)
+SELECT store_id, max(message_id) FILTER (WHERE opens) AS message_id, conversation_id, max(created_at) FILTER (WHERE opens) AS created_at,
+  count(*) FILTER (WHERE r = 'user') AS user_messages, count(*) FILTER (WHERE r = 'assistant') AS assistant_messages
+FROM g WHERE n > 0 GROUP BY store_id, conversation_id, n HAVING NOT bool_or(coalesce(shown, false))
+"""

@@ -44,8 +44,12 @@ def write_split(spark: SparkSession, kept: DataFrame, removed: DataFrame, out: s
     return SN.materialize(spark, kept, f"{out}/kept"), SN.materialize(spark, removed, f"{out}/removed")
 
 
-def _doomed(spark: SparkSession, tables: dict[str, DataFrame], out: str, conversation_id: int | None = None) -> DataFrame:
+def _doomed(
+    spark: SparkSession, tables: dict[str, DataFrame], out: str, conversation_id: int | None = None, agent: str | None = None
+) -> DataFrame:
     msgs = tables["messages"]
+    if agent is not None:
+        msgs = A.scope_by_agent(msgs, tables["store_conversations"], agent)
     if conversation_id is not None:
         msgs = A.scope_by_conversation(msgs, conversation_id)
     return SN.materialize(spark, RP.doomed_messages(msgs, tables["message_parts"]), f"{out}/doomed")
@@ -68,10 +72,16 @@ def run_repair(
     out: str,
     conversation_id: int | None = None,
     skip_if_no_empty: bool = False,
+    agent: str | None = None,
 ) -> RepairRun:
-    """The whole repair: integrity before, doomed ids, quarantine, kept snapshot, integrity after."""
-    A.integrity_report(_as_store(spark, tables)).write.mode("errorifexists").parquet(f"{out}/integrity_before")
-    doomed = _doomed(spark, tables, out, conversation_id)
+    """The whole repair: integrity before, doomed ids, quarantine, kept snapshot, integrity after.
+
+    ``conversation_id`` and ``agent`` limit which messages are deleted; the sweep
+    of orphan references covers all stores. A run that was stopped continues in
+    the same ``out`` with the steps it had not finished.
+    """
+    SN.materialize(spark, A.integrity_report(_as_store(spark, tables)), f"{out}/integrity_before")
+    doomed = _doomed(spark, tables, out, conversation_id, agent)
     rep = RP.repair_store(tables, doomed, skip_if_no_empty)
     quarantine = {
         name: SN.materialize(spark, df.withColumn("table_name", F.lit(name)), f"{out}/quarantine/{name}")
@@ -80,7 +90,7 @@ def run_repair(
     snapshot = f"{out}/snapshot"
     SN.write_snapshot(spark, rep.kept, snapshot, must_be_new=False)
     kept = {t: SN.read_snapshot_table(spark, snapshot, t) for t in RP.REPAIR_TABLES}
-    A.integrity_report(_as_store(spark, kept)).write.mode("errorifexists").parquet(f"{out}/integrity_after")
+    SN.materialize(spark, A.integrity_report(_as_store(spark, kept)), f"{out}/integrity_after")
     counts = RP.repair_counts(tables, RP.Repair(kept, quarantine))
     return RepairRun(out, snapshot, quarantine, kept, counts)
 
@@ -103,6 +113,12 @@ def scoped_repair(spark: SparkSession, root: str, conversation_id: int = 1) -> D
     return run.counts.select("store_id", "deleted_a", "deleted_c")
 
 
+def repair_agent(spark: SparkSession, root: str, agent: str = "main") -> DataFrame:
+    """Repair the conversations of one agent; orphan references are swept in all stores."""
+    run = run_repair(spark, repair_inputs(spark, root), new_output_dir(spark, "agent-repair"), agent=agent)
+    return run.counts.select("store_id", "deleted_a", "refs_removed", "parts_removed", "deleted_c")
+
+
 def repair_dry_run(spark: SparkSession, root: str) -> DataFrame:
     return RP.dry_run_counts(repair_inputs(spark, root)).select(
         "store_id", "would_delete_a", "would_remove_refs", "would_delete_c"
@@ -132,6 +148,21 @@ SELECT ids.store_id, CAST(coalesce(a.n, 0) AS BIGINT) AS would_delete_a, CAST(co
 FROM ids LEFT JOIN a USING (store_id) LEFT JOIN r USING (store_id) LEFT JOIN c USING (store_id)
 """
 
+REPAIR_AGENT_SQL = f"""
+WITH {_DOOMED_CTE},
+sc AS (SELECT DISTINCT store_id, conversation_id FROM store_conversations
+       WHERE translate(session_key, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') LIKE '%main%'),
+ds AS (SELECT d.* FROM d JOIN m USING (store_id, message_id) SEMI JOIN sc USING (store_id, conversation_id)),
+a AS (SELECT store_id, count(*) AS n FROM ds GROUP BY ALL),
+r AS (SELECT store_id, count(*) AS n FROM ci SEMI JOIN ds USING (store_id, message_id) WHERE item_type = 'message' GROUP BY ALL),
+p AS (SELECT store_id, count(*) AS n FROM (SELECT DISTINCT * FROM message_parts) SEMI JOIN ds USING (store_id, message_id) GROUP BY ALL),
+c AS (SELECT store_id, count(*) AS n FROM ci ANTI JOIN m USING (store_id, message_id)
+      WHERE item_type = 'message' AND message_id IS NOT NULL GROUP BY ALL)
+SELECT store_id, CAST(coalesce(a.n, 0) AS BIGINT) AS deleted_a, CAST(coalesce(r.n, 0) AS BIGINT) AS refs_removed,
+  CAST(coalesce(p.n, 0) AS BIGINT) AS parts_removed, CAST(coalesce(c.n, 0) AS BIGINT) AS deleted_c
+FROM ids LEFT JOIN a USING (store_id) LEFT JOIN r USING (store_id) LEFT JOIN p USING (store_id) LEFT JOIN c USING (store_id)
+"""
+
 REPAIR_STORES_SQL = f"""
 WITH {_DOOMED_CTE},
 p AS (SELECT DISTINCT * FROM message_parts),

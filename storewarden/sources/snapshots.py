@@ -81,13 +81,19 @@ def write_with_digest(df: DataFrame, path: str) -> tuple[int, str]:
 
 
 def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` and read it back, cutting the lineage.
+    """Write ``df`` below ``path`` and read it back, cutting the lineage.
 
     Later stages read the written files instead of recomputing the plan, so a
-    lost executor costs a re-read, and every consumer sees the same rows.
+    lost executor costs a re-read, and every consumer sees the same rows. What an
+    earlier run committed at ``path`` is read instead of written again; what one
+    left unfinished is never read.
     """
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    for run in files.list_names(spark, path):
+        if files.exists(spark, f"{path}/{run}/_SUCCESS"):
+            return spark.read.schema(df.schema).parquet(f"{path}/{run}")
+    target = f"{path}/data-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(target)
+    return spark.read.schema(df.schema).parquet(target)
 
 
 def write_snapshot(spark: SparkSession, tables: dict[str, DataFrame], target: str, must_be_new: bool = True) -> DataFrame:

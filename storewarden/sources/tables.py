@@ -77,9 +77,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def store_filter(store_ids=None, prefixes=()) -> Column | None:
-    """A pushdown-friendly predicate selecting stores by id list and id prefixes."""
+    """A pushdown-friendly predicate selecting stores by id list and id prefixes.
+
+    None without list and prefixes, for every store. An empty list selects none.
+    """
     terms = []
-    if store_ids:
+    if store_ids is not None:
         terms.append(F.col("store_id").isin(*sorted(set(store_ids))))
     for p in prefixes:
         terms.append(F.col("store_id").startswith(p))

@@ -224,3 +224,20 @@ def test_integrity_reports_every_check_for_every_store(spark):
     got = {(r["table_name"], r["check_name"]): r["violations"] for r in rows}
     assert got[("messages", "duplicate_key")] == 1
     assert sum(got.values()) == 1
+
+
+def test_integrity_counts_each_kind_of_violation(spark):
+    """Made-up rows with one violation of the first check, two of the second and so on."""
+    s = store_of(
+        spark,
+        [msg(1, "user", "x")] * 3 + [msg(50 + i, "user", "x", conv=99) for i in range(3)],
+        parts=[part(1, None, ordinal=i) for i in range(4)] + [part(None, f"n{i}") for i in range(5)] + [part(70 + i, f"d{i}") for i in range(6)],
+        items=[("s1", 1, i, "message", None, None) for i in range(7)]
+        + [("s1", 1, i, "message", 80 + i, None) for i in range(8)]
+        + [("s1", 1, i, "summary", None, 90 + i) for i in range(9)],
+        convs=[("s1", 1, "k", T0)] * 2,
+        summaries=[("s1", 1, 1, "leaf", "x", T0)] * 11,
+        links=[("s1", 1, 60 + i) for i in range(11)],
+    )
+    got = {(r["table_name"], r["check_name"]): r["violations"] for r in A.integrity_report(s).collect()}
+    assert got == {check: i + 1 for i, check in enumerate(A.INTEGRITY_CHECKS)}
