@@ -7,10 +7,14 @@ share counters; it only sets the order, and any order gives the same links.
 
 A group of thousands of near copies shares nearly all its prefix shingles, and
 testing all its pairs would take forever. So each prefix shingle first joins its
-texts to the most typical of them. What that leaves in different groups is then
-joined pair by pair, as far as lengths and positions allow a link, and each pair
-is verified once on its whole sets. Every link between texts thus lies within
-one group.
+texts to the one with the fewest rarer shingles, the most typical. What that leaves in different groups is then
+joined pair by pair, and each pair that may be a link is verified once on its
+whole sets. Every link between texts thus lies within one group.
+
+Three filters leave out pairs that can't be links: by the sizes of the sets, by
+the places of the shared shingle in both, and by a bitmap of each whole set. In
+the bitmap every shingle flips one bit, so two sets differ in at least as many
+shingles as their bitmaps do in bits.
 
 Texts without words, and NULL ones, have no shingles and no links. Equal texts
 are one node, however often they occur. Repeated rows get equal results.
@@ -27,9 +31,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh3_64_intdigest
 
-from storewarden.llm.frames import written
 from storewarden.llm.groups import connected
 from storewarden.llm.shingles import window_hashes
+from storewarden.sources.workspace import written
 
 SHINGLE_WORDS = 5
 SLOTS = 1 << 21
@@ -37,6 +41,9 @@ SLOT_PARTS = 256
 # A prefix shingle that may have more texts than this is dealt into parts.
 GROUP_ROWS = 100_000
 STAR_ROWS = 2_000
+# Row keys fall into so many slots, of which those in use are broadcast to find the texts worth a shuffle.
+KEY_SLOTS = 1 << 20
+BITMAP = [f"bits{i}" for i in range(8)]  # of 64 bits each
 
 
 def shingle_set(text: bytes) -> np.ndarray:
@@ -53,10 +60,17 @@ def _node(shingles: np.ndarray) -> int:
     return int(np.uint64(xxh3_64_intdigest(shingles.tobytes())).astype(np.int64))
 
 
-@F.arrow_udf(T.StructType([T.StructField("n", T.LongType()), T.StructField("node", T.LongType())]))
+def _bitmap(shingles: np.ndarray) -> np.ndarray:
+    bits = 64 * len(BITMAP)
+    flips = np.bincount((shingles % bits).astype(np.int64), minlength=bits)
+    return np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
+
+
+@F.arrow_udf(T.StructType([T.StructField(c, T.LongType()) for c in ("n", "node", *BITMAP)]))
 def _sized(texts: pa.Array) -> pa.Array:
-    found = [(len(s), _node(s)) for s in _sets(texts)]
-    return pa.StructArray.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], ["n", "node"])
+    found = [(len(s), _node(s), *_bitmap(s).tolist()) for s in _sets(texts)]
+    names = ["n", "node", *BITMAP]
+    return pa.StructArray.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in range(len(names))], names)
 
 
 @F.arrow_udf(T.BinaryType())
@@ -97,11 +111,11 @@ def frequencies(texts: DataFrame) -> np.ndarray:
     return np.minimum(counts.ravel(), np.iinfo(np.uint32).max).astype(np.uint32)
 
 
-def _prefixes(counts: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _prefixes(counts: np.ndarray, group_rows: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # nodes of this task; copies need no second set of rows
         for batch in batches:
-            columns: list[list[np.ndarray]] = [[], [], [], [], [], []]
+            columns: list[list[np.ndarray]] = [[], [], [], [], []]
             for shingles in _sets(batch.column(0)):
                 n = len(shingles)
                 if not n or (node := _node(shingles)) in seen:
@@ -110,13 +124,12 @@ def _prefixes(counts: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterat
                 count = counts[(shingles % SLOTS).astype(np.int64)]
                 size = n // 4 + 1
                 rare = np.lexsort((shingles, count))[:size]
-                typical = int(100 * np.log2(count).mean())
-                for column, values in zip(columns, (shingles[rare].view(np.int64), node, n, np.arange(size), typical, count[rare] // GROUP_ROWS)):
+                for column, values in zip(columns, (shingles[rare].view(np.int64), node, n, np.arange(size), count[rare] // group_rows)):
                     column.append(np.broadcast_to(np.asarray(values, np.int64), size))
             if columns[0]:
-                shingle, node, n, place, typical, parts = map(np.concatenate, columns)
+                shingle, node, n, place, parts = map(np.concatenate, columns)
                 yield pa.RecordBatch.from_pydict(
-                    {"shingle": shingle, "part": np.where(parts > 0, 1 + (node & 0xFFFFFFFF) % (parts + 1), 0), "node": node, "n": n, "place": place, "typical": typical}
+                    {"shingle": shingle, "part": np.where(parts > 0, 1 + (node & 0xFFFFFFFF) % (parts + 1), 0), "node": node, "n": n, "place": place}
                 )
 
     return prefixes
@@ -128,6 +141,12 @@ def _can_link(n: Column, place: Column, other_n: Column, other_place: Column) ->
     return (4 * F.least(n, other_n) >= 3 * F.greatest(n, other_n)) & (7 * shared >= 3 * (n + other_n))
 
 
+def _alike(a: str, b: str) -> Column:
+    """Whether the bitmaps of the nodes in struct columns ``a`` and ``b`` allow a link."""
+    apart = sum((F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in BITMAP), F.lit(0))
+    return 7 * apart <= F.col(f"{a}.n") + F.col(f"{b}.n")
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The links of each hub, which comes before its members."""
     star, hub = None, np.empty(0, np.uint64)
@@ -145,54 +164,93 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in links], ["a", "b"])
 
 
-def verified(pairs: DataFrame, texts: DataFrame, row_of: DataFrame) -> DataFrame:
+def _in_slots_of(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """``rows`` whose row_key may be among ``keys`` ("left_semi"), or can't be ("left_anti").
+
+    At most ``KEY_SLOTS`` numbers are broadcast, whatever the size of ``keys``.
+    """
+    slots = keys.select(F.pmod("row_key", F.lit(KEY_SLOTS)).alias("slot")).distinct()
+    return rows.join(F.broadcast(slots), F.pmod(rows["row_key"], F.lit(KEY_SLOTS)) == slots["slot"], how)
+
+
+def verified(pairs: DataFrame, texts: DataFrame, nodes: DataFrame) -> DataFrame:
     """The pairs (node, hub) whose sets are alike enough, as links (a, b)."""
     sizes = pairs.groupBy("hub").agg(F.floor(F.count(F.lit(1)) / STAR_ROWS).cast("long").alias("chunks"))
     chunk = F.pmod(F.xxhash64("node"), F.col("chunks") + 1)
     members = pairs.join(sizes, "hub").select("hub", chunk.alias("chunk"), "node", F.lit(1).alias("turn"))
     hubs = sizes.select("hub", F.explode(F.sequence(F.lit(0).cast("long"), "chunks")).alias("chunk"), F.col("hub").alias("node"), F.lit(0).alias("turn"))
-    wanted = written(members.unionByName(hubs).join(row_of, "node"), "similar_members")
-    sets = texts.join(wanted, "row_key").select("hub", "chunk", "turn", "node", _packed_set("text").alias("shingles"))
+    wanted = written(members.unionByName(hubs).join(nodes.select("node", "row_key"), "node"), "similar_members")
+    sets = _in_slots_of(texts, wanted, "left_semi").join(wanted, "row_key").select("hub", "chunk", "turn", "node", _packed_set("text").alias("shingles"))
     return sets.repartition("hub", "chunk").sortWithinPartitions("hub", "chunk", "turn").mapInArrow(_compare, "a long, b long")
 
 
-def similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row (key, ``n_shingles``, ``component_id``) per row of ``docs``; the id is the smallest key of the group."""
-    row_key = F.xxhash64(F.col(key).cast("string"), F.col(text))
+def _row_key(key: str, text: str) -> Column:
+    return F.xxhash64(F.col(key).cast("string"), F.col(text))
+
+
+def groups_of(docs: DataFrame, key: str, text: str, group_rows: int = GROUP_ROWS) -> DataFrame:
+    """``key``, ``row_key``, set size ``n`` and ``group`` of every row; rows without words have no group."""
+    row_key = _row_key(key, text)
     texts = docs.select(row_key.alias("row_key"), F.col(text).alias("text"))
     sized = written(docs.select(F.col(key).alias("key"), row_key.alias("row_key"), _sized(F.col(text)).alias("s")).select("key", "row_key", "s.*"), "similar_sizes")
     counts = frequencies(texts.select("text"))
-    entries = texts.select("text").mapInArrow(_prefixes(counts), "shingle long, part long, node long, n long, place long, typical long")
+    entries = texts.select("text").mapInArrow(_prefixes(counts, group_rows), "shingle long, part long, node long, n long, place long")
 
     together = Window.partitionBy("shingle", "part")
-    hub = F.max(F.struct("typical", "node", "n", "place")).over(together)
+    hub = F.min(F.struct("place", "node", "n")).over(together)
     shared = entries.withColumns({"hub": hub, "least": F.min("node").over(together), "most": F.max("node").over(together)})
     shared = written(shared.where((F.col("least") < F.col("most")) | (F.col("part") > 0)).drop("least", "most").distinct(), "similar_prefixes")
 
-    row_of = sized.where("n > 0").groupBy("node").agg(F.min("row_key").alias("row_key"))
+    nodes = written(sized.where("n > 0").groupBy("node").agg(*[F.min(c).alias(c) for c in ("row_key", "n", *BITMAP)]), "similar_nodes")
+    known = nodes.select("node", F.struct("n", *BITMAP).alias("set"))
     near = _can_link(F.col("n"), F.col("place"), F.col("hub.n"), F.col("hub.place")) & (F.col("node") != F.col("hub.node"))
     # The parts of a divided shingle meet in their hubs.
     hubs = shared.where("part > 0").select("shingle", "hub").distinct()
-    top = hubs.groupBy("shingle").agg(F.max("hub").alias("top"))
+    top = hubs.groupBy("shingle").agg(F.min("hub").alias("top"))
     between = hubs.join(top, "shingle").where("hub.node != top.node").select(F.col("hub.node").alias("node"), F.col("top.node").alias("hub"))
-    first = written(shared.where(near).select("node", F.col("hub.node").alias("hub")).unionByName(between).distinct(), "similar_pairs")
-    links = written(verified(first, texts, row_of), "similar_links")
+    stars = shared.where(near).select("node", F.col("hub.node").alias("hub")).unionByName(between).distinct()
+    with_sets = stars.join(known, "node").join(known.select(F.col("node").alias("hub"), F.col("set").alias("hub_set")), "hub")
+    first = written(with_sets.where(_alike("set", "hub_set")).select("node", "hub"), "similar_pairs")
+    links = written(verified(first, texts, nodes), "similar_links")
     groups = connected(links)
 
     # Texts that share a prefix shingle but no group yet are compared one by one.
     member = shared.select("shingle", "node", "n", "place").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     mixed = member.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("shingle")
-    member = written(member.join(mixed, "shingle", "left_semi"), "similar_apart")
-    other = member.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("node", "n", "place", "group")])
+    member = written(member.join(mixed, "shingle", "left_semi").join(known, "node"), "similar_apart")
+    other = member.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("node", "n", "place", "group", "set")])
     apart = (F.col("group") < F.col("other_group")) & _can_link(F.col("n"), F.col("place"), F.col("other_n"), F.col("other_place"))
-    pairs = member.join(other, "shingle").where(apart).select(F.greatest("node", "other_node").alias("node"), F.least("node", "other_node").alias("hub")).distinct()
+    pairs = member.join(other, (member["shingle"] == other["shingle"]) & apart & _alike("set", "other_set"))
+    pairs = pairs.select(F.greatest("node", "other_node").alias("node"), F.least("node", "other_node").alias("hub")).distinct()
     tested = first.select(F.greatest("node", "hub").alias("node"), F.least("node", "hub").alias("hub"))
     rest = written(pairs.join(tested, ["node", "hub"], "left_anti"), "similar_pairs")
     if not rest.isEmpty():
-        groups = connected(links.unionByName(written(verified(rest, texts, row_of), "similar_links")))
+        groups = connected(links.unionByName(written(verified(rest, texts, nodes), "similar_links")))
+
+    group = F.when(F.col("n") > 0, F.coalesce("group", "node"))
+    return sized.join(groups, "node", "left").select("key", "row_key", "n", group.alias("group"))
 
-    grouped = sized.join(groups, "node", "left").withColumn("group", F.when(F.col("n") > 0, F.coalesce("group", "node")))
+
+def similar(docs: DataFrame, key: str = "doc_id", text: str = "text", group_rows: int = GROUP_ROWS) -> DataFrame:
+    """One row (key, ``n_shingles``, ``component_id``) per row of ``docs``; the id is the smallest key of the group."""
+    grouped = groups_of(docs, key, text, group_rows)
     smallest = grouped.where("n > 0").groupBy("group").agg(F.min("key").alias("smallest"))
     return grouped.join(smallest, "group", "left").select(
         F.col("key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("smallest", "key").alias("component_id")
     )
+
+
+def one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with one row of each group, that of the smallest key, and every row without words."""
+    grouped = written(groups_of(docs, key, text).where("n > 0"), "similar_groups")
+    order = F.struct(F.col("key").isNull().alias("last"), "key", "row_key")
+    first = grouped.groupBy("group").agg(F.min(order)["row_key"].alias("row_key"))
+    rows = grouped.groupBy("row_key").count()
+    dropped = written(rows.join(first, "row_key", "left_anti").select("row_key"), "similar_dropped")
+    repeated = written(rows.where("count > 1").join(first, "row_key", "left_semi").select("row_key"), "similar_repeated")
+    keyed = docs.withColumn("row_key", _row_key(key, text))
+    listed = dropped.unionByName(repeated)
+    doubtful = _in_slots_of(keyed, listed, "left_semi")
+    others = doubtful.join(listed, "row_key", "left_anti")
+    again = doubtful.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])
+    return _in_slots_of(keyed, listed, "left_anti").unionByName(others).unionByName(again).drop("row_key")
