@@ -1,4 +1,4 @@
-"""Reading text tables, writing intermediate results and keeping a caller's columns intact."""
+"""Reading text tables and keeping a caller's columns intact."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storewarden.sources.tables import table_path
-from storewarden.sources.workspace import new_output_dir
 
 # ASCII white space; every other character belongs to a word.
 SPACE_CLASS = r"\x20\x09-\x0D"
@@ -17,13 +16,6 @@ def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def written(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written to a new folder on shared storage and read back, which cuts its lineage."""
-    path = f"{new_output_dir(df.sparkSession, job)}/part.parquet"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def packed(df: DataFrame, **needed: Column) -> DataFrame:
     """``df`` as one column ``row`` next to the ``needed`` ones, so that no working name can clash with a caller's."""
     return df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"), *[c.alias(n) for n, c in needed.items()])

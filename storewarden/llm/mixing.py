@@ -22,7 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storewarden.llm.frames import WORD, packed, unit_hash, unpacked, written
+from storewarden.llm.frames import WORD, packed, unit_hash, unpacked
+from storewarden.sources.workspace import written
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_REPEATS = 3.0

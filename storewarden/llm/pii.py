@@ -22,8 +22,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storewarden.llm.frames import packed, unit_hash, unpacked, written
+from storewarden.llm.frames import packed, unit_hash, unpacked
 from storewarden.llm.spans import apart, listed, spans
+from storewarden.sources.workspace import written
 
 # Possessive runs, and starts at a run's first character or right after a match, keep long texts linear.
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
@@ -151,7 +152,10 @@ def report() -> dict[str, Column]:
 
 def redact(found: DataFrame, text: str = "text") -> DataFrame:
     """``found`` with the text of every span replaced by its kind in brackets."""
-    cut = F.col(text)
-    kinds = ("email", "ip", "card", "phone", "other")
-    spans_by_length = F.concat(*[F.transform(k, lambda s, k=k: F.struct((-F.length(s["match"])).alias("order"), s["match"].alias("match"), F.lit(f"[{k}]").alias("name"))) for k in kinds])
-    return found.withColumn(text, F.aggregate(F.array_sort(spans_by_length), cut, lambda t, s: F.replace(t, s["match"], s["name"])))
+
+    def named(kind: str) -> Column:
+        name = F.lit(f"[{kind}]").alias("name")
+        return F.transform(kind, lambda s: F.struct((-F.length(s["match"])).alias("order"), s["match"].alias("match"), name))
+
+    longest_first = F.array_sort(F.concat(*map(named, ("email", "ip", "card", "phone", "other"))))
+    return found.withColumn(text, F.aggregate(longest_first, F.col(text), lambda t, s: F.replace(t, s["match"], s["name"])))

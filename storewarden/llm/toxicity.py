@@ -24,13 +24,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storewarden.llm.frames import packed, unit_hash, unpacked, written
+from storewarden.llm.frames import packed, unit_hash, unpacked
+from storewarden.sources.workspace import written
 
 # Insults that hold without any training text.
 SEED_WORDS = frozenset(
     "asshole bastard bitch clown creep cretin disgusting dumb dumbass fool freak garbage idiot idiotic imbecile jerk "
     "loser moron pathetic pig scum scumbag shit stupid trash ugly vermin worthless".split()
 )
+SEED_WEIGHT = 4.0
 # About this many labelled texts choose the words, and as many texts with posterior labels train the classifier.
 LABELLED_TEXTS = 20_000
 TRAINING_TEXTS = 20_000
@@ -156,13 +158,14 @@ def _present(rows: list[list[int]], width: int) -> np.ndarray:
     return x
 
 
-def _logistic(x: np.ndarray, target: np.ndarray, rounds: int = 200, penalty: float = 1e-4) -> np.ndarray:
-    """Logistic regression by accelerated gradient steps."""
-    w = ahead = np.zeros(x.shape[1], np.float32)
+def _logistic(x: np.ndarray, target: np.ndarray, expected: np.ndarray | None = None, rounds: int = 200, penalty: float = 1e-4) -> np.ndarray:
+    """Logistic regression by accelerated gradient steps; weights that no text tells about stay as ``expected``."""
+    expected = np.zeros(x.shape[1], np.float32) if expected is None else expected
+    w = ahead = expected
     step_size = 1 / np.maximum(np.square(x).mean(0), 1e-3)
     target = target.astype(np.float32)
     for step in range(rounds):
-        gradient = x.T @ (_sigmoid(x @ ahead) - target) / np.float32(len(x)) + np.float32(penalty) * ahead
+        gradient = x.T @ (_sigmoid(x @ ahead) - target) / np.float32(len(x)) + np.float32(penalty) * (ahead - expected)
         new = ahead - np.float32(0.5) * gradient * step_size
         w, ahead = new, new + np.float32(step / (step + 3)) * (new - w)
     return w
@@ -198,7 +201,8 @@ def train(labelled: DataFrame, docs: DataFrame, text: str = "text") -> ToxicityM
         return ToxicityModel({}, np.zeros(0), float(intercept))
     hits = sample["votes"].to_numpy()[:, None] >> np.arange(len(voters)) & 1
     posterior = _sigmoid(intercept + np.where(hits, weight[1], weight[0]).sum(1))
-    weights = _logistic(_present(sample["words"].to_pylist(), len(known)), posterior)
+    expected = np.array([SEED_WEIGHT * (w in SEED_WORDS) for w in known] + [0], np.float32)
+    weights = _logistic(_present(sample["words"].to_pylist(), len(known)), posterior, expected)
 
     # The labelled texts set the scale, so that 0.5 parts them best.
     checked = labelled.select(features(F.col("text")).alias("f"), "toxic").select("f.words", "toxic").toArrow()
