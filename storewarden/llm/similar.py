@@ -11,8 +11,9 @@ texts to the one with the fewest rarer shingles, the most typical. What that lea
 joined pair by pair, and each pair that may be a link is verified once on its
 whole sets. Every link between texts thus lies within one group.
 
-Three filters leave out pairs that can't be links: by the sizes of the sets, by
-the places of the shared shingle in both, and by a bitmap of each whole set. In
+Four filters leave out pairs that can't be links: by the sizes of the sets, by
+the places of a shared shingle in both, by the number of shared prefix shingles
+where it is known, and by a bitmap of each whole set. In
 the bitmap every shingle flips one bit, so two sets differ in at least as many
 shingles as their bitmaps do in bits.
 
@@ -36,7 +37,7 @@ from storewarden.llm.shingles import window_hashes
 from storewarden.sources.workspace import written
 
 SHINGLE_WORDS = 5
-SLOTS = 1 << 21
+SLOTS = 1 << 23
 SLOT_PARTS = 256
 # A prefix shingle that may have more texts than this is dealt into parts.
 GROUP_ROWS = 100_000
@@ -78,40 +79,45 @@ def _packed_set(texts: pa.Array) -> pa.Array:
     return pa.array([s.tobytes() for s in _sets(texts)], pa.binary())
 
 
+def _level(counts: np.ndarray) -> np.ndarray:
+    """Counts in one byte each, true to a tenth."""
+    return np.minimum(np.rint(8 * np.log2(counts + 1.0)), 255).astype(np.uint8)
+
+
+def _of_level(levels: np.ndarray) -> np.ndarray:
+    return np.rint(np.exp2(levels / 8) - 1).astype(np.int64)
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(SLOTS, np.int64)
+    counts = np.zeros(SLOTS, np.uint32)
     for batch in batches:
         for shingles in _sets(batch.column(0)):
-            np.add.at(counts, (shingles % SLOTS).astype(np.int64), 1)
-    yield _parts(enumerate(counts.reshape(SLOT_PARTS, -1)))
+            np.add.at(counts, shingles % SLOTS, 1)
+    yield from (_part(i, part) for i, part in enumerate(counts.reshape(SLOT_PARTS, -1)))
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums: dict[int, np.ndarray] = {}
     for batch in batches:
-        for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts").to_pylist()):
-            sums[part] = sums.get(part, 0) + np.frombuffer(counts, np.int64)
-    yield _parts(sums.items())
+        for part, levels in zip(batch.column("part").to_pylist(), batch.column("levels").to_pylist()):
+            sums[part] = sums.get(part, 0) + _of_level(np.frombuffer(levels, np.uint8))
+    yield from (_part(i, part) for i, part in sums.items())
 
 
-def _parts(rows) -> pa.RecordBatch:
-    rows = list(rows)
-    return pa.RecordBatch.from_arrays(
-        [pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1].tobytes() for r in rows], pa.binary())], ["part", "counts"]
-    )
+def _part(i: int, counts: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([_level(counts).tobytes()], pa.binary())], ["part", "levels"])
 
 
 def frequencies(texts: DataFrame) -> np.ndarray:
-    """How many shingles of all texts fall on each of ``SLOTS`` counters."""
-    schema = "part int, counts binary"
-    parts = texts.mapInArrow(_count, schema).repartition("part").mapInArrow(_add_up, schema).collect()
-    counts = np.zeros((SLOT_PARTS, SLOTS // SLOT_PARTS), np.int64)
-    for part in parts:
-        counts[part["part"]] = np.frombuffer(part["counts"], np.int64)
-    return np.minimum(counts.ravel(), np.iinfo(np.uint32).max).astype(np.uint32)
+    """The level of how many shingles of all texts fall on each of ``SLOTS`` counters."""
+    schema = "part int, levels binary"
+    levels = np.zeros((SLOT_PARTS, SLOTS // SLOT_PARTS), np.uint8)
+    for row in texts.mapInArrow(_count, schema).repartition("part").mapInArrow(_add_up, schema).collect():
+        levels[row["part"]] = np.frombuffer(row["levels"], np.uint8)
+    return levels.ravel()
 
 
-def _prefixes(counts: np.ndarray, group_rows: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _prefixes(levels: np.ndarray, group_rows: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # nodes of this task; copies need no second set of rows
         for batch in batches:
@@ -121,10 +127,10 @@ def _prefixes(counts: np.ndarray, group_rows: int) -> Callable[[Iterator[pa.Reco
                 if not n or (node := _node(shingles)) in seen:
                     continue
                 seen.add(node)
-                count = counts[(shingles % SLOTS).astype(np.int64)]
+                level = levels[shingles % SLOTS]
                 size = n // 4 + 1
-                rare = np.lexsort((shingles, count))[:size]
-                for column, values in zip(columns, (shingles[rare].view(np.int64), node, n, np.arange(size), count[rare] // group_rows)):
+                rare = np.lexsort((shingles, level))[:size]
+                for column, values in zip(columns, (shingles[rare].view(np.int64), node, n, np.arange(size), _of_level(level[rare]) // group_rows)):
                     column.append(np.broadcast_to(np.asarray(values, np.int64), size))
             if columns[0]:
                 shingle, node, n, place, parts = map(np.concatenate, columns)
@@ -141,6 +147,15 @@ def _can_link(n: Column, place: Column, other_n: Column, other_place: Column) ->
     return (4 * F.least(n, other_n) >= 3 * F.greatest(n, other_n)) & (7 * shared >= 3 * (n + other_n))
 
 
+def _share_enough(n: Column, larger_n: Column, prefix_shingles: Column) -> Column:
+    """Whether sets of these sizes with so many common prefix shingles can still be alike enough.
+
+    Of the set whose prefix ends first in the order of shingles, all common prefix
+    shingles are counted, and at best everything after its prefix is common too.
+    """
+    return 7 * (prefix_shingles + larger_n - F.floor(larger_n / 4) - 1) >= 3 * (n + larger_n)
+
+
 def _alike(a: str, b: str) -> Column:
     """Whether the bitmaps of the nodes in struct columns ``a`` and ``b`` allow a link."""
     apart = sum((F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in BITMAP), F.lit(0))
@@ -193,13 +208,16 @@ def groups_of(docs: DataFrame, key: str, text: str, group_rows: int = GROUP_ROWS
     row_key = _row_key(key, text)
     texts = docs.select(row_key.alias("row_key"), F.col(text).alias("text"))
     sized = written(docs.select(F.col(key).alias("key"), row_key.alias("row_key"), _sized(F.col(text)).alias("s")).select("key", "row_key", "s.*"), "similar_sizes")
-    counts = frequencies(texts.select("text"))
-    entries = texts.select("text").mapInArrow(_prefixes(counts, group_rows), "shingle long, part long, node long, n long, place long")
+    levels = frequencies(texts.select("text"))
+    entries = texts.select("text").mapInArrow(_prefixes(levels, group_rows), "shingle long, part long, node long, n long, place long")
 
     together = Window.partitionBy("shingle", "part")
-    hub = F.min(F.struct("place", "node", "n")).over(together)
-    shared = entries.withColumns({"hub": hub, "least": F.min("node").over(together), "most": F.max("node").over(together)})
-    shared = written(shared.where((F.col("least") < F.col("most")) | (F.col("part") > 0)).drop("least", "most").distinct(), "similar_prefixes")
+    entry = F.struct("place", "node", "n")
+    shared = entries.withColumns({"hub": F.min(entry).over(together), "last": F.max(entry).over(together), "rows": F.count(F.lit(1)).over(together)})
+    # Most shared shingles have two texts, which often differ too much in size to be a pair.
+    pair = (F.col("hub.node") != F.col("last.node")) & _can_link(F.col("hub.n"), F.col("hub.place"), F.col("last.n"), F.col("last.place"))
+    shared = shared.where(pair | (F.col("rows") > 2) | (F.col("part") > 0)).drop("last", "rows").distinct()
+    shared = written(shared, "similar_prefixes")
 
     nodes = written(sized.where("n > 0").groupBy("node").agg(*[F.min(c).alias(c) for c in ("row_key", "n", *BITMAP)]), "similar_nodes")
     known = nodes.select("node", F.struct("n", *BITMAP).alias("set"))
@@ -208,9 +226,11 @@ def groups_of(docs: DataFrame, key: str, text: str, group_rows: int = GROUP_ROWS
     hubs = shared.where("part > 0").select("shingle", "hub").distinct()
     top = hubs.groupBy("shingle").agg(F.min("hub").alias("top"))
     between = hubs.join(top, "shingle").where("hub.node != top.node").select(F.col("hub.node").alias("node"), F.col("top.node").alias("hub"))
-    stars = shared.where(near).select("node", F.col("hub.node").alias("hub")).unionByName(between).distinct()
+    stars = shared.where(near).select("node", F.col("hub.node").alias("hub")).unionByName(between).groupBy("node", "hub").count()
     with_sets = stars.join(known, "node").join(known.select(F.col("node").alias("hub"), F.col("set").alias("hub_set")), "hub")
-    first = written(with_sets.where(_alike("set", "hub_set")).select("node", "hub"), "similar_pairs")
+    # One hub is enough to bring a text into its group: the one it shares most prefix shingles with.
+    best = with_sets.where(_alike("set", "hub_set")).groupBy("node").agg(F.max(F.struct("count", "hub"))["hub"].alias("hub"))
+    first = written(best, "similar_pairs")
     links = written(verified(first, texts, nodes), "similar_links")
     groups = connected(links)
 
@@ -221,7 +241,8 @@ def groups_of(docs: DataFrame, key: str, text: str, group_rows: int = GROUP_ROWS
     other = member.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("node", "n", "place", "group", "set")])
     apart = (F.col("group") < F.col("other_group")) & _can_link(F.col("n"), F.col("place"), F.col("other_n"), F.col("other_place"))
     pairs = member.join(other, (member["shingle"] == other["shingle"]) & apart & _alike("set", "other_set"))
-    pairs = pairs.select(F.greatest("node", "other_node").alias("node"), F.least("node", "other_node").alias("hub")).distinct()
+    pairs = pairs.groupBy(F.greatest("node", "other_node").alias("node"), F.least("node", "other_node").alias("hub"), F.least("n", "other_n").alias("n"), F.greatest("n", "other_n").alias("other_n"))
+    pairs = pairs.count().where(_share_enough(F.col("n"), F.col("other_n"), F.col("count"))).select("node", "hub")
     tested = first.select(F.greatest("node", "hub").alias("node"), F.least("node", "hub").alias("hub"))
     rest = written(pairs.join(tested, ["node", "hub"], "left_anti"), "similar_pairs")
     if not rest.isEmpty():
