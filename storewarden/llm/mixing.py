@@ -66,21 +66,23 @@ def mix(
 ) -> DataFrame:
     """``docs`` with ``size``, ``source_size``, ``target`` and ``copies``, how often the mix takes the document."""
     place = F.xxhash64(F.lit(seed), F.col("key"))
+    # No part of the key is NULL, so that numbering and offsets share one shuffle of the rows.
     piece_of = {
+        "named": F.col("source").isNotNull(),
+        "name": F.coalesce(F.col("source").cast("string"), F.lit("")),
         "length_class": F.floor(8 * F.log2(F.col("size") + 1)).cast("int"),
         "piece": F.pmod(place, F.lit(PIECES)).cast("int"),
     }
     inputs = {"source": F.col(source), "key": F.col(key).cast("string"), "size": word_count(F.col(text))}
     # Every use of the sizes but the last reads them back instead of counting the words of all texts again.
     sizes = written(docs.select(*[c.alias(n) for n, c in inputs.items()]), "mix_sizes").withColumns(piece_of)
-    pieces = sizes.groupBy("source", *piece_of).agg(F.count(F.lit(1)).alias("n"))
-    earlier = Window.partitionBy("source").orderBy("length_class", "piece").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = pieces.select(*[F.col(c).alias(f"of_{c}") for c in ("source", *piece_of)], F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
-    same_piece = F.col("source").eqNullSafe(F.col("of_source")) & (F.col("length_class") == F.col("of_length_class")) & (F.col("piece") == F.col("of_piece"))
-    within = Window.partitionBy("source", *piece_of).orderBy(place, "size", "key")
+    pieces = sizes.groupBy(*piece_of).agg(F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("named", "name").orderBy("length_class", "piece").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.select(*piece_of, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
+    within = Window.partitionBy(*piece_of).orderBy(place, "size", "key")
 
     def lined_up(rows: DataFrame, targets: DataFrame) -> DataFrame:
-        numbered = rows.withColumn("number", F.row_number().over(within) - 1).join(offsets, same_piece)
+        numbered = rows.withColumn("number", F.row_number().over(within) - 1).join(offsets, list(piece_of))
         return numbered.join(targets, F.col("source").eqNullSafe(F.col("of")))
 
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
