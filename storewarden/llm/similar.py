@@ -43,7 +43,7 @@ SLOT_PARTS = 256
 GROUP_ROWS = 100_000
 STAR_ROWS = 2_000
 # Row keys fall into so many slots, of which those in use are broadcast to find the texts worth a shuffle.
-KEY_SLOTS = 1 << 20
+KEY_SLOTS = 1 << 21
 BITMAP = [f"bits{i}" for i in range(8)]  # of 64 bits each
 
 
@@ -228,8 +228,12 @@ def groups_of(docs: DataFrame, key: str, text: str, group_rows: int = GROUP_ROWS
     between = hubs.join(top, "shingle").where("hub.node != top.node").select(F.col("hub.node").alias("node"), F.col("top.node").alias("hub"))
     stars = shared.where(near).select("node", F.col("hub.node").alias("hub")).unionByName(between).groupBy("node", "hub").count()
     with_sets = stars.join(known, "node").join(known.select(F.col("node").alias("hub"), F.col("set").alias("hub_set")), "hub")
-    # One hub is enough to bring a text into its group: the one it shares most prefix shingles with.
-    best = with_sets.where(_alike("set", "hub_set")).groupBy("node").agg(F.max(F.struct("count", "hub"))["hub"].alias("hub"))
+    # One hub is enough to bring a text into its group: the one it shares most prefix shingles with. Texts
+    # that share too few with all hubs together are left to the comparison below.
+    hub_of = F.max(F.struct("count", "hub", F.col("hub_set.n").alias("n")))
+    best = with_sets.where(_alike("set", "hub_set")).groupBy("node", "set.n").agg(hub_of.alias("best"), F.sum("count").alias("shared"))
+    sizes = F.col("n"), F.col("best.n")
+    best = best.where(_share_enough(F.least(*sizes), F.greatest(*sizes), F.col("shared"))).select("node", "best.hub")
     first = written(best, "similar_pairs")
     links = written(verified(first, texts, nodes), "similar_links")
     groups = connected(links)
@@ -238,11 +242,11 @@ def groups_of(docs: DataFrame, key: str, text: str, group_rows: int = GROUP_ROWS
     member = shared.select("shingle", "node", "n", "place").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     mixed = member.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("shingle")
     member = written(member.join(mixed, "shingle", "left_semi").join(known, "node"), "similar_apart")
-    other = member.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("node", "n", "place", "group", "set")])
-    apart = (F.col("group") < F.col("other_group")) & _can_link(F.col("n"), F.col("place"), F.col("other_n"), F.col("other_place"))
-    pairs = member.join(other, (member["shingle"] == other["shingle"]) & apart & _alike("set", "other_set"))
-    pairs = pairs.groupBy(F.greatest("node", "other_node").alias("node"), F.least("node", "other_node").alias("hub"), F.least("n", "other_n").alias("n"), F.greatest("n", "other_n").alias("other_n"))
-    pairs = pairs.count().where(_share_enough(F.col("n"), F.col("other_n"), F.col("count"))).select("node", "hub")
+    apart = (F.col("a.group") < F.col("b.group")) & _can_link(*map(F.col, ("a.n", "a.place", "b.n", "b.place")))
+    met = member.alias("a").join(member.alias("b"), (F.col("a.shingle") == F.col("b.shingle")) & apart & _alike("a.set", "b.set"))
+    ends = {"node": F.greatest("a.node", "b.node"), "hub": F.least("a.node", "b.node"), "n": F.least("a.n", "b.n"), "larger_n": F.greatest("a.n", "b.n")}
+    pairs = met.select(*[c.alias(name) for name, c in ends.items()]).groupBy(*ends).count()
+    pairs = pairs.where(_share_enough(F.col("n"), F.col("larger_n"), F.col("count"))).select("node", "hub")
     tested = first.select(F.greatest("node", "hub").alias("node"), F.least("node", "hub").alias("hub"))
     rest = written(pairs.join(tested, ["node", "hub"], "left_anti"), "similar_pairs")
     if not rest.isEmpty():
