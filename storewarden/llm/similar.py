@@ -57,6 +57,12 @@ def _sets(texts: pa.Array) -> Iterator[np.ndarray]:
         yield shingle_set(text.as_buffer().to_pybytes() if text.is_valid else b"")
 
 
+def _slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows a few at a time, which bounds what is built from them at once."""
+    for batch in batches:
+        yield from (batch.slice(i, rows) for i in range(0, batch.num_rows, rows))
+
+
 def _node(shingles: np.ndarray) -> int:
     return int(np.uint64(xxh3_64_intdigest(shingles.tobytes())).astype(np.int64))
 
@@ -120,7 +126,7 @@ def frequencies(texts: DataFrame) -> np.ndarray:
 def _prefixes(levels: np.ndarray, group_rows: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # nodes of this task; copies need no second set of rows
-        for batch in batches:
+        for batch in _slices(batches):
             columns: list[list[np.ndarray]] = [[], [], [], [], []]
             for shingles in _sets(batch.column(0)):
                 n = len(shingles)
@@ -165,7 +171,7 @@ def _alike(a: str, b: str) -> Column:
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The links of each hub, which comes before its members."""
     star, hub = None, np.empty(0, np.uint64)
-    for batch in batches:
+    for batch in _slices(batches):
         links: tuple[list[int], list[int]] = ([], [])
         for row in zip(*(batch.column(c).to_pylist() for c in ("hub", "chunk", "node", "shingles"))):
             shingles = np.frombuffer(row[3], np.uint64)
