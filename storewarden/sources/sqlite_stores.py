@@ -1,15 +1,12 @@
 """Load a fleet of SQLite conversation stores into the six store tables.
 
-Each gateway keeps its store in one SQLite file. The files are listed by
-Spark's ``binaryFile`` source, so they may sit on any file system Spark reads,
-and are read inside Arrow-batched tasks, one file per batch: no driver-side
-loop over files. A file up to ``max_bytes`` arrives as the listing's
-``content`` and is opened in memory (``sqlite3`` ``deserialize``). A larger
-file is never loaded by the listing (Spark holds ``content`` in memory and
-stops at 2 GiB); its task opens it by path instead: in place, read-only and
-immutable, when the path is on a locally mounted file system, otherwise by
-reading it through ``pyarrow.fs``. Files are spread over tasks by Spark's
-file packing, one large store per task, many small stores per task.
+Each gateway keeps its store in one SQLite file. Spark's ``binaryFile`` source
+lists the files, by path only, and deals them out to tasks by size: one large
+store per task, many small stores per task, no driver-side loop over files. A
+task opens each of its files by path, whatever the size: in place, read-only and
+immutable, on a mounted file system; from any other that ``pyarrow.fs`` reaches,
+it first copies the file to its scratch folder, piece by piece, and deletes the
+copy when done.
 
 One pass over the bytes produces rows of all six tables plus one report row
 per file. That output is written once, partitioned by table, and each table is
@@ -29,10 +26,15 @@ included (checkpoint the store before copying it).
 
 from __future__ import annotations
 
+import shutil
 import sqlite3
+import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, closing, contextmanager
 from urllib.parse import quote, unquote, urlparse
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,7 +60,6 @@ REPORT_FIELDS = (
     ("missing_tables", T.ArrayType(T.StringType())), ("missing_columns", T.ArrayType(T.StringType())),
 ) + tuple((t, T.LongType()) for t in STORE_TABLES)
 
-DEFAULT_MAX_BYTES = 1 << 30
 STORE_ID_PATTERN = r"([^/]+?)(?:\.[^./]+)?$"
 _FETCH = 8192
 _HEADER = b"SQLite format 3\x00"
@@ -130,101 +131,77 @@ def _batch(kind: str, path: str, column: str, values: pa.Array, arrow_schema: pa
     return pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
 
-def _in_memory(content: bytes) -> tuple[sqlite3.Connection, bool]:
-    """Open a database image held in memory; a WAL-mode image is read as a plain one."""
-    data = bytearray(content)
-    wal = data[:16] == _HEADER and len(data) >= 20 and (data[18] == 2 or data[19] == 2)
-    if wal:
-        data[18] = data[19] = 1
-    conn = sqlite3.connect(":memory:")
-    try:
-        conn.deserialize(bytes(data))
-    except BaseException:
-        conn.close()
-        raise
-    return conn, wal
+def _open_local(path: str) -> tuple[sqlite3.Connection, bool]:
+    """Open a database file read-only, and tell whether it is in WAL mode."""
+    with open(path, "rb") as f:
+        header = f.read(20)
+    wal = header[:16] == _HEADER and len(header) == 20 and (header[18] == 2 or header[19] == 2)
+    return sqlite3.connect(f"file:{quote(path)}?mode=ro&immutable=1", uri=True), wal
 
 
-def _by_path(path: str) -> tuple[sqlite3.Connection, bool]:
-    """Open a database file by its path, without holding it in a Spark row."""
+@contextmanager
+def _opened(path: str) -> Iterator[tuple[sqlite3.Connection, bool]]:
     url = urlparse(path)
-    if url.scheme in ("", "file"):
+    with ExitStack() as stack:
         local = unquote(url.path)
-        with open(local, "rb") as f:
-            header = f.read(20)
-        wal = header[:16] == _HEADER and len(header) == 20 and (header[18] == 2 or header[19] == 2)
-        return sqlite3.connect(f"file:{quote(local)}?mode=ro&immutable=1", uri=True), wal
-    from pyarrow import fs
-
-    filesystem, inner = fs.FileSystem.from_uri(path)
-    with filesystem.open_input_stream(inner) as f:
-        return _in_memory(f.read())
-
-
-def _read_store_file(path: str, opener, arrow_schema: pa.Schema):
+        if url.scheme not in ("", "file"):
+            filesystem, inner = fs.FileSystem.from_uri(path)
+            copy = stack.enter_context(tempfile.NamedTemporaryFile(suffix=".db"))
+            with filesystem.open_input_stream(inner) as source:
+                shutil.copyfileobj(source, copy, 1 << 24)
+            copy.flush()
+            local = copy.name
+        connection, wal = _open_local(local)
+        with closing(connection):
+            yield connection, wal
+
+
+def _read_store_file(path: str, arrow_schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Yield staged batches for one file: its table rows, then its report row."""
     report = {"status": "ok", "error": None, "wal_mode": False, "missing_tables": [], "missing_columns": []}
     report.update({t: 0 for t in STORE_TABLES})
-    conn = None
     try:
-        conn, report["wal_mode"] = opener()
-        conn.text_factory = lambda b: b.decode("utf-8", "replace")
-        names = {r[0].lower() for r in conn.execute("SELECT name FROM sqlite_master WHERE type = 'table'")}
-        found = [t for t in STORE_TABLES if SQLITE_NAMES[t] in names]
-        report["missing_tables"] = [SQLITE_NAMES[t] for t in STORE_TABLES if t not in found]
-        if not found:
-            report["status"] = "not_a_store"
-        for table in found:
-            present = {r[1].lower() for r in conn.execute(f'PRAGMA table_info("{SQLITE_NAMES[table]}")')}
-            sql, missing = _select_sql(table, present)
-            report["missing_columns"].extend(missing)
-            struct_type = arrow_schema.field(table).type
-            cursor = conn.execute(sql)
-            while True:
-                rows = cursor.fetchmany(_FETCH)
-                if not rows:
-                    break
-                columns = list(zip(*rows))
-                values = pa.StructArray.from_arrays(
-                    [pa.array(col, type=struct_type.field(i).type) for i, col in enumerate(columns)],
-                    fields=list(struct_type),
-                )
-                report[table] += len(rows)
-                yield _batch(table, path, table, values, arrow_schema)
+        with _opened(path) as (conn, report["wal_mode"]):
+            conn.text_factory = lambda b: b.decode("utf-8", "replace")
+            names = {r[0].lower() for r in conn.execute("SELECT name FROM sqlite_master WHERE type = 'table'")}
+            found = [t for t in STORE_TABLES if SQLITE_NAMES[t] in names]
+            report["missing_tables"] = [SQLITE_NAMES[t] for t in STORE_TABLES if t not in found]
+            if not found:
+                report["status"] = "not_a_store"
+            for table in found:
+                present = {r[1].lower() for r in conn.execute(f'PRAGMA table_info("{SQLITE_NAMES[table]}")')}
+                sql, missing = _select_sql(table, present)
+                report["missing_columns"].extend(missing)
+                struct_type = arrow_schema.field(table).type
+                cursor = conn.execute(sql)
+                while True:
+                    rows = cursor.fetchmany(_FETCH)
+                    if not rows:
+                        break
+                    columns = list(zip(*rows))
+                    values = pa.StructArray.from_arrays(
+                        [pa.array(col, type=struct_type.field(i).type) for i, col in enumerate(columns)],
+                        fields=list(struct_type),
+                    )
+                    report[table] += len(rows)
+                    yield _batch(table, path, table, values, arrow_schema)
     except (sqlite3.Error, OSError, pa.ArrowException, OverflowError, ValueError) as exc:
         report["status"] = "unreadable"
         report["error"] = f"{type(exc).__name__}: {exc}"
-    finally:
-        if conn is not None:
-            conn.close()
     yield _batch("report", path, "report", pa.array([report], type=arrow_schema.field("report").type), arrow_schema)
 
 
 def _reader(arrow_schema: pa.Schema):
-    """Tasks over (path, content) rows: each file is opened from its bytes."""
-    def read(batches):
-        for batch in batches:
-            paths = batch.column("path").to_pylist()
-            contents = batch.column("content")
-            for i, path in enumerate(paths):
-                content = contents[i].as_py()
-                yield from _read_store_file(path, lambda: _in_memory(content), arrow_schema)
-
-    return read
-
-
-def _path_reader(arrow_schema: pa.Schema):
-    """Tasks over (path) rows of large files: each file is opened by its path."""
-    def read(batches):
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path in batch.column("path").to_pylist():
-                yield from _read_store_file(path, lambda: _by_path(path), arrow_schema)
+                yield from _read_store_file(path, arrow_schema)
 
     return read
 
 
 def _timestamp(raw: Column) -> Column:
-    """Parse a staged timestamp: ISO text, or Unix seconds, milliseconds or microseconds by size."""
+    """Parse a staged timestamp: ISO text, UTC unless it names an offset, or Unix seconds, milliseconds or microseconds by size."""
     text = F.trim(raw)
     number = F.when(text.rlike(r"^-?[0-9]+(\.[0-9]+)?$"), text.try_cast("double"))
     magnitude = F.abs(number)
@@ -233,46 +210,30 @@ def _timestamp(raw: Column) -> Column:
         .when(magnitude < F.lit(1e14), F.timestamp_micros((number * F.lit(1e3)).cast("long")))
         .otherwise(F.timestamp_micros(number.cast("long")))
     )
-    return F.when(number.isNotNull(), from_number).otherwise(text.try_cast("timestamp"))
+    from_text = F.coalesce(F.concat(text, F.lit("+00:00")).try_cast("timestamp"), text.try_cast("timestamp"))
+    return F.when(number.isNotNull(), from_number).otherwise(from_text)
 
 
-def _stage(spark: SparkSession, listing: DataFrame, max_bytes: int, folder: str) -> None:
+def _stage(listing: DataFrame, folder: str) -> None:
     """Read every listed file once and write its rows and report, partitioned by kind."""
     arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in STAGED_SCHEMA.fields])
-    small = listing.filter(F.col("length") <= F.lit(max_bytes)).select("path", "content")
-    large = listing.filter(F.col("length") > F.lit(max_bytes)).select("path")
-    staged = small.mapInArrow(_reader(arrow_schema), STAGED_SCHEMA).unionByName(
-        large.mapInArrow(_path_reader(arrow_schema), STAGED_SCHEMA)
-    )
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    previous = spark.conf.get(key)
-    # One file per Arrow batch: a batch of many large files would not fit in a worker.
-    spark.conf.set(key, "1")
-    try:
-        staged.write.partitionBy("kind").mode("errorifexists").parquet(folder)
-    finally:
-        spark.conf.set(key, previous)
+    staged = listing.select("path").mapInArrow(_reader(arrow_schema), STAGED_SCHEMA)
+    staged.write.partitionBy("kind").mode("errorifexists").parquet(folder)
 
 
-def ingest_sqlite(
-    spark: SparkSession,
-    paths: str,
-    max_bytes: int = DEFAULT_MAX_BYTES,
-    store_id_pattern: str = STORE_ID_PATTERN,
-) -> tuple[Store, DataFrame]:
+def ingest_sqlite(spark: SparkSession, paths: str, store_id_pattern: str = STORE_ID_PATTERN) -> tuple[Store, DataFrame]:
     """Load the SQLite stores matching ``paths`` (a path, folder or glob).
 
     Returns the six store tables and a report with one row per file: path,
     store_id, status (``ok``, ``unreadable``, ``not_a_store``), error,
     wal_mode, missing tables and columns, rows read per table, and
-    ``shared_store_id`` when several files map to the same store. Files over
-    ``max_bytes`` are read by path rather than through the listing. The store
-    id is the first group of ``store_id_pattern`` matched against the path (by
+    ``shared_store_id`` when several files map to the same store. The store id is
+    the first group of ``store_id_pattern`` matched against the path (by
     default the file name without its extension).
     """
     listing = spark.read.format("binaryFile").load(paths)
     folder = new_output_dir(spark, "sqlite-ingest")
-    _stage(spark, listing, max_bytes, folder)
+    _stage(listing, folder)
 
     staged = spark.read.schema(STAGED_SCHEMA).parquet(folder)
     store_id = F.regexp_extract(F.col("path"), store_id_pattern, 1)

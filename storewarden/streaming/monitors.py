@@ -79,7 +79,7 @@ def empty_turn_alerts(messages: DataFrame, parts: DataFrame) -> DataFrame:
     message are suppressed by key, which keeps every alerted key in state.
     """
     candidates = messages.filter(P.is_assistant() & P.is_null_or_empty("content"))
-    part_keys = parts.filter(F.col("message_id").isNotNull()).select(*R.MESSAGE_KEY).distinct()
+    part_keys = parts.filter(F.col("message_id").isNotNull()).select(*R.MESSAGE_KEY)
     alerts = candidates.join(part_keys, R.MESSAGE_KEY, "left_anti")
     return alerts.dropDuplicates(R.MESSAGE_KEY).select("store_id", "message_id", "conversation_id", "created_at")
 

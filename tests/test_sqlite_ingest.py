@@ -136,19 +136,18 @@ def test_only_whole_files_reach_the_tables(ingested):
     assert store.summaries.first()["created_at"] == _ts(2026, 4, 1, 11, 0, 0)
 
 
-def test_files_over_the_size_limit_are_read_by_path_with_the_same_result(spark, fleet, ingested):
-    store, report = ingested
-    by_path_store, by_path_report = ingest_sqlite(spark, f"{fleet}/*.db", max_bytes=0)
-    got = {r["store_id"]: r.asDict() for r in by_path_report.collect()}
-    assert sorted(got) == sorted(report)
-    for sid, row in report.items():
-        other = got[sid]
-        assert {k: v for k, v in other.items() if k != "error"} == {k: v for k, v in row.items() if k != "error"}, sid
-        assert (other["error"] is None) == (row["error"] is None), sid
-    for name, df in store.tables().items():
-        other = by_path_store.tables()[name]
-        assert df.count() == other.count(), name
-        assert df.exceptAll(other).count() == 0 and other.exceptAll(df).count() == 0, name
+def test_files_on_another_file_system_are_read_from_a_copy(fleet, monkeypatch):
+    from pyarrow import fs
+
+    from storewarden.sources import sqlite_stores as S
+
+    elsewhere = lambda uri: (fs.LocalFileSystem(), uri.removeprefix("far://"))
+    monkeypatch.setattr(S.fs, "FileSystem", type("Far", (), {"from_uri": staticmethod(elsewhere)}))
+    for name, wal_mode in (("alpha", False), ("beta", True)):
+        with S._opened(f"far://{fleet}/{name}.db") as (there, far_wal), S._opened(f"{fleet}/{name}.db") as (here, wal):
+            assert far_wal == wal == wal_mode
+            read = lambda db: db.execute("SELECT message_id, role FROM messages ORDER BY rowid").fetchall()
+            assert read(there) == read(here) != []
 
 
 def test_two_files_with_one_store_id_are_flagged(spark, fleet):
