@@ -11,11 +11,13 @@ published as a snapshot whose manifest is written last.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storewarden.operators import audit as A
+from storewarden.operators import backup as B
 from storewarden.operators import repair as RP
 from storewarden.operators import rows as R
 from storewarden.sources import snapshots as SN
@@ -352,3 +354,20 @@ WITH t AS (
 SELECT table_name, store_id, CAST(rows_in AS BIGINT) AS rows_in, CAST(rows_out AS BIGINT) AS rows_out,
   CAST(rows_in - rows_out AS BIGINT) AS removed FROM t
 """
+
+
+def back_up_changes(spark: SparkSession, previous: dict[str, DataFrame], current: dict[str, DataFrame], out: str) -> DataFrame:
+    """Write the rows added and removed since the ``previous`` backup below ``out`` and count them per table and store.
+
+    The counts are the manifest. They are written last, once the previous backup
+    and the written changes are seen to give the current stores row for row.
+    """
+    counts = []
+    for name, rows in current.items():
+        compared = B.compared_rows(previous[name], rows)
+        per_store = compared.groupBy("store_id").agg(*[F.count_if(F.col("change") == F.lit(c)).alias(c) for c in (B.UNCHANGED, B.ADDED, B.REMOVED)])
+        counts.append(per_store.select(F.lit(name).alias("table_name"), "*"))
+        changes = SN.materialize(spark, compared.filter(F.col("change") != F.lit(B.UNCHANGED)), f"{out}/changes/{name}")
+        if SN.table_digest(B.rebuilt(previous[name], changes)).first() != SN.table_digest(rows.distinct()).first():
+            raise RuntimeError(f"the backup does not give back {name}")
+    return SN.materialize(spark, reduce(DataFrame.unionByName, counts), f"{out}/manifest")

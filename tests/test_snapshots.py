@@ -9,7 +9,7 @@ from storewarden.operators.repair import restore_rows
 from storewarden.operators.upsert import merge_by_key
 from storewarden.plans import repair as RJ
 from storewarden.sources import snapshots as SN
-from storewarden.sources.tables import STORE_TABLES, read_table
+from storewarden.sources.tables import SCHEMAS, STORE_TABLES, read_table
 from storewarden.sources.versioned import VersionedTable
 
 from .conftest import data
@@ -74,3 +74,19 @@ def test_restore_all_gives_back_the_input(spark):
         assert twice.count() == restored.count()
     again = RJ.run_repair(spark, run.kept, tempfile.mkdtemp(prefix="repair-") + "/again")
     assert all(df.count() == 0 for df in again.quarantine.values())
+
+
+def test_incremental_backup_gives_back_the_current_rows(spark):
+    from storewarden.operators import backup as B
+
+    # Made-up messages for the test: one kept, one edited, one gone, one new, with NULLs and repeats.
+    row = lambda i, text: ("s", i, 1, "user", 0, text, None)
+    previous = {"messages": spark.createDataFrame([row(1, None), row(1, None), row(2, "a"), row(3, "x")], SCHEMAS["messages"])}
+    current = {"messages": spark.createDataFrame([row(1, None), row(2, "b"), row(4, ""), row(4, "")], SCHEMAS["messages"])}
+    out = tempfile.mkdtemp(prefix="backup-")
+    counts = RJ.back_up_changes(spark, previous, current, f"{out}/first").collect()
+    assert [(r["table_name"], r["store_id"], r["unchanged"], r["added"], r["removed"]) for r in counts] == [("messages", "s", 1, 2, 2)]
+    again = RJ.back_up_changes(spark, current, current, f"{out}/second").collect()
+    assert [(r["unchanged"], r["added"], r["removed"]) for r in again] == [(3, 0, 0)]
+    rebuilt = B.rebuilt(previous["messages"], B.compared_rows(previous["messages"], current["messages"]).filter("change != 'unchanged'"))
+    assert sorted(map(repr, rebuilt.collect())) == sorted(map(repr, current["messages"].distinct().collect()))
