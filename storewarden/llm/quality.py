@@ -1,6 +1,8 @@
 """Quality rules for documents and for the hosts they come from.
 
-Every document is measured and held against rules. Rule failures are then
+Every document is measured and held against rules. One that fails the base rule
+or has too many symbols is rejected by itself; repeated lines also occur in good
+documents and count only towards the host. Rule failures are then
 counted per host, and each host's failure rate is shrunk towards the rate of all
 hosts with a beta prior fitted to them, so that a host with three documents is
 not judged on three documents. Documents of a host whose shrunk rate is too high
@@ -106,11 +108,13 @@ def host_verdicts(docs: DataFrame, host: str = "source", text: str = "text") ->
 
 
 def judge(docs: DataFrame, host: str = "source", text: str = "text") -> DataFrame:
-    """``docs`` with their measures, ``base_failed``, ``host_rejected`` and ``kept``."""
+    """``docs`` with their measures, ``base_failed``, ``host_rejected`` and ``kept``, which too many symbols rule out as well."""
     hosts = host_verdicts(docs, host, text).select(F.col("host").alias("judged_host"), "host_rejected")
     measured = packed(docs, host=F.col(host), m=measures(F.col(text)))
     judged = measured.join(hosts, F.col("host").eqNullSafe(F.col("judged_host")), "left")
-    base_failed = _failures(F.col("m"))["base_failed"]
+    failures = _failures(F.col("m"))
+    base_failed = failures["base_failed"]
+    kept = ~base_failed & ~failures["too_many_symbols"]
     host_rejected = F.coalesce(F.col("host_rejected"), F.lit(False))
     added = {m: F.col("m")[m] for m in MEASURES}
-    return unpacked(judged, docs.columns, added | {"base_failed": base_failed, "host_rejected": host_rejected, "kept": ~base_failed & ~host_rejected})
+    return unpacked(judged, docs.columns, added | {"base_failed": base_failed, "host_rejected": host_rejected, "kept": kept & ~host_rejected})

@@ -46,6 +46,15 @@ def test_a_bad_host_takes_its_good_documents_along_and_a_small_one_does_not(spar
     assert all(judged[1000 + i]["kept"] for i in range(400) if i % 20)
 
 
+def test_documents_full_of_symbols_are_rejected_in_a_good_host(spark):
+    rng = random.Random(3)
+    good = lambda: words(rng, 80)
+    texts = [" ".join(good()) for _ in range(95)] + ["### ".join(good()) for _ in range(4)] + ["\n".join(good() + ["same line"] * 4)]
+    judged = {r["doc_id"]: r for r in quality.judge(docs(spark, texts, ["good"])).collect()}
+    assert not any(r["host_rejected"] or r["base_failed"] for r in judged.values())
+    assert {i for i, r in judged.items() if not r["kept"]} == {95, 96, 97, 98}
+
+
 def test_empty_table_repeated_rows_and_clashing_columns(spark):
     assert quality.judge(spark.createDataFrame([], SCHEMA)).count() == 0
     twice = docs(spark, ["one two"]).selectExpr("*", "'mine' AS row", "'x' AS N_words", "'y' AS host")
