@@ -6,6 +6,8 @@ All credentials, addresses and numbers here are made up for the tests.
 import random
 import re
 
+import pytest
+
 from storewarden.llm import pii, secrets
 from tests.llm.made import SCHEMA, docs, odd_texts, words
 
@@ -83,6 +85,25 @@ def test_personal_data_in_loose_form_is_accepted_only_with_a_model(spark):
     assert pii.train(docs(spark, ["nothing here"]).select("text")) is None
 
 
+@pytest.mark.parametrize("wrong_numbers", [True, False])
+def test_held_out_personal_data_in_loose_form_is_found(spark, wrong_numbers):
+    rng = random.Random(7)
+    number = lambda: f"{rng.randint(20, 99)} {rng.randint(1000, 9999)} {rng.randint(1000, 9999)}"
+    name = lambda: words(rng, 1)[0]
+    unchecked = lambda: next(n for n in iter(lambda: str(rng.randint(10**15, 10**16 - 1)), "") if not luhn(n))
+    prose = lambda: " ".join(words(rng, 6))
+    training = [f"{prose()} +44 {number()} {prose()} {name()}@{name()}.org {prose()} {unchecked() if wrong_numbers else ''} end" for _ in range(150)]
+    # Loose forms already in the corpus don't count against themselves.
+    training += [f"{prose()} 0{number()} {prose()} {name()} (at) {name()} (dot) org end" for _ in range(600)]
+    judge = pii.train(docs(spark, training).select("text"))
+    loose = [m for _ in range(20) for m in (f"0{number()}", number(), f"{name()} (at) {name()} (dot) org", f"{name()}[at]{name()}.net")]
+    others = [unchecked() for _ in range(20)] + ["2024-01-15", "31.12.1999", "300.400.500.600", "5 @ 3.50"]
+    texts = [f"{prose()}, {m}, {prose()}" for m in loose + others]
+    found = {r["doc_id"]: [s["match"] for s in r["other"]] for r in pii.find(docs(spark, texts), judge).collect()}
+    assert sum(found[i] == [m] for i, m in enumerate(loose)) >= 0.95 * len(loose)
+    assert not any(found[len(loose) + i] for i in range(len(others)))
+
+
 def test_redaction_names_what_it_removes(spark):
     found = pii.find(docs(spark, ["write to ann@example.org or 10.0.0.1"]), None)
     assert pii.redact(found).first()["text"] == "write to [email] or [ip]"
