@@ -7,7 +7,7 @@ bits are counted per language, the hits expected by chance are taken off, and
 the language with most hits left is predicted.
 
 A NULL text, or one without letters, is ``und`` with score 0. Ties, and letters
-no language knows, go to the language with more training texts. Repeated rows
+no language knows, go to the language with more labelled texts. Repeated rows
 each get the same answer. Added columns replace input columns of the same name.
 """
 
@@ -18,14 +18,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storewarden.llm.frames import packed, unit_hash, unpacked
 from storewarden.llm.shingles import scrambled
 
-# Training uses about this many labelled texts, chosen by a hash of their text.
-TRAINING_TEXTS = 20_000
+# Training uses about this many different texts of each language, chosen by a hash, so that rare languages are learned too.
+TRAINING_TEXTS = 5_000
 # A language contains a run that occurs in this share of its texts, and in this part of the share in its main language.
 MIN_SHARE = 0.02
 MIN_OF_LARGEST = 0.3
@@ -50,7 +50,7 @@ def letter_runs(text: str | None) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageFilter:
-    languages: tuple[str, ...]  # by number of training texts
+    languages: tuple[str, ...]  # those with most labelled texts first
     slots: np.ndarray  # (slot, word of 64 languages)
 
     @staticmethod
@@ -100,19 +100,24 @@ def _run_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict({"language": pa.repeat(language, len(run)), "run": run.astype(np.int64), "texts": texts.astype(np.int64)})
 
 
+def _by_language(values: dict[str, float]) -> Column:
+    return F.create_map(*[F.lit(x) for item in (values or {"": 1}).items() for x in item])
+
+
 def train(labelled: DataFrame, text: str = "text", language: str = "lang", limit: int = TRAINING_TEXTS) -> LanguageFilter:
-    """Learn the filter from about ``limit`` rows of ``labelled`` whose language is known."""
+    """Learn the filter from about ``limit`` different texts of each language in ``labelled``."""
     known = labelled.where(F.col(language).isNotNull()).select(F.col(text).alias("text"), F.col(language).alias("language"))
-    share = min(1.0, limit / max(1, known.count()))
-    chosen = known.where(unit_hash("text") < share)
+    counts = known.groupBy("language").agg(F.count(F.lit(1)).alias("n"), F.approx_count_distinct("text").alias("different")).collect()
+    rates = {r["language"]: min(1.0, limit / max(1, r["different"])) for r in counts}
+    chosen = known.where(unit_hash("text") < F.element_at(_by_language(rates), F.col("language")))
     texts = {r["language"]: r["n"] for r in chosen.groupBy("language").agg(F.count(F.lit(1)).alias("n")).collect()}
-    languages = tuple(sorted(texts, key=lambda x: (-texts[x], x)))
+    labelled_texts = {r["language"]: r["n"] for r in counts}
+    languages = tuple(sorted(texts, key=lambda x: (-labelled_texts[x], x)))
     # At most 1 / MIN_SHARE times the runs of a mean text are left for each language.
-    sizes = F.create_map(*[F.lit(x) for item in texts.items() for x in item]) if texts else F.create_map(F.lit(""), F.lit(1))
     frequent = (
         chosen.mapInArrow(_run_counts, "language string, run long, texts long")
         .groupBy("language", "run")
-        .agg((F.sum("texts") / F.element_at(sizes, F.col("language"))).alias("share"))
+        .agg((F.sum("texts") / F.element_at(_by_language(texts), F.col("language"))).alias("share"))
         .where(F.col("share") >= MIN_SHARE)
         .toArrow()
     )

@@ -30,6 +30,15 @@ def test_language_of_unseen_texts(spark):
     assert undecided == {0, 1, 2, 12, len(odd_texts())}
 
 
+def test_a_rare_language_is_learned_next_to_a_common_one(spark):
+    rng = random.Random(13)
+    rows = [(i, in_language(rng, "aa" if i < 20 else "cc", 40), None, "aa" if i < 20 else "cc") for i in range(4000)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    model = language.train(df.where("doc_id >= 10"), limit=20)
+    assert model.languages == ("cc", "aa")
+    assert {r["lang_pred"] for r in language.identify(df.where("doc_id < 10"), model).collect()} == {"aa"}
+
+
 def test_language_without_training_texts(spark):
     model = language.train(spark.createDataFrame([], SCHEMA))
     assert [r["lang_pred"] for r in language.identify(docs(spark, ["some text"]), model).collect()] == ["und"]
