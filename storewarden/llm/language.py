@@ -32,14 +32,14 @@ MIN_OF_LARGEST = 0.3
 PROBES = 2
 SLOTS_PER_RUN = 8
 
-_LETTERS = np.array([chr(i).isalpha() for i in range(0x10000)])
+_LETTERS = np.array([chr(i).isalpha() for i in range(0x110000)])
 _BLANK = np.uint64(ord(" "))
 
 
 def letter_runs(text: str | None) -> np.ndarray:
     """Codes of all runs of three letters or word ends in ``text``; empty if it has no letter."""
     codes = np.frombuffer((text or "").lower().encode("utf-32-le", "replace"), np.uint32)
-    letters = _LETTERS[np.minimum(codes, 0xFFFF)] | (codes > 0xFFFF)
+    letters = _LETTERS[codes]
     if not letters.any():
         return np.empty(0, np.uint64)
     padded = np.full(len(codes) + 2, _BLANK, np.uint64)

@@ -25,9 +25,9 @@ def test_language_of_unseen_texts(spark):
     assert sum(r["lang"] == r["lang_pred"] for r in answers) >= 0.98 * len(answers)
     assert all(0 <= r["score"] <= 1 for r in answers)
 
-    odd = language.identify(docs(spark, odd_texts() + ["12 34 !?"]), model).collect()
+    odd = language.identify(docs(spark, odd_texts() + ["12 34 !?", "😀 12!", "𐐷𐐲𐑌"]), model).collect()
     undecided = {r["doc_id"] for r in odd if r["lang_pred"] == "und"}
-    assert undecided == {0, 1, 2, 12, len(odd_texts())}
+    assert undecided == {0, 1, 2, 12, len(odd_texts()), len(odd_texts()) + 1}
 
 
 def test_a_rare_language_is_learned_next_to_a_common_one(spark):
