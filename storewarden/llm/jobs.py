@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storewarden.llm import decontaminate, language, mixing, pii, quality, secrets, sharding, similar, toxicity
+from storewarden.llm import decontaminate, discriminant, language, merkle, mixing, pii, quality, secrets, sharding, similar, survival, toxicity
 from storewarden.llm.frames import read
 
 
@@ -40,6 +40,14 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     return toxicity.score(docs, model).drop("text")
 
 
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The quality of every document, learned from the labelled ones that aren't held out."""
+    docs = read(spark, root, "documents").select("doc_id", "text")
+    labels = read(spark, root, "labels").where(~held_out(F.col("doc_id")))
+    model = discriminant.train(docs, labels)
+    return discriminant.rate(docs.select("doc_id", "text", held_out(F.col("doc_id")).alias("held_out")), model).drop("text")
+
+
 def contamination(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document lie in passages of benchmark items, and of which."""
     docs = read(spark, root, "documents").select("doc_id", "text")
@@ -70,3 +78,21 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     docs = read(spark, root, "documents").select("doc_id", "text")
     found = pii.find(docs, pii.train(docs.select("text")))
     return found.select("doc_id", *[c.alias(n) for n, c in pii.report().items()])
+
+
+def filter_audit(spark: SparkSession, root: str) -> DataFrame:
+    """What five filters remove from every language in each of their 120 orders."""
+    docs = read(spark, root, "documents").select("doc_id", "text", "lang")
+    return survival.audit(docs, read(spark, root, "labels"))
+
+
+def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """The place of every document in a Merkle tree, and whether a copy with half of the texts joined to one line still matches it."""
+    docs = read(spark, root, "documents")
+    fields = "doc_id", "source", "lang", "n_chars"
+    joined = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    leaf, copied = (merkle.record_hash(*map(F.col, fields), text) for text in (F.col("text"), joined))
+    proved = merkle.manifest(docs.select("doc_id", "source", leaf.alias("leaf"), copied.alias("copied")), F.col("leaf"))
+    root_of_copy = merkle.folded(F.col("copied"), F.col("path"))
+    found = proved.select("doc_id", "leaf", "subroot", "root", merkle.proof_hash(F.col("path")).alias("proof_sha256"), root_of_copy.alias("folded_root"))
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
