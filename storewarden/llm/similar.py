@@ -7,15 +7,17 @@ share counters; it only sets the order, and any order gives the same links.
 
 A group of thousands of near copies shares nearly all its prefix shingles, and
 testing all its pairs would take forever. So each prefix shingle first joins its
-texts to the one with the fewest rarer shingles, the most typical. What that leaves in different groups is then
-joined pair by pair, and each pair that may be a link is verified once on its
-whole sets. Every link between texts thus lies within one group.
-
-Four filters leave out pairs that can't be links: by the sizes of the sets, by
-the places of a shared shingle in both, by the number of shared prefix shingles
-where it is known, and by a bitmap of each whole set. In
-the bitmap every shingle flips one bit, so two sets differ in at least as many
-shingles as their bitmaps do in bits.
+texts to the one with the fewest rarer shingles, the most typical. What that
+leaves in different groups is then joined pair by pair, and each pair that may be
+a link is verified once on its whole sets. Every link between texts thus lies
+within one group.
+
+Filters leave out pairs that can't be links: by the sizes of the sets, by the
+places of a shared shingle in both, by the number of shared prefix shingles
+where it is known, and by a bitmap of each whole set. In the bitmap every shingle
+flips one bit, so two sets differ in at least as many shingles as their bitmaps
+do in bits. It has at least four bits a shingle, so that long texts are told
+apart as well as short ones.
 
 Texts without words, and NULL ones, have no shingles and no links. Equal texts
 are one node, however often they occur. Repeated rows get equal results.
@@ -44,7 +46,7 @@ GROUP_ROWS = 100_000
 STAR_ROWS = 2_000
 # Row keys fall into so many slots, of which those in use are broadcast to find the texts worth a shuffle.
 KEY_SLOTS = 1 << 21
-BITMAP = [f"bits{i}" for i in range(8)]  # of 64 bits each
+BITS_PER_SHINGLE = 4
 
 
 def shingle_set(text: bytes) -> np.ndarray:
@@ -67,17 +69,32 @@ def _node(shingles: np.ndarray) -> int:
     return int(np.uint64(xxh3_64_intdigest(shingles.tobytes())).astype(np.int64))
 
 
-def _bitmap(shingles: np.ndarray) -> np.ndarray:
-    bits = 64 * len(BITMAP)
+def _bitmap(shingles: np.ndarray) -> bytes:
+    bits = 1 << max(6, (BITS_PER_SHINGLE * len(shingles) - 1).bit_length())
     flips = np.bincount((shingles % bits).astype(np.int64), minlength=bits)
-    return np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
+    return np.packbits((flips & 1).astype(np.uint8)).tobytes()
+
+
+def _differing_bits(one: bytes, other: bytes) -> int:
+    """In how many bits two bitmaps differ; the longer is folded to the length of the shorter."""
+    short, long = sorted((np.frombuffer(one, np.uint8), np.frombuffer(other, np.uint8)), key=len)
+    while len(long) > len(short):
+        long = np.bitwise_xor(*long.reshape(2, -1))
+    return int(np.bitwise_count(short ^ long).sum())
+
+
+@F.arrow_udf(T.BooleanType())
+def _alike(n: pa.Array, bits: pa.Array, other_n: pa.Array, other_bits: pa.Array) -> pa.Array:
+    """Whether the bitmaps of two sets of these sizes allow a link."""
+    rows = zip(*(x.to_pylist() for x in (n, bits, other_n, other_bits)))
+    return pa.array([7 * _differing_bits(a, b) <= m + k for m, a, k, b in rows], pa.bool_())
 
 
-@F.arrow_udf(T.StructType([T.StructField(c, T.LongType()) for c in ("n", "node", *BITMAP)]))
+@F.arrow_udf(T.StructType([T.StructField("n", T.LongType()), T.StructField("node", T.LongType()), T.StructField("bits", T.BinaryType())]))
 def _sized(texts: pa.Array) -> pa.Array:
-    found = [(len(s), _node(s), *_bitmap(s).tolist()) for s in _sets(texts)]
-    names = ["n", "node", *BITMAP]
-    return pa.StructArray.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in range(len(names))], names)
+    found = [(len(s), _node(s), _bitmap(s)) for s in _sets(texts)]
+    kinds = {"n": pa.int64(), "node": pa.int64(), "bits": pa.binary()}
+    return pa.StructArray.from_arrays([pa.array([f[i] for f in found], kind) for i, kind in enumerate(kinds.values())], list(kinds))
 
 
 @F.arrow_udf(T.BinaryType())
@@ -96,9 +113,12 @@ def _of_level(levels: np.ndarray) -> np.ndarray:
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(SLOTS, np.uint32)
+    seen: set[int] = set()  # copies in this task count once
     for batch in batches:
         for shingles in _sets(batch.column(0)):
-            np.add.at(counts, shingles % SLOTS, 1)
+            if (node := _node(shingles)) not in seen:
+                seen.add(node)
+                np.add.at(counts, shingles % SLOTS, 1)
     yield from (_part(i, part) for i, part in enumerate(counts.reshape(SLOT_PARTS, -1)))
 
 
@@ -153,6 +173,11 @@ def _can_link(n: Column, place: Column, other_n: Column, other_place: Column) ->
     return (4 * F.least(n, other_n) >= 3 * F.greatest(n, other_n)) & (7 * shared >= 3 * (n + other_n))
 
 
+def _can_link_from(n: Column, place: Column, other_n: Column, other_place: Column) -> Column:
+    """The same if the shingle is the first that the sets share, as one shingle of every link is."""
+    return (4 * F.least(n, other_n) >= 3 * F.greatest(n, other_n)) & (7 * F.least(n - place, other_n - other_place) >= 3 * (n + other_n))
+
+
 def _share_enough(n: Column, larger_n: Column, prefix_shingles: Column) -> Column:
     """Whether sets of these sizes with so many common prefix shingles can still be alike enough.
 
@@ -162,12 +187,6 @@ def _share_enough(n: Column, larger_n: Column, prefix_shingles: Column) -> Colum
     return 7 * (prefix_shingles + larger_n - F.floor(larger_n / 4) - 1) >= 3 * (n + larger_n)
 
 
-def _alike(a: str, b: str) -> Column:
-    """Whether the bitmaps of the nodes in struct columns ``a`` and ``b`` allow a link."""
-    apart = sum((F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in BITMAP), F.lit(0))
-    return 7 * apart <= F.col(f"{a}.n") + F.col(f"{b}.n")
-
-
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The links of each hub, which comes before its members."""
     star, hub = None, np.empty(0, np.uint64)
@@ -225,19 +244,20 @@ def groups_of(docs: DataFrame, key: str, text: str, group_rows: int = GROUP_ROWS
     shared = shared.where(pair | (F.col("rows") > 2) | (F.col("part") > 0)).drop("last", "rows").distinct()
     shared = written(shared, "similar_prefixes")
 
-    nodes = written(sized.where("n > 0").groupBy("node").agg(*[F.min(c).alias(c) for c in ("row_key", "n", *BITMAP)]), "similar_nodes")
-    known = nodes.select("node", F.struct("n", *BITMAP).alias("set"))
+    nodes = written(sized.where("n > 0").groupBy("node").agg(*[F.min(c).alias(c) for c in ("row_key", "n", "bits")]), "similar_nodes")
+    known, other_known = nodes.select("node", "n", "bits"), nodes.select(F.col("node").alias("hub"), F.col("n").alias("hub_n"), F.col("bits").alias("hub_bits"))
+    alike = _alike("n", "bits", "hub_n", "hub_bits")
     near = _can_link(F.col("n"), F.col("place"), F.col("hub.n"), F.col("hub.place")) & (F.col("node") != F.col("hub.node"))
     # The parts of a divided shingle meet in their hubs.
     hubs = shared.where("part > 0").select("shingle", "hub").distinct()
     top = hubs.groupBy("shingle").agg(F.min("hub").alias("top"))
     between = hubs.join(top, "shingle").where("hub.node != top.node").select(F.col("hub.node").alias("node"), F.col("top.node").alias("hub"))
     stars = shared.where(near).select("node", F.col("hub.node").alias("hub")).unionByName(between).groupBy("node", "hub").count()
-    with_sets = stars.join(known, "node").join(known.select(F.col("node").alias("hub"), F.col("set").alias("hub_set")), "hub")
+    with_sets = stars.join(known, "node").join(other_known, "hub")
     # One hub is enough to bring a text into its group: the one it shares most prefix shingles with. Texts
     # that share too few with all hubs together are left to the comparison below.
-    hub_of = F.max(F.struct("count", "hub", F.col("hub_set.n").alias("n")))
-    best = with_sets.where(_alike("set", "hub_set")).groupBy("node", "set.n").agg(hub_of.alias("best"), F.sum("count").alias("shared"))
+    hub_of = F.max(F.struct("count", "hub", F.col("hub_n").alias("n")))
+    best = with_sets.where(alike).groupBy("node", "n").agg(hub_of.alias("best"), F.sum("count").alias("shared"))
     sizes = F.col("n"), F.col("best.n")
     best = best.where(_share_enough(F.least(*sizes), F.greatest(*sizes), F.col("shared"))).select("node", "best.hub")
     first = written(best, "similar_pairs")
@@ -247,14 +267,13 @@ def groups_of(docs: DataFrame, key: str, text: str, group_rows: int = GROUP_ROWS
     # Texts that share a prefix shingle but no group yet are compared one by one.
     member = shared.select("shingle", "node", "n", "place").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     mixed = member.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("shingle")
-    member = written(member.join(mixed, "shingle", "left_semi").join(known, "node"), "similar_apart")
-    apart = (F.col("a.group") < F.col("b.group")) & _can_link(*map(F.col, ("a.n", "a.place", "b.n", "b.place")))
-    met = member.alias("a").join(member.alias("b"), (F.col("a.shingle") == F.col("b.shingle")) & apart & _alike("a.set", "b.set"))
-    ends = {"node": F.greatest("a.node", "b.node"), "hub": F.least("a.node", "b.node"), "n": F.least("a.n", "b.n"), "larger_n": F.greatest("a.n", "b.n")}
-    pairs = met.select(*[c.alias(name) for name, c in ends.items()]).groupBy(*ends).count()
-    pairs = pairs.where(_share_enough(F.col("n"), F.col("larger_n"), F.col("count"))).select("node", "hub")
+    member = written(member.join(mixed, "shingle", "left_semi"), "similar_apart")
+    apart = (F.col("a.group") < F.col("b.group")) & _can_link_from(*map(F.col, ("a.n", "a.place", "b.n", "b.place")))
+    met = member.alias("a").join(member.alias("b"), (F.col("a.shingle") == F.col("b.shingle")) & apart)
+    pairs = met.select(F.greatest("a.node", "b.node").alias("node"), F.least("a.node", "b.node").alias("hub")).distinct()
     tested = first.select(F.greatest("node", "hub").alias("node"), F.least("node", "hub").alias("hub"))
-    rest = written(pairs.join(tested, ["node", "hub"], "left_anti"), "similar_pairs")
+    untested = pairs.join(tested, ["node", "hub"], "left_anti").join(known, "node").join(other_known, "hub")
+    rest = written(untested.where(alike).select("node", "hub"), "similar_pairs")
     if not rest.isEmpty():
         groups = connected(links.unionByName(written(verified(rest, texts, nodes), "similar_links")))
 
