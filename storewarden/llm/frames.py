@@ -25,7 +25,9 @@ def unpacked(df: DataFrame, columns: list[str], added: dict[str, Column]) -> Dat
     """The caller's ``columns`` followed by ``added``; an added column replaces a caller's column of its name."""
     new = {n.lower() for n in added}
     kept = [F.col("row").getField(c).alias(c) for c in columns if c.lower() not in new]
-    return df.select(*kept, *[c.alias(n) for n, c in added.items()])
+    # Two steps, as a lambda would take a caller's column in the same select for a working one.
+    worked_out = df.select("row", *[c.alias(f"added_{n}") for n, c in added.items()])
+    return worked_out.select(*kept, *[F.col(f"added_{n}").alias(n) for n in added])
 
 
 def unit_hash(*columns: Column) -> Column:

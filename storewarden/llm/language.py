@@ -109,7 +109,7 @@ def train(labelled: DataFrame, text: str = "text", language: str = "lang", limit
     known = labelled.where(F.col(language).isNotNull()).select(F.col(text).alias("text"), F.col(language).alias("language"))
     counts = known.groupBy("language").agg(F.count(F.lit(1)).alias("n"), F.approx_count_distinct("text").alias("different")).collect()
     rates = {r["language"]: min(1.0, limit / max(1, r["different"])) for r in counts}
-    chosen = known.where(unit_hash("text") < F.element_at(_by_language(rates), F.col("language")))
+    chosen = known.where(unit_hash("text") < F.element_at(_by_language(rates), F.col("language"))).distinct()
     texts = {r["language"]: r["n"] for r in chosen.groupBy("language").agg(F.count(F.lit(1)).alias("n")).collect()}
     labelled_texts = {r["language"]: r["n"] for r in counts}
     languages = tuple(sorted(texts, key=lambda x: (-labelled_texts[x], x)))

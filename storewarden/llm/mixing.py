@@ -12,7 +12,7 @@ The line is cut into pieces by length and hash; each piece is numbered on its
 own and shifted by the pieces before it, so no task holds a whole source.
 
 A NULL or empty text has size 0. A NULL source is a source of its own, last in
-order. Repeated rows are separate documents. The offsets and the order depend
+order. All sources are ordered in one task, one narrow row each. Repeated rows are separate documents. The offsets and the order depend
 only on the data and ``seed``, so reruns agree. Added columns replace input
 columns of the same name.
 """
@@ -27,8 +27,9 @@ from storewarden.sources.workspace import written
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_REPEATS = 3.0
-# Pieces that documents of one source and like length are dealt into.
+# Documents of one source and like length are dealt into so many pieces, or more if those would hold more rows than this.
 PIECES = 64
+PIECE_ROWS = 50_000
 # Random offsets tried for each source; the one whose words come nearest to the target is used.
 STARTS = 16
 
@@ -71,11 +72,12 @@ def mix(
         "named": F.col("source").isNotNull(),
         "name": F.coalesce(F.col("source").cast("string"), F.lit("")),
         "length_class": F.floor(8 * F.log2(F.col("size") + 1)).cast("int"),
-        "piece": F.pmod(place, F.lit(PIECES)).cast("int"),
     }
     inputs = {"source": F.col(source), "key": F.col(key).cast("string"), "size": word_count(F.col(text))}
     # Every use of the sizes but the last reads them back instead of counting the words of all texts again.
-    sizes = written(docs.select(*[c.alias(n) for n, c in inputs.items()]), "mix_sizes").withColumns(piece_of)
+    sizes = written(docs.select(*[c.alias(n) for n, c in inputs.items()]), "mix_sizes")
+    piece_of["piece"] = F.pmod(place, F.lit(max(PIECES, sizes.count() // PIECE_ROWS))).cast("int")
+    sizes = sizes.withColumns(piece_of)
     pieces = sizes.groupBy(*piece_of).agg(F.count(F.lit(1)).alias("n"))
     earlier = Window.partitionBy("named", "name").orderBy("length_class", "piece").rowsBetween(Window.unboundedPreceding, -1)
     offsets = pieces.select(*piece_of, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storewarden.llm.frames import packed, unit_hash, unpacked
-from storewarden.llm.spans import apart, listed, spans
+from storewarden.llm.spans import apart, listed, replaced, spans, with_reach
 from storewarden.sources.workspace import written
 
 # Possessive runs, and starts at a run's first character or right after a match, keep long texts linear.
@@ -116,10 +116,14 @@ def candidates(texts: DataFrame) -> DataFrame:
     speaks against it and it touches no confirmed span, and otherwise NULL.
     """
     proposed = F.concat(*[spans(F.col("text"), p) for p in GENERATORS.values()])
-    each = texts.select("key", "text", "known", F.explode(F.array_distinct(proposed)).alias("c"))
-    confirmed = F.exists("known", lambda k: (k["start"] <= F.col("c.start") + 1) & (F.col("c.end") <= k["end"] + 1))
-    touching = F.exists("known", lambda k: (k["start"] < F.col("c.end")) & (F.col("c.start") < k["end"]))
-    described = each.select("key", "c.*", confirmed.alias("confirmed"), touching.alias("touching"), *[v.alias(n) for n, v in _described(F.col("c"), F.col("text")).items()])
+
+    def compared(reach: Callable[[Column], Column]) -> Column:
+        confirmed = lambda c: reach(c["start"] + 2) + 1 >= c["end"]
+        touching = lambda c: reach(c["end"]) > c["start"]
+        return F.transform(proposed, lambda c: F.struct(c["start"], c["end"], c["match"], confirmed(c).alias("confirmed"), touching(c).alias("touching")))
+
+    each = texts.select("key", "text", F.explode(with_reach(F.col("known"), compared)).alias("c"))
+    described = each.select("key", "c.*", *[v.alias(n) for n, v in _described(F.col("c"), F.col("text")).items()])
     label = F.when(F.col("confirmed"), 1.0).when(~F.col("touching") & _ruled_out(), 0.0)
     return described.select("key", "start", "end", "match", label.alias("label"), *FEATURES)
 
@@ -222,8 +226,6 @@ def redact(found: DataFrame, text: str = "text") -> DataFrame:
     """``found`` with the text of every span replaced by its kind in brackets."""
 
     def named(kind: str) -> Column:
-        name = F.lit(f"[{kind}]").alias("name")
-        return F.transform(kind, lambda s: F.struct((-F.length(s["match"])).alias("order"), s["match"].alias("match"), name))
+        return F.transform(kind, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(f"[{kind}]").alias("name")))
 
-    longest_first = F.array_sort(F.concat(*map(named, ("email", "ip", "card", "phone", "other"))))
-    return found.withColumn(text, F.aggregate(longest_first, F.col(text), lambda t, s: F.replace(t, s["match"], s["name"])))
+    return found.withColumn(text, replaced(F.col(text), F.concat(*map(named, ("email", "ip", "card", "phone", "other")))))

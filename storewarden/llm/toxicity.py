@@ -60,7 +60,7 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic") -> DataFrame:
-    """``text`` and ``toxic`` of about ``LABELLED_TEXTS`` documents with a label of 0 or 1.
+    """The different ``text`` and ``toxic`` of about ``LABELLED_TEXTS`` documents with a label of 0 or 1.
 
     They are chosen among the labels, by a hash of their key, so that only those
     few meet the texts.
@@ -68,7 +68,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
     known = labels.where(F.col(toxic).isin(0, 1) & F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(toxic).cast("int").alias("toxic"))
     chosen = known.where(unit_hash("key") < min(1.0, LABELLED_TEXTS / max(1, known.count())))
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    return written(texts.join(F.broadcast(chosen), "key").select("text", "toxic"), "toxicity_labels")
+    return written(texts.join(F.broadcast(chosen), "key").select("text", "toxic").distinct(), "toxicity_labels")
 
 
 def telling_words(labelled: DataFrame) -> tuple[list[str], float]:
@@ -181,7 +181,9 @@ def train(labelled: DataFrame, docs: DataFrame, text: str = "text") -> ToxicityM
     def votes(texts: pa.Array) -> pa.Array:
         return pa.array([voters.votes(t.as_py()) for t in texts], pa.int32())
 
-    voted = docs.select(votes(F.col(text)).alias("votes")).groupBy("votes").count().toArrow()  # at most 2 ** voters rows
+    # Copies count once, here and in the sample. There are at most 2 ** voters rows.
+    content = F.xxhash64(F.col(text))
+    voted = docs.select(votes(F.col(text)).alias("votes"), content.alias("content")).groupBy("votes").agg(F.approx_count_distinct("content").alias("count")).toArrow()
     if not voted.num_rows:
         return ToxicityModel({}, np.zeros(0), float(np.log(rate / (1 - rate))))
     patterns = voted["votes"].to_numpy()[:, None] >> np.arange(len(voters)) & 1
@@ -196,7 +198,8 @@ def train(labelled: DataFrame, docs: DataFrame, text: str = "text") -> ToxicityM
         return pa.StructArray.from_arrays([pa.array(map(voters.votes, texts), pa.int32()), pa.array(found, pa.list_(pa.int32()))], ["votes", "words"])
 
     share = min(1.0, TRAINING_TEXTS / int(voted["count"].to_numpy().sum()))
-    sample = docs.where(unit_hash(F.col(text), F.lit("posterior")) < share).select(features(F.col(text)).alias("f")).select("f.*").toArrow()
+    chosen = docs.where(unit_hash(F.col(text), F.lit("posterior")) < share).select(content.alias("content"), features(F.col(text)).alias("f"))
+    sample = chosen.select("content", "f.*").distinct().toArrow()
     if not sample.num_rows:
         return ToxicityModel({}, np.zeros(0), float(intercept))
     hits = sample["votes"].to_numpy()[:, None] >> np.arange(len(voters)) & 1

@@ -88,3 +88,20 @@ def test_toxicity_without_labels_or_documents(spark):
         model = toxicity.train(toxicity.labelled_texts(some, none.select("doc_id", "toxic")), df)
         assert all(0 <= r["score"] <= 1 for r in toxicity.score(some, model).collect())
     assert toxicity.score(none, model).count() == 0
+
+
+def test_copies_of_one_text_spoil_no_model(spark, toxic_rows):
+    rng = random.Random(14)
+    rows = [(i, in_language(rng, name := ("aa", "bb")[i % 2], 40), None, name) for i in range(280)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    copies = spark.range(20_000).selectExpr("id AS doc_id", "'ab cd ef' AS text", "cast(null AS string) AS source", "'aa' AS lang")
+    model = language.train(df.where("doc_id < 80").union(copies))
+    assert all(r["lang"] == r["lang_pred"] for r in language.identify(df.where("doc_id >= 80"), model).collect())
+
+    known = spark.createDataFrame(toxic_rows, "doc_id long, text string, toxic int")
+    flood = spark.range(2000, 22_000).selectExpr("id AS doc_id", f"'{toxic_rows[0][1]}' AS text", f"{toxic_rows[0][2]} AS toxic")
+    every = known.where("doc_id < 1000").union(flood)
+    labelled = toxicity.labelled_texts(every, every.select("doc_id", "toxic"))
+    assert labelled.count() <= 1001
+    scored = toxicity.score(known.where("doc_id >= 1000"), toxicity.train(labelled, every)).collect()
+    assert sum(r["predicted"] == r["toxic"] for r in scored) >= 0.97 * len(scored)

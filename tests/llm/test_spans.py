@@ -5,10 +5,13 @@ All credentials, addresses and numbers here are made up for the tests.
 
 import random
 import re
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from storewarden.llm import pii, secrets
+from storewarden.llm.spans import apart
 from tests.llm.made import SCHEMA, docs, odd_texts, words
 
 ASSIGNMENT = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
@@ -107,6 +110,23 @@ def test_held_out_personal_data_in_loose_form_is_found(spark, wrong_numbers):
 def test_redaction_names_what_it_removes(spark):
     found = pii.find(docs(spark, ["write to ann@example.org or 10.0.0.1"]), None)
     assert pii.redact(found).first()["text"] == "write to [email] or [ip]"
+    # A span's text may occur again inside of other text, and spans may overlap.
+    texts = ["1.2.3.4 and 21.2.3.456", "call +1.2.3.4.56789 or 10.0.0.1", None, "none"]
+    redacted = {r["doc_id"]: r["text"] for r in pii.redact(pii.find(docs(spark, texts), None)).collect()}
+    assert redacted == {0: "[ip] and 21.2.3.456", 1: "call [phone] or [ip]", 2: None, 3: "none"}
+
+
+def test_texts_with_very_many_matches(spark):
+    def seconds(matches):
+        text = docs(spark, [" ".join(f"a{i}@b.org 10.0.{i % 300}.1" for i in range(matches))])
+        start = time.monotonic()
+        row = pii.find(text, None).select(*[c.alias(n) for n, c in pii.report().items()]).first()
+        assert (row["n_email"], row["n_ip"]) == (matches, sum(i % 300 < 256 for i in range(matches)))
+        assert spark.range(1).select(F.size(apart(*[F.transform(F.sequence(F.lit(0), F.lit(matches)), lambda i: F.struct((4 * i + k).alias("start"), (4 * i + k + 2).alias("end"))) for k in (0, 1)]))).first()[0] == 0
+        return time.monotonic() - start
+
+    seconds(1000)
+    assert seconds(100_000) < 30 * max(1.0, seconds(10_000))
 
 
 def test_empty_tables_repeated_rows_and_clashing_columns(spark):
