@@ -145,12 +145,16 @@ def late_log_records(logs: DataFrame, threshold_seconds: int = 3600) -> DataFram
     return one_per_log_id(late.select("log_id", "host", "agent", "ts", "ingested_at", delay.alias("delay_seconds")))
 
 
-def unknown_error_lines(logs: DataFrame, signatures: DataFrame) -> DataFrame:
-    """Error-level time-prefixed records matching no signature, grouped by message shape."""
+def unknown_error_records(logs: DataFrame, signatures: DataFrame) -> DataFrame:
+    """log_id, ts and the first line of the message of error-level time-prefixed records matching no signature."""
     errors = with_line_shape(logs.select("log_id", "ts", "line")).filter(F.lower(F.get("_parts", F.lit(2))) == F.lit("error"))
     unknown = errors.filter(F.size(S.shown_signatures(signatures)) == 0)
-    shape = F.substring_index(F.regexp_replace(F.get("_parts", F.lit(5)), "[0-9]+", "#"), "\n", 1)
-    return one_per_log_id(unknown.select("log_id", "ts", shape.alias("shape"))).groupBy("shape").agg(
+    return one_per_log_id(unknown.select("log_id", "ts", F.substring_index(F.get("_parts", F.lit(5)), "\n", 1).alias("message")))
+
+
+def unknown_error_lines(logs: DataFrame, signatures: DataFrame) -> DataFrame:
+    """Unknown error records grouped by the shape of their message, its numbers left out."""
+    return unknown_error_records(logs, signatures).groupBy(F.regexp_replace("message", "[0-9]+", "#").alias("shape")).agg(
         F.count(F.lit(1)).alias("n"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     )
 

@@ -50,6 +50,13 @@ def part_identity(parts: DataFrame) -> DataFrame:
     )
 
 
+def differing_rows(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The rows that two tables of the same columns hold in different numbers, long text as a digest, with ``surplus`` in the first."""
+    narrow = [F.sha2(c, 256).alias(c) if c in ("content", "text") else F.col(c) for c in one.columns]
+    tagged = one.select(*narrow, F.lit(1).alias("surplus")).unionByName(other.select(*narrow, F.lit(-1).alias("surplus")))
+    return tagged.groupBy(*one.columns).agg(F.sum("surplus").alias("surplus")).filter(F.col("surplus") != 0)
+
+
 def owned_part_keys(parts: DataFrame) -> DataFrame:
     """(store_id, message_id) of parts that belong to a message: part_id set."""
     return parts.filter(F.col("part_id").isNotNull() & F.col("message_id").isNotNull()).select(*MESSAGE_KEY)

@@ -206,7 +206,9 @@ def restore_stores(spark: SparkSession, root: str, store_ids=None, even_digit_st
     """Repair, then put the quarantined rows of the chosen stores back; count rows per table.
 
     With no explicit ``store_ids`` and ``even_digit_stores``, the chosen stores
-    are those whose id ends in an even digit.
+    are those whose id ends in an even digit. All stores are then restored from
+    the same repair into a second snapshot, and the job fails unless that holds
+    exactly the distinct rows that went into the repair.
     """
     tables = repair_inputs(spark, root)
     out = new_output_dir(spark, "restore")
@@ -214,13 +216,15 @@ def restore_stores(spark: SparkSession, root: str, store_ids=None, even_digit_st
     stores = A.store_ids(*tables.values())
     if store_ids is None and even_digit_stores:
         store_ids = stores.filter(F.col("store_id").rlike("[02468]$"))
-    restored = {
-        t: RP.restore_rows(run.kept[t], run.quarantine[t], store_ids) for t in ("messages", "message_parts", "context_items")
-    }
-    snapshot = f"{out}/restored"
-    SN.write_snapshot(spark, restored, snapshot)
+    restorable = "messages", "message_parts", "context_items"
+    snapshot, whole = f"{out}/restored", f"{out}/restored-all"
+    for target, chosen in ((snapshot, store_ids), (whole, None)):
+        SN.write_snapshot(spark, {t: RP.restore_rows(run.kept[t], run.quarantine[t], chosen) for t in restorable}, target)
+    for t in restorable:
+        if not R.differing_rows(SN.read_snapshot_table(spark, whole, t), tables[t].distinct()).isEmpty():
+            raise ValueError(f"restoring all stores did not give back the table {t}; compare {whole} with the input")
     counts = None
-    for t in restored:
+    for t in restorable:
         c = SN.read_snapshot_table(spark, snapshot, t).groupBy("store_id").agg(F.count(F.lit(1)).alias("row_count"))
         per = stores.join(c, "store_id", "left").select(
             "store_id", F.lit(t).alias("table_name"), F.coalesce("row_count", F.lit(0).cast("long")).alias("row_count")

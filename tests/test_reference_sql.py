@@ -2,12 +2,12 @@
 
 import pytest
 
-from storewarden.plans import assembly, audit, gateway, health, notes, repair, streams
+from storewarden.plans import assembly, audit, gateway, health, incidents, notes, repair, stores, streams
 
 from .conftest import data
 from .oracle import duck, duck_rows, spark_rows
 
-MODULES = [audit, health, repair, assembly, gateway, notes, streams]
+MODULES = [audit, health, repair, assembly, gateway, incidents, notes, stores, streams]
 
 CASES = [
     (m, name[: -len("_SQL")].lower())
@@ -17,7 +17,7 @@ CASES = [
 ]
 
 # Jobs whose result is legitimately empty on the small tables.
-MAY_BE_EMPTY = {"oversized_conversations"}
+MAY_BE_EMPTY = {"oversized_conversations", "trace_crashes"}
 
 
 @pytest.fixture(scope="module")
