@@ -8,6 +8,8 @@ one error joins every record with every message.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -138,3 +140,33 @@ def blank_share_shifts(daily: DataFrame) -> DataFrame:
     rated = split.select("agent", "day", P.share("blank_before", "messages_before").alias("share_before"), F.try_divide(k, n).alias("share_after"), score.alias("score"))
     best = rated.groupBy("agent").agg(F.min_by(F.struct("day", "share_before", "share_after", "score"), F.struct(-F.col("score"), "day")).alias("best"))
     return best.select("agent", F.col("best.day").alias("changed_on"), "best.share_before", "best.share_after", "best.score")
+
+
+def size_and_timeouts(messages: DataFrame, conversations: DataFrame, logs: DataFrame, signatures: DataFrame) -> DataFrame:
+    """Per agent and UTC hour with messages: the most tokens in a conversation active then, and whether summarising timed out."""
+    dated = messages.filter(F.col("created_at").isNotNull())
+    msgs = R.distinct_messages(dated.select(*R.CONVERSATION_KEY, "message_id", P.utc_hour("created_at").alias("hour"), P.estimated_tokens().alias("tokens")))
+    per_hour = msgs.groupBy(*R.CONVERSATION_KEY, "hour").agg(F.sum("tokens").alias("tokens"))
+    so_far = Window.partitionBy(*R.CONVERSATION_KEY).orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
+    grown = H.with_agent(per_hour.withColumn("size", F.sum("tokens").over(so_far)), conversations).filter(F.col("agent").isNotNull())
+    timeouts = G.compaction_errors_per_agent_hour(logs, signatures, ("summary_timeout",))
+    sizes = grown.groupBy("agent", "hour").agg(F.max("size").alias("size"))
+    return sizes.join(timeouts, ["agent", "hour"], "left").select("agent", "hour", "size", F.col("errors").isNotNull().alias("failed"))
+
+
+def timeout_rate_by_size(observations: DataFrame) -> DataFrame:
+    """The timeout rate as a function of ``size`` that never falls and fits ``failed`` best by least squares.
+
+    Observations are counted per size first, so the regression sees each size once.
+    """
+    by_size = observations.groupBy("size").agg(F.count(F.lit(1)).alias("observations"), F.count_if("failed").alias("timeouts"))
+    by_size = written(by_size.withColumn("share", P.share("timeouts", "observations")), "timeouts-by-size")
+    if by_size.isEmpty():
+        fitted = by_size.withColumn("prediction", F.lit(0.0))
+    else:
+        sizes = VectorAssembler(inputCols=["size"], outputCol="features").transform(by_size)
+        fitted = IsotonicRegression(labelCol="share", weightCol="observations").fit(sizes).transform(sizes)
+    steps = fitted.groupBy(F.round("prediction", 12).alias("step")).agg(
+        F.min("size").alias("min_size"), F.max("size").alias("max_size"), F.sum("observations").alias("observations"), F.sum("timeouts").alias("timeouts")
+    )
+    return steps.select("min_size", "max_size", "observations", "timeouts", P.share("timeouts", "observations").alias("rate"))

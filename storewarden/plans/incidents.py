@@ -89,6 +89,12 @@ QUALIFY row_number() OVER (PARTITION BY agent ORDER BY score DESC, day) = 1
 """
 
 
+def timeout_rate_by_size(spark: SparkSession, root: str) -> DataFrame:
+    """From which conversation size on summarising starts to time out."""
+    tables = "messages", "store_conversations", "gateway_logs", "log_signatures"
+    return I.timeout_rate_by_size(I.size_and_timeouts(*(read_table(spark, root, t) for t in tables)))
+
+
 def propose_signatures(spark: SparkSession, root: str) -> DataFrame:
     """Templates among unknown error lines, each with a needle for a new signature."""
     return T.propose_signatures(read_table(spark, root, "gateway_logs"), read_table(spark, root, "log_signatures"))

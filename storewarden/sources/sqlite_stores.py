@@ -19,9 +19,10 @@ SQLite types are loose, so values are taken as Spark would ``try_cast`` them:
 integer columns keep integers (and integral reals or digit strings), anything
 else becomes NULL; text columns take the text form of any value; timestamps
 are read from ISO text, or from a number of Unix seconds, milliseconds or
-microseconds by its size. A WAL-mode file is read from its main image; the
-report marks it, since rows that are still only in its ``-wal`` file are not
-included (checkpoint the store before copying it).
+microseconds by its size. The report marks files in WAL mode. Rows that are
+still only in the ``-wal`` file beside a store are read too: both files are copied
+to the task's scratch folder, where SQLite joins them. Copy them from a gateway
+together.
 """
 
 from __future__ import annotations
@@ -131,29 +132,31 @@ def _batch(kind: str, path: str, column: str, values: pa.Array, arrow_schema: pa
     return pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
 
-def _open_local(path: str) -> tuple[sqlite3.Connection, bool]:
-    """Open a database file read-only, and tell whether it is in WAL mode."""
+def _is_wal(path: str) -> bool:
     with open(path, "rb") as f:
         header = f.read(20)
-    wal = header[:16] == _HEADER and len(header) == 20 and (header[18] == 2 or header[19] == 2)
-    return sqlite3.connect(f"file:{quote(path)}?mode=ro&immutable=1", uri=True), wal
+    return header[:16] == _HEADER and len(header) == 20 and 2 in header[18:20]
 
 
 @contextmanager
 def _opened(path: str) -> Iterator[tuple[sqlite3.Connection, bool]]:
+    """A connection to a database file, and whether it is in WAL mode."""
     url = urlparse(path)
+    is_local, inner = url.scheme in ("", "file"), unquote(url.path)
+    filesystem, inner = (fs.LocalFileSystem(), inner) if is_local else fs.FileSystem.from_uri(path)
+    log_size = filesystem.get_file_info(f"{inner}-wal").size
     with ExitStack() as stack:
-        local = unquote(url.path)
-        if url.scheme not in ("", "file"):
-            filesystem, inner = fs.FileSystem.from_uri(path)
-            copy = stack.enter_context(tempfile.NamedTemporaryFile(suffix=".db"))
-            with filesystem.open_input_stream(inner) as source:
-                shutil.copyfileobj(source, copy, 1 << 24)
-            copy.flush()
-            local = copy.name
-        connection, wal = _open_local(local)
+        if is_local and not log_size:
+            connection, opened = sqlite3.connect(f"file:{quote(inner)}?mode=ro&immutable=1", uri=True), inner
+        else:
+            # SQLite adds the rows of the log to the copy; the store itself is never written.
+            opened = f"{stack.enter_context(tempfile.TemporaryDirectory())}/store.db"
+            for ending in ("", "-wal") if log_size else ("",):
+                with filesystem.open_input_stream(inner + ending) as source, open(opened + ending, "wb") as copy:
+                    shutil.copyfileobj(source, copy, 1 << 24)
+            connection = sqlite3.connect(opened)
         with closing(connection):
-            yield connection, wal
+            yield connection, _is_wal(opened)
 
 
 def _read_store_file(path: str, arrow_schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -231,7 +234,7 @@ def ingest_sqlite(spark: SparkSession, paths: str, store_id_pattern: str = STORE
     the first group of ``store_id_pattern`` matched against the path (by
     default the file name without its extension).
     """
-    listing = spark.read.format("binaryFile").load(paths)
+    listing = spark.read.format("binaryFile").load(paths).filter(~F.col("path").rlike("-(wal|shm)$"))
     folder = new_output_dir(spark, "sqlite-ingest")
     _stage(listing, folder)
 

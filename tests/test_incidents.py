@@ -57,3 +57,30 @@ def test_proposed_needles_find_all_their_lines(spark):
         needles = [x.strip() for x in re.split(r"(?:^| )\*(?= |$)", r["template"])]
         assert r["needle"] == max(needles, key=len)
         assert r["elsewhere"] == sum(r["needle"] in line for line in logs.values()) - r["n"] >= 0
+
+
+def test_timeout_rates_fit_best_without_falling(spark):
+    root = data("sf0.1")
+    con = duck(root)
+    observed = con.sql(
+        """
+        WITH c AS (SELECT DISTINCT store_id, conversation_id, regexp_extract(session_key, '^agent:([^:]*)', 1) AS agent
+                   FROM store_conversations WHERE starts_with(session_key, 'agent:')),
+        m AS (SELECT DISTINCT * FROM messages WHERE created_at IS NOT NULL),
+        h AS (SELECT store_id, conversation_id, date_trunc('hour', created_at) AS hour, sum(ceil(coalesce(length(content), 0) / 4)) AS tokens FROM m GROUP BY ALL),
+        s AS (SELECT *, sum(tokens) OVER (PARTITION BY store_id, conversation_id ORDER BY hour) AS size FROM h),
+        f AS (SELECT DISTINCT agent, date_trunc('hour', ts) AS hour FROM gateway_logs
+              WHERE contains(line, (SELECT needle FROM log_signatures WHERE signature = 'summary_timeout')))
+        SELECT max(size)::BIGINT AS size, (agent, hour) IN (SELECT (agent, hour) FROM f WHERE agent IS NOT NULL AND hour IS NOT NULL) AS failed
+        FROM s JOIN c USING (store_id, conversation_id) GROUP BY agent, hour
+        """
+    ).fetchall()
+    blocks = []  # least size, greatest size, observations, timeouts
+    for size in sorted({s for s, _ in observed}):
+        at_size = [failed for s, failed in observed if s == size]
+        blocks.append((size, size, len(at_size), sum(at_size)))
+        while len(blocks) > 1 and blocks[-2][3] * blocks[-1][2] >= blocks[-1][3] * blocks[-2][2]:
+            high, low = blocks.pop(), blocks.pop()
+            blocks.append((low[0], high[1], low[2] + high[2], low[3] + high[3]))
+    found = sorted(map(tuple, jobs.timeout_rate_by_size(spark, root).collect()))
+    assert len(found) > 1 and found == [(*b, b[3] / b[2]) for b in blocks]

@@ -5,8 +5,10 @@ Every file here is made up for the test with Python's sqlite3 module.
 
 import datetime as dt
 import os
+import shutil
 import sqlite3
 import tempfile
+from contextlib import closing
 
 import pytest
 
@@ -150,6 +152,23 @@ def test_files_on_another_file_system_are_read_from_a_copy(fleet, monkeypatch):
             assert read(there) == read(here) != []
 
 
+def test_rows_in_the_log_of_a_running_store_are_read(spark):
+    live, copied = tempfile.mkdtemp(prefix="live-"), tempfile.mkdtemp(prefix="copied-")
+    _create_wal(f"{live}/gamma.db")
+    with closing(sqlite3.connect(f"{live}/gamma.db")) as db:
+        db.execute("PRAGMA wal_autocheckpoint=0")
+        db.execute("INSERT INTO messages VALUES (71, 7, 'assistant')")
+        db.commit()
+        for name in os.listdir(live):
+            shutil.copy(f"{live}/{name}", copied)
+    before = {name: os.path.getsize(f"{copied}/{name}") for name in os.listdir(copied)}
+    assert before["gamma.db-wal"] > 0
+    store, report = ingest_sqlite(spark, copied)
+    assert [(r["store_id"], r["status"], r["messages"], r["wal_mode"]) for r in report.collect()] == [("gamma", "ok", 2, True)]
+    assert {r["message_id"] for r in store.messages.collect()} == {70, 71}
+    assert {name: os.path.getsize(f"{copied}/{name}") for name in os.listdir(copied)} == before
+
+
 def test_two_files_with_one_store_id_are_flagged(spark, fleet):
     _, report = ingest_sqlite(spark, f"{fleet}/*.db", store_id_pattern=r"([a-z])[^/]*$")
     flagged = {r["path"].rsplit("/", 1)[1] for r in report.filter("shared_store_id").collect()}
