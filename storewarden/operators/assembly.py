@@ -100,7 +100,10 @@ def resolved_items(context_items: DataFrame, messages: DataFrame, parts: DataFra
     join the summary and become a 'user' turn with one text block. Other types
     and missing targets are skipped.
     """
-    items = context_items.distinct()
+    return _with_blocks(context_items.distinct(), messages, parts, summaries)
+
+
+def _with_blocks(items: DataFrame, messages: DataFrame, parts: DataFrame, summaries: DataFrame) -> DataFrame:
     msg_items = items.filter(F.col("item_type") == F.lit("message"))
     sum_items = items.filter(F.col("item_type") == F.lit("summary"))
     rebuilt = rebuild_content(messages, parts).select(*R.MESSAGE_KEY, "role", "blocks")
@@ -123,16 +126,20 @@ def resolved_items(context_items: DataFrame, messages: DataFrame, parts: DataFra
 def assemble_context(context_items: DataFrame, messages: DataFrame, parts: DataFrame, summaries: DataFrame) -> DataFrame:
     """Ordered turns of every conversation, empty assistant turns dropped, numbered from 0.
 
-    Items order by ordinal, then item_type, message_id and summary_id.
+    Items order by ordinal, then item_type, message_id and summary_id. They are
+    numbered while they are still narrow rows, and get their text once, at the end.
     """
-    turns = resolved_items(context_items, messages, parts, summaries)
-    kept = turns.filter(~(P.is_assistant() & (F.size("blocks") == F.lit(0))))
+    items = context_items.distinct()
+    filled = turn_sizes(messages, parts).filter(~(P.is_assistant() & (F.col("block_count") == 0)))
+    msg_items = items.filter(F.col("item_type") == F.lit("message")).join(filled.select(*R.MESSAGE_KEY), R.MESSAGE_KEY, "left_semi")
+    sum_items = items.filter(F.col("item_type") == F.lit("summary")).join(summaries.select(*R.SUMMARY_KEY), R.SUMMARY_KEY, "left_semi")
+    kept = msg_items.select(*items.columns).unionByName(sum_items.select(*items.columns))
     order = [
         F.col("ordinal").asc(), F.col("item_type").asc_nulls_first(),
         F.col("message_id").asc_nulls_first(), F.col("summary_id").asc_nulls_first(),
     ]
     numbered = O.sequence_numbers(kept, R.CONVERSATION_KEY, "ordinal", order, "position")
-    return numbered.select("store_id", "conversation_id", "position", "item_type", "role", "blocks")
+    return _with_blocks(numbered, messages, parts, summaries).select("store_id", "conversation_id", "position", "item_type", "role", "blocks")
 
 
 def assembly_stats(context_items: DataFrame, messages: DataFrame, parts: DataFrame, summaries: DataFrame) -> DataFrame:
