@@ -146,7 +146,7 @@ def content_shape_histogram(messages: DataFrame, parts: DataFrame, empty_only: b
     if empty_only:
         shaped = shaped.filter(P.is_assistant() & (F.col("content_len") == F.lit(0)))
     msgs = R.distinct_messages(shaped)
-    joined = msgs.join(R.all_part_counts(parts), R.MESSAGE_KEY, "left").withColumn(
+    joined = msgs.join(R.all_part_counts(parts, shaped if empty_only else None), R.MESSAGE_KEY, "left").withColumn(
         "parts_count", F.coalesce(F.col("parts_count"), F.lit(0).cast("long"))
     )
     return joined.groupBy("store_id", "role", "content_len", "parts_count").agg(F.count(F.lit(1)).alias("n"))

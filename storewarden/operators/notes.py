@@ -53,45 +53,42 @@ def note_lines(notes: DataFrame) -> DataFrame:
     return lines.withColumn("section_no", F.sum(F.col("is_heading").cast("int")).over(upto))
 
 
+def marked_sections(notes: DataFrame) -> DataFrame:
+    """(path, section_no, heading, body, tags) of every section; the lines before the first heading have a NULL heading.
+
+    The body is trimmed. Tags are the backtick-quoted words of tag sections and tag lines.
+    """
+    def words(line: Column) -> Column:
+        return F.regexp_extract_all(line, F.lit(BACKTICK_WORD), F.lit(1))
+
+    starts = [F.col("line").startswith(p) for p in TAG_LINE_PREFIXES]
+    tag_line = ~F.col("in_fence") & ~F.col("is_fence") & (starts[0] | starts[1])
+    sections = note_lines(notes).groupBy("path", "section_no").agg(
+        F.max(F.when(F.col("is_heading"), strip_ws(F.substring(F.col("line"), 4, 1 << 30)))).alias("heading"),
+        F.array_sort(F.collect_list(F.when(~F.col("is_heading"), F.struct("pos", "line")))).alias("_lines"),
+        F.flatten(F.collect_list(F.when(tag_line, words(F.col("line"))))).alias("_inline"),
+    )
+    listed = F.when(F.col("heading").isin(*TAG_HEADINGS), F.flatten(F.transform("_lines", lambda s: words(s["line"]))))
+    return sections.select(
+        "path", "section_no", "heading",
+        strip_ws(F.array_join(F.transform("_lines", lambda s: s["line"]), "\n")).alias("body"),
+        F.concat("_inline", F.coalesce(listed, F.array().cast("array<string>"))).alias("tags"),
+    )
+
+
 def section_bodies(notes: DataFrame) -> DataFrame:
     """(path, section_no, heading, body): the lines after each heading up to the next one, trimmed."""
-    lines = note_lines(notes)
-    headings = lines.filter("is_heading").select(
-        "path", "section_no", strip_ws(F.substring(F.col("line"), 4, 1 << 30)).alias("heading")
-    )
-    body_lines = lines.filter((F.col("section_no") > 0) & ~F.col("is_heading"))
-    bodies = body_lines.groupBy("path", "section_no").agg(
-        F.array_sort(F.collect_list(F.struct("pos", "line"))).alias("_lines")
-    ).select("path", "section_no", strip_ws(F.array_join(F.transform("_lines", lambda s: s["line"]), "\n")).alias("body"))
-    return headings.join(bodies, ["path", "section_no"], "left").withColumn("body", F.coalesce(F.col("body"), F.lit("")))
+    return marked_sections(notes).filter(F.col("heading").isNotNull()).drop("tags")
 
 
-def note_sections(notes: DataFrame, include_tags: bool = True) -> DataFrame:
-    """(path, heading, body): one row per heading of a note; repeated headings join their bodies with one blank line."""
-    sections = section_bodies(notes)
-    if not include_tags:
-        sections = sections.filter(~F.col("heading").isin(*TAG_HEADINGS))
-    merged = sections.groupBy("path", "heading").agg(
-        F.array_sort(F.collect_list(F.struct("section_no", "body"))).alias("_parts")
-    )
-    return merged.select("path", "heading", F.array_join(F.transform("_parts", lambda s: s["body"]), "\n\n").alias("body"))
+def _joined_bodies() -> Column:
+    """The bodies of one heading in their order, with one blank line between them."""
+    return F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("section_no", "body"))), lambda s: s["body"]), "\n\n")
 
 
-def note_tags(notes: DataFrame) -> DataFrame:
-    """(path, tags): sorted distinct backtick-quoted words from tag sections or tag lines."""
-    lines = note_lines(notes)
-    tag_sections = lines.filter("is_heading").select(
-        "path", "section_no", strip_ws(F.substring(F.col("line"), 4, 1 << 30)).isin(*TAG_HEADINGS).alias("_tag")
-    ).filter("_tag")
-    in_tag_section = lines.filter(~F.col("is_heading")).join(tag_sections.select("path", "section_no"), ["path", "section_no"], "left_semi")
-    starts = [F.col("line").startswith(p) for p in TAG_LINE_PREFIXES]
-    tag_lines = lines.filter(~F.col("in_fence") & ~F.col("is_fence") & (starts[0] | starts[1]))
-    sources = in_tag_section.select("path", "line").unionByName(tag_lines.select("path", "line"))
-    words = sources.select("path", F.explode(F.regexp_extract_all("line", F.lit(BACKTICK_WORD), 1)).alias("tag"))
-    tagged = words.groupBy("path").agg(F.array_sort(F.collect_set("tag")).alias("tags"))
-    return notes.select("path").join(tagged, "path", "left").select(
-        "path", F.coalesce(F.col("tags"), F.array().cast("array<string>")).alias("tags")
-    )
+def note_sections(notes: DataFrame) -> DataFrame:
+    """(path, heading, body): one row per heading of a note; repeated headings join their bodies with one blank line."""
+    return section_bodies(notes).groupBy("path", "heading").agg(_joined_bodies().alias("body"))
 
 
 def note_date() -> Column:
@@ -115,15 +112,19 @@ def note_header(notes: DataFrame, categories: DataFrame) -> DataFrame:
 
 def catalog_notes(notes: DataFrame, categories: DataFrame) -> DataFrame:
     """One row per note: category, date, title, sections (tag sections left out) and tags."""
-    header = note_header(notes, categories)
-    sections = note_sections(notes, include_tags=False).groupBy("path").agg(
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct("heading", "body")))).alias("sections")
+    by_heading = marked_sections(notes).groupBy("path", "heading").agg(
+        _joined_bodies().alias("body"), F.flatten(F.collect_list("tags")).alias("tags")
+    )
+    prose = F.col("heading").isNotNull() & ~F.col("heading").isin(*TAG_HEADINGS)
+    # Lines are dealt out by note, so these groupings need no further shuffle.
+    contents = by_heading.groupBy("path").agg(
+        F.map_from_entries(F.array_sort(F.collect_list(F.when(prose, F.struct("heading", "body"))))).alias("sections"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("tags")))).alias("tags"),
     )
-    out = header.join(sections, "path", "left").join(note_tags(notes), "path", "left")
-    return out.select(
+    return note_header(notes, categories).join(contents, "path", "left").select(
         "path", "category", "note_date", "title",
         F.coalesce(F.col("sections"), F.create_map().cast("map<string,string>")).alias("sections"),
-        "tags",
+        F.coalesce(F.col("tags"), F.array().cast("array<string>")).alias("tags"),
     )
 
 

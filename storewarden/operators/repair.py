@@ -127,7 +127,8 @@ def repair_store(
     parts_kept, parts_removed = purge_parts(tables["message_parts"], doomed)
     msgs_kept, msgs_removed = purge_messages(tables["messages"], doomed)
     only = doomed.select("store_id").distinct() if skip_if_no_empty else None
-    items_kept, orphans_removed = purge_orphan_refs(items_after_refs, msgs_kept, only)
+    # References to doomed messages are gone, so the input's keys tell orphans as well as the kept ones.
+    items_kept, orphans_removed = purge_orphan_refs(items_after_refs, tables["messages"], only)
     kept = {
         "store_conversations": tables["store_conversations"].distinct(),
         "messages": msgs_kept,

@@ -73,9 +73,15 @@ def owned_part_counts(parts: DataFrame, of: DataFrame | None = None) -> DataFram
     return part_identity(owned).distinct().groupBy(*MESSAGE_KEY).agg(F.count(F.lit(1)).alias("part_count"))
 
 
-def all_part_counts(parts: DataFrame) -> DataFrame:
-    """(store_id, message_id, parts_count): distinct part rows per message, NULL part_id included."""
-    rows = part_identity(parts.filter(F.col("message_id").isNotNull())).distinct()
+def all_part_counts(parts: DataFrame, of: DataFrame | None = None) -> DataFrame:
+    """(store_id, message_id, parts_count): distinct part rows per message, NULL part_id included.
+
+    With ``of``, only the parts of those messages are digested and counted.
+    """
+    placed = parts.filter(F.col("message_id").isNotNull())
+    if of is not None:
+        placed = placed.join(of.select(*MESSAGE_KEY), MESSAGE_KEY, "left_semi")
+    rows = part_identity(placed).distinct()
     return rows.groupBy(*MESSAGE_KEY).agg(F.count(F.lit(1)).alias("parts_count"))
 
 

@@ -34,7 +34,7 @@ def notes_by_tag(spark: SparkSession, root: str, tags=None) -> DataFrame:
 
 
 def note_sections(spark: SparkSession, root: str) -> DataFrame:
-    sections = N.note_sections(_notes(spark, root), include_tags=True)
+    sections = N.note_sections(_notes(spark, root))
     return sections.select("path", "heading", "body", F.length("body").cast("int").alias("chars"))
 
 

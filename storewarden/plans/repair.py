@@ -11,7 +11,7 @@ published as a snapshot whose manifest is written last.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from storewarden.operators import repair as RP
 from storewarden.operators import rows as R
 from storewarden.sources import snapshots as SN
 from storewarden.sources.tables import SCHEMAS, STORE_TABLES, Store, read_table
-from storewarden.sources.workspace import new_output_dir
+from storewarden.sources.workspace import at_once, new_output_dir
 
 ITEM_COLS = ["store_id", "conversation_id", "ordinal", "item_type", "message_id", "summary_id"]
 PART_COLS = ["store_id", "part_id", "message_id", "ordinal", "part_type"]
@@ -82,13 +82,15 @@ def run_repair(
     of orphan references covers all stores. A run that was stopped continues in
     the same ``out`` with the steps it had not finished.
     """
-    SN.materialize(spark, A.integrity_report(_as_store(spark, tables)), f"{out}/integrity_before")
-    doomed = _doomed(spark, tables, out, conversation_id, agent)
+    _, doomed = at_once(spark, [
+        partial(SN.materialize, spark, A.integrity_report(_as_store(spark, tables)), f"{out}/integrity_before"),
+        partial(_doomed, spark, tables, out, conversation_id, agent),
+    ])
     rep = RP.repair_store(tables, doomed, skip_if_no_empty)
-    quarantine = {
-        name: SN.materialize(spark, df.withColumn("table_name", F.lit(name)), f"{out}/quarantine/{name}")
+    quarantine = dict(zip(rep.removed, at_once(spark, [
+        partial(SN.materialize, spark, df.withColumn("table_name", F.lit(name)), f"{out}/quarantine/{name}")
         for name, df in rep.removed.items()
-    }
+    ])))
     snapshot = f"{out}/snapshot"
     SN.write_snapshot(spark, rep.kept, snapshot, must_be_new=False)
     kept = {t: SN.read_snapshot_table(spark, snapshot, t) for t in RP.REPAIR_TABLES}

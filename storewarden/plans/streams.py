@@ -7,9 +7,10 @@ the job again with the same ``out`` restarts from the checkpoint, processes
 only new files and repeats no output row. Without ``out`` a fresh folder under
 the session's shared output root is used.
 
-Windowed jobs append a row once its window is closed. The end of the input
-closes the others, so the returned table holds them too; the sink does not, as a
-later run may still add to them.
+Windowed jobs append a row once its window is closed, and alerts on something
+missing once its time is up. The end of the input closes the others, so the
+returned table holds them too; the sink does not, as a later run may still
+change them.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from storewarden.sources.tables import read_table
 from storewarden.sources.workspace import new_output_dir
 from storewarden.streaming import monitors as M
-from storewarden.streaming.sinks import open_groups, start_append, table_stream
+from storewarden.streaming.sinks import open_groups, start_append, table_stream, waiting_rows
 
 WINDOW_TYPE = "struct<start:timestamp,end:timestamp>"
 
@@ -78,6 +79,15 @@ def filtered_turn_metric(spark: SparkSession, root: str, out: str | None = None)
     return closed.unionByName(still_open.select(F.col("key.w.start").alias("window_start"), "key.agent", "value.total", "value.dropped"))
 
 
+def overdue_tool_calls(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Tool calls that got no result within ten minutes, those still waiting at the end of the input included."""
+    out = out or new_output_dir(spark, "overdue-tool-calls")
+    frame = M.overdue_tool_calls(table_stream(spark, root, "messages"), read_table(spark, root, "message_parts"))
+    alerts = _append_job(spark, frame, out)
+    call = "store_id string, message_id bigint, tool_call_id string, conversation_id bigint, created_at timestamp"
+    return alerts.unionByName(waiting_rows(spark, f"{out}/checkpoint", call).withColumnRenamed("created_at", "called_at"))
+
+
 EMPTY_TURN_ALERTS_SQL = """
 SELECT DISTINCT store_id, message_id, conversation_id, created_at FROM messages m
 WHERE role = 'assistant' AND (content IS NULL OR content = '')
@@ -106,3 +116,13 @@ SELECT window_start, agent, CAST(count(*) AS BIGINT) AS total, CAST(count(*) FIL
 FROM j GROUP BY ALL
 """
 
+OVERDUE_TOOL_CALLS_SQL = """
+WITH m AS (SELECT DISTINCT store_id, message_id, conversation_id, created_at FROM messages WHERE created_at IS NOT NULL),
+t AS (SELECT DISTINCT store_id, message_id, tool_call_id, part_type, conversation_id, created_at
+      FROM message_parts JOIN m USING (store_id, message_id) WHERE tool_call_id IS NOT NULL)
+SELECT store_id, message_id, tool_call_id, conversation_id, created_at AS called_at FROM t c
+WHERE part_type = 'tool_use' AND NOT EXISTS (
+  SELECT 1 FROM t r WHERE r.part_type = 'tool_result' AND r.store_id = c.store_id AND r.conversation_id = c.conversation_id
+  AND r.tool_call_id = c.tool_call_id
+  AND r.created_at BETWEEN c.created_at - INTERVAL 10 MINUTE AND c.created_at + INTERVAL 10 MINUTE)
+"""

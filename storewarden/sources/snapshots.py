@@ -21,11 +21,13 @@ snapshot of the snapshot give the same value.
 from __future__ import annotations
 
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from storewarden.sources import files
+from storewarden.sources.workspace import at_once
 
 MANIFESTS = "_manifest"
 
@@ -110,16 +112,17 @@ def write_snapshot(spark: SparkSession, tables: dict[str, DataFrame], target: st
         if _published_run(spark, target) is not None:
             return read_manifest(spark, target)
     run = f"data-{uuid.uuid4().hex}"
-    written = {}
-    reread = None
+    writes, reread = [], None
     for name, df in tables.items():
         path = f"{target}/{run}/{name}"
         # Rows of a store sit together in each file, so Parquet row-group
         # statistics let later reads of a few stores skip the rest. Sorting
         # inside each write task adds no shuffle and no hot-store task.
         ordered = df.sortWithinPartitions("store_id") if "store_id" in df.columns else df
-        written[name] = write_with_digest(ordered, path)
-        digest = table_digest(spark.read.schema(df.schema).parquet(path)).select(F.lit(name).alias("table_name"), "*")
+        writes.append(partial(write_with_digest, ordered, path))
+    written = dict(zip(tables, at_once(spark, writes)))
+    for name, df in tables.items():
+        digest = table_digest(spark.read.schema(df.schema).parquet(f"{target}/{run}/{name}")).select(F.lit(name).alias("table_name"), "*")
         reread = digest if reread is None else reread.unionByName(digest)
     # One job rereads every written table; each table contributes one row.
     got = {r["table_name"]: (int(r["row_count"]), r["checksum"]) for r in reread.collect()} if reread is not None else {}

@@ -11,7 +11,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -37,3 +40,9 @@ def written(df: DataFrame, job: str) -> DataFrame:
     path = f"{new_output_dir(df.sparkSession, job)}/part.parquet"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def at_once(spark: SparkSession, jobs: list[Callable]) -> list:
+    """The results of jobs that don't need each other, run side by side so that one's last tasks leave no executor idle."""
+    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
+        return [f.result() for f in [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]]

@@ -109,6 +109,26 @@ def filtered_turn_metric(
     return metric.select(F.col("w.start").alias("window_start"), "agent", "total", "dropped")
 
 
+def overdue_tool_calls(messages: DataFrame, parts: DataFrame, limit: str = "10 minutes", delay: str = "10 minutes") -> DataFrame:
+    """Tool calls without a result within ``limit`` of them, each emitted once its time is up.
+
+    Parts are dated and placed in a conversation by their message. A result counts
+    up to ``limit`` before its call as well, as clocks differ; one that comes later
+    doesn't take the alert back. Both sides leave the state with the watermark.
+    """
+    turns = messages.filter(F.col("created_at").isNotNull()).select(*R.MESSAGE_KEY, "conversation_id", "created_at").withWatermark("created_at", delay)
+
+    def dated(part_type: str) -> DataFrame:
+        ids = parts.filter((F.col("part_type") == F.lit(part_type)) & F.col("tool_call_id").isNotNull()).select(*R.MESSAGE_KEY, "tool_call_id")
+        return turns.join(ids, R.MESSAGE_KEY).dropDuplicates([*R.MESSAGE_KEY, "tool_call_id", "created_at"])
+
+    calls, results = dated("tool_use").alias("c"), dated("tool_result").alias("r")
+    same = [F.col(f"c.{k}") == F.col(f"r.{k}") for k in (*R.CONVERSATION_KEY, "tool_call_id")]
+    in_time = F.expr(f"r.created_at BETWEEN c.created_at - INTERVAL {limit} AND c.created_at + INTERVAL {limit}")
+    overdue = calls.join(results, [*same, in_time], "left").filter(F.col("r.store_id").isNull())
+    return overdue.select("c.store_id", "c.message_id", "c.tool_call_id", "c.conversation_id", F.col("c.created_at").alias("called_at"))
+
+
 def auth_flags(responses: DataFrame) -> DataFrame:
     """Responses flagged by the deep rule, with both flags; stateless."""
     flagged = responses.select(

@@ -3,8 +3,9 @@
 Tables are read as file streams with their fixed schema. Results are appended to
 a Parquet sink, whose metadata log makes the output exactly-once across restarts
 from the checkpoint. Windowed results are appended once their window is closed;
-``open_groups`` reads the windows still open from the stream's state, so that a
-report at the end of the input misses none and the sink never revises a row.
+``open_groups`` reads the windows still open from the stream's state, and
+``waiting_rows`` the rows still waiting for a partner, so that a report at the
+end of the input misses none and the sink never revises a row.
 """
 
 from __future__ import annotations
@@ -52,3 +53,13 @@ def open_groups(spark: SparkSession, checkpoint: str, key: str, value: str) -> D
     # The aggregation is the last stateful operator, which Spark numbers first.
     state = spark.read.format("statestore").option("operatorId", 0).load(checkpoint)
     return state.select(F.col("key").cast(key).alias("key"), F.col("value").cast(value).alias("value"))
+
+
+def waiting_rows(spark: SparkSession, checkpoint: str, schema: str) -> DataFrame:
+    """The left rows of a stream-to-stream join that have found no partner and may still find one, as columns of ``schema``."""
+    if not files.exists(spark, f"{checkpoint}/state"):
+        return spark.createDataFrame([], schema)
+    # The join is the last stateful operator, which Spark numbers first.
+    options = {"operatorId": 0, "storeName": "left-keyWithIndexToValue"}
+    state = spark.read.format("statestore").options(**options).load(checkpoint).filter(~F.col("value.matched"))
+    return state.select("value.*").select(*spark.createDataFrame([], schema).columns)

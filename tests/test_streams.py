@@ -55,6 +55,37 @@ def test_turn_metric_ignores_rows_behind_the_watermark(spark, live_root):
     assert after == before
 
 
+def test_overdue_calls_wait_for_their_time_and_alert_once(spark):
+    root, out = tempfile.mkdtemp(prefix="calls-"), tempfile.mkdtemp(prefix="overdue-")
+    noon = dt.datetime(2026, 1, 5, 12)
+
+    def turn(message_id, minutes, conversation_id=1):
+        return ("st", message_id, conversation_id, "assistant", message_id, "x", noon + dt.timedelta(minutes=minutes))
+
+    def part(message_id, kind, call):
+        return {"store_id": "st", "part_id": f"p{message_id}", "message_id": message_id, "ordinal": 0, "part_type": kind, "tool_call_id": call}
+
+    # Made-up calls for the test: a result exactly in time, one a second late, one in another conversation, one before its call.
+    turns = [turn(1, 0), turn(2, 10), turn(3, 0), turn(4, 10 + 1 / 60), turn(5, 0), turn(6, 1, 2), turn(7, 0), turn(8, -10), turn(9, 60)]
+    parts = [
+        part(1, "tool_use", "a"), part(2, "tool_result", "a"), part(3, "tool_use", "b"), part(4, "tool_result", "b"),
+        part(5, "tool_use", "c"), part(6, "tool_result", "c"), part(7, "tool_use", "d"), part(8, "tool_result", "d"),
+        part(9, "tool_use", "e"), part(10, "tool_result", "e"), part(11, "tool_use", "f"),
+    ]
+    spark.createDataFrame(parts * 2, SCHEMAS["message_parts"]).write.parquet(f"{root}/message_parts.parquet")
+    _append(spark, root, "messages", turns * 2)
+
+    def calls(df):
+        return sorted(r["tool_call_id"] for r in df.collect())
+
+    assert calls(ST.overdue_tool_calls(spark, root, out)) == ["b", "c", "e"]
+    assert calls(spark.read.parquet(f"{out}/sink")) == ["b", "c"]
+    # The waiting call gets its result in time, and a later message ends the wait of the next one.
+    _append(spark, root, "messages", [turn(10, 65), turn(11, 66), turn(12, 120)])
+    assert calls(ST.overdue_tool_calls(spark, root, out)) == ["b", "c", "f"]
+    assert calls(spark.read.parquet(f"{out}/sink")) == ["b", "c", "f"]
+
+
 def test_bursts_stream_equals_batch(spark):
     root = data("sf0.01")
     assert spark_rows(ST.error_burst_stream(spark, root)) == spark_rows(GJ.error_bursts(spark, root))
