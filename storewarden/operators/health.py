@@ -10,7 +10,7 @@ conversation never becomes a hot join key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storewarden.functions import predicates as P
@@ -134,8 +134,8 @@ def blank_share_daily(messages: DataFrame, conversations: DataFrame) -> DataFram
     return out.withColumn("blank_share", P.share("blank", "messages"))
 
 
-def tool_call_latency(messages: DataFrame, parts: DataFrame) -> DataFrame:
-    """Per (store, conversation, call id) with a call and a result: time from call to result."""
+def tool_call_times(messages: DataFrame, parts: DataFrame) -> DataFrame:
+    """Per (store, conversation, call id): whether it has a call and a result, and when the first of each came."""
     tool_parts = parts.filter(
         F.col("message_id").isNotNull()
         & F.col("tool_call_id").isNotNull()
@@ -145,18 +145,50 @@ def tool_call_latency(messages: DataFrame, parts: DataFrame) -> DataFrame:
     placed = tool_parts.join(msgs, R.MESSAGE_KEY, "inner")
     is_call = F.col("part_type") == F.lit("tool_use")
     is_result = F.col("part_type") == F.lit("tool_result")
-    agg = placed.groupBy("store_id", "conversation_id", "tool_call_id").agg(
-        F.bool_or(is_call).alias("_c"),
-        F.bool_or(is_result).alias("_r"),
+    return placed.groupBy("store_id", "conversation_id", "tool_call_id").agg(
+        F.bool_or(is_call).alias("has_call"),
+        F.bool_or(is_result).alias("has_result"),
         F.min(F.when(is_call, F.col("created_at"))).alias("call_at"),
         F.min(F.when(is_result, F.col("created_at"))).alias("result_at"),
     )
-    return agg.filter(F.col("_c") & F.col("_r")).select(
+
+
+def tool_call_latency(messages: DataFrame, parts: DataFrame) -> DataFrame:
+    """Per (store, conversation, call id) with a call and a result: time from call to result."""
+    return tool_call_times(messages, parts).filter(F.col("has_call") & F.col("has_result")).select(
         "store_id", "conversation_id", "tool_call_id", "call_at", "result_at",
         P.millis_between("call_at", "result_at").alias("latency_ms"),
     )
 
 
+def tool_wait_curve(messages: DataFrame, parts: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Per agent, the share of tool calls still waiting for a result after so many seconds (Kaplan-Meier estimate).
+
+    Calls without a result count as waiting until the last message of their
+    conversation and then leave the sample, so calls that hang don't make an agent
+    look fast, nor do recent ones make it look slow. A result dated before its call
+    took 0 seconds; calls without a conversation or a time are left out. One row for
+    each second after which a result came: ``at_risk`` calls had waited that long.
+
+    Calls are counted per agent and second before the running sums, which therefore
+    grow with the longest wait and not with the calls.
+    """
+    last = messages.groupBy(*R.CONVERSATION_KEY).agg(F.max("created_at").alias("last_at"))
+    ended = F.when(F.col("has_result"), F.col("result_at")).otherwise(F.col("last_at"))
+    waits = tool_call_times(messages, parts).filter("has_call").join(last, R.CONVERSATION_KEY).select(
+        *R.CONVERSATION_KEY, "has_result", F.greatest(P.whole_seconds_between("call_at", ended), F.lit(0)).alias("waited_s"),
+        (F.col("call_at").isNotNull() & ended.isNotNull()).alias("_dated"),
+    ).filter("_dated")
+    per_conversation = waits.groupBy(*R.CONVERSATION_KEY, "waited_s").agg(F.count_if("has_result").alias("answered"), F.count(F.lit(1)).alias("left"))
+    counts = with_agent(per_conversation, conversations).groupBy("agent", "waited_s").agg(F.sum("answered").alias("answered"), F.sum("left").alias("left"))
+    longest_first = Window.partitionBy("agent").orderBy(F.col("waited_s").desc())
+    upto = Window.partitionBy("agent").orderBy("waited_s").rowsBetween(Window.unboundedPreceding, 0)
+    at_risk = counts.withColumn("at_risk", F.sum("left").over(longest_first)).filter(F.col("answered") > 0)
+    return at_risk.select(
+        "agent", "waited_s", "at_risk", "answered", F.product(1 - F.col("answered") / F.col("at_risk")).over(upto).alias("still_waiting")
+    )
+
+
 def unpaired_calls_by_agent(messages: DataFrame, parts: DataFrame, conversations: DataFrame) -> DataFrame:
     """Per agent: distinct call ids, calls without result, results without call."""
     pairs = A.tool_pairs(messages, parts)

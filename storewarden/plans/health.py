@@ -147,6 +147,36 @@ FROM g WHERE c AND r
 """
 
 
+def tool_wait_curve(spark: SparkSession, root: str) -> DataFrame:
+    """How long each agent's tool calls wait for their results, calls that never got one included."""
+    s = load_store(spark, root)
+    return H.tool_wait_curve(s.messages, s.parts, s.conversations)
+
+
+TOOL_WAIT_CURVE_SQL = """
+WITH m AS (SELECT DISTINCT store_id, message_id, conversation_id, created_at FROM messages),
+g AS (SELECT store_id, conversation_id, tool_call_id, bool_or(part_type = 'tool_result') AS answered,
+        min(created_at) FILTER (WHERE part_type = 'tool_use') AS call_at,
+        min(created_at) FILTER (WHERE part_type = 'tool_result') AS result_at
+      FROM message_parts JOIN m USING (store_id, message_id)
+      WHERE tool_call_id IS NOT NULL AND part_type IN ('tool_use', 'tool_result') GROUP BY ALL),
+l AS (SELECT store_id, conversation_id, max(created_at) AS last_at FROM m GROUP BY ALL),
+c AS (SELECT DISTINCT store_id, conversation_id,
+        CASE WHEN starts_with(session_key, 'agent:') THEN regexp_extract(session_key, '^agent:([^:]*)', 1) END AS agent
+      FROM store_conversations),
+w AS (SELECT agent, answered, greatest(epoch_us(CASE WHEN answered THEN result_at ELSE last_at END) - epoch_us(call_at), 0) // 1000000 AS waited_s
+      FROM g JOIN l USING (store_id, conversation_id) LEFT JOIN c USING (store_id, conversation_id)
+      WHERE call_at IS NOT NULL AND (NOT answered OR result_at IS NOT NULL)),
+s AS (SELECT a.agent, a.waited_s, count(*) AS at_risk,
+        (SELECT count(*) FROM w x WHERE x.answered AND x.waited_s = a.waited_s AND x.agent IS NOT DISTINCT FROM a.agent) AS answered
+      FROM (SELECT DISTINCT agent, waited_s FROM w WHERE answered) a
+      JOIN w ON w.agent IS NOT DISTINCT FROM a.agent AND w.waited_s >= a.waited_s GROUP BY ALL)
+SELECT agent, CAST(waited_s AS BIGINT) AS waited_s, at_risk, answered,
+  product(1 - answered / at_risk) OVER (PARTITION BY agent ORDER BY waited_s ROWS UNBOUNDED PRECEDING) AS still_waiting
+FROM s
+"""
+
+
 def unpaired_calls_by_agent(spark: SparkSession, root: str) -> DataFrame:
     s = load_store(spark, root)
     return H.unpaired_calls_by_agent(s.messages, s.parts, s.conversations).select(

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from storewarden.operators import audit as A
+from storewarden.operators import health as H
 from storewarden.operators import repair as RP
 from storewarden.operators import rows as R
 from storewarden.sources.tables import SCHEMAS, Store
@@ -241,3 +242,17 @@ def test_integrity_counts_each_kind_of_violation(spark):
     )
     got = {(r["table_name"], r["check_name"]): r["violations"] for r in A.integrity_report(s).collect()}
     assert got == {check: i + 1 for i, check in enumerate(A.INTEGRITY_CHECKS)}
+
+
+def test_wait_curve_keeps_unanswered_calls_at_risk_until_their_conversation_ends(spark):
+    # Made-up calls: 'a' is answered after a minute, 'c' after four, 'b' never, in a conversation that ends two minutes later.
+    messages = [msg(1, "assistant", "x"), msg(2, "tool", "x"), msg(5, "tool", "x"), msg(11, "assistant", "x", conv=2), msg(13, "user", "x", conv=2)]
+    parts = [
+        part(1, "p1", ptype="tool_use", call="a"), part(2, "p2", ptype="tool_result", call="a"),
+        part(1, "p3", ptype="tool_use", call="c"), part(5, "p4", ptype="tool_result", call="c"),
+        part(11, "p5", ptype="tool_use", call="b"),
+    ]
+    store = store_of(spark, messages * 2, parts * 2)
+    curve = H.tool_wait_curve(store.messages, store.parts, store.conversations).orderBy("waited_s").collect()
+    assert [(r["agent"], r["waited_s"], r["at_risk"], r["answered"]) for r in curve] == [(None, 60, 3, 1), (None, 240, 1, 1)]
+    assert [r["still_waiting"] for r in curve] == pytest.approx([2 / 3, 0])
