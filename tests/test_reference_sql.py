@@ -2,12 +2,12 @@
 
 import pytest
 
-from storewarden.plans import assembly, audit, gateway, health, incidents, notes, repair, stores, streams
+from storewarden.plans import assembly, audit, gateway, health, incidents, notes, repair, responses, stores, streams
 
 from .conftest import data
 from .oracle import duck, duck_rows, spark_rows
 
-MODULES = [audit, health, repair, assembly, gateway, incidents, notes, stores, streams]
+MODULES = [audit, health, repair, assembly, gateway, incidents, notes, responses, stores, streams]
 
 CASES = [
     (m, name[: -len("_SQL")].lower())
