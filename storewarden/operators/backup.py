@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storewarden.operators import rows as R
+
 REMOVED, ADDED, UNCHANGED = "removed", "added", "unchanged"
 
 
@@ -20,6 +22,21 @@ def compared_rows(previous: DataFrame, current: DataFrame) -> DataFrame:
     return sides.groupBy(*columns).agg(change.alias("change"))
 
 
+def changed_rows(previous: DataFrame, current: DataFrame, compared: DataFrame) -> DataFrame:
+    """The whole rows removed and added, each once, from the two copies and the comparison of their digested rows.
+
+    Only these rows are fetched with their text.
+    """
+    columns = current.columns
+
+    def whole(side: DataFrame, change: str) -> DataFrame:
+        marked = compared.filter(F.col("change") == F.lit(change)).select(F.struct(*columns).alias("_row"))
+        found = side.select(*columns, F.struct(*R.digested(current)).alias("_row")).join(marked, "_row", "left_semi")
+        return found.select(*columns).distinct().withColumn("change", F.lit(change))
+
+    return whole(previous, REMOVED).unionByName(whole(current, ADDED))
+
+
 def rebuilt(previous: DataFrame, changes: DataFrame) -> DataFrame:
     """The current copy from the previous one and the rows added and removed since."""
     rows = {c: changes.filter(F.col("change") == F.lit(c)).drop("change") for c in (REMOVED, ADDED)}

@@ -50,9 +50,14 @@ def part_identity(parts: DataFrame) -> DataFrame:
     )
 
 
+def digested(df: DataFrame) -> list[Column]:
+    """The columns of a store table with long text as its SHA-256 digest, which tell rows apart as the whole columns do."""
+    return [F.sha2(c, 256).alias(c) if c in ("content", "text") else F.col(c) for c in df.columns]
+
+
 def differing_rows(one: DataFrame, other: DataFrame) -> DataFrame:
     """The rows that two tables of the same columns hold in different numbers, long text as a digest, with ``surplus`` in the first."""
-    narrow = [F.sha2(c, 256).alias(c) if c in ("content", "text") else F.col(c) for c in one.columns]
+    narrow = digested(one)
     tagged = one.select(*narrow, F.lit(1).alias("surplus")).unionByName(other.select(*narrow, F.lit(-1).alias("surplus")))
     return tagged.groupBy(*one.columns).agg(F.sum("surplus").alias("surplus")).filter(F.col("surplus") != 0)
 

@@ -367,13 +367,19 @@ def back_up_changes(spark: SparkSession, previous: dict[str, DataFrame], current
 
     The counts are the manifest. They are written last, once the previous backup
     and the written changes are seen to give the current stores row for row.
+    Rows are compared with their long text as a digest.
     """
-    counts = []
-    for name, rows in current.items():
-        compared = B.compared_rows(previous[name], rows)
-        per_store = compared.groupBy("store_id").agg(*[F.count_if(F.col("change") == F.lit(c)).alias(c) for c in (B.UNCHANGED, B.ADDED, B.REMOVED)])
-        counts.append(per_store.select(F.lit(name).alias("table_name"), "*"))
-        changes = SN.materialize(spark, compared.filter(F.col("change") != F.lit(B.UNCHANGED)), f"{out}/changes/{name}")
-        if SN.table_digest(B.rebuilt(previous[name], changes)).first() != SN.table_digest(rows.distinct()).first():
+
+    def back_up(name: str) -> DataFrame:
+        before, now = previous[name].select(*current[name].columns), current[name]
+        narrow = R.digested(now)
+        compared = SN.materialize(spark, B.compared_rows(before.select(*narrow), now.select(*narrow)), f"{out}/compared/{name}")
+        changes = SN.materialize(spark, B.changed_rows(before, now, compared), f"{out}/changes/{name}")
+        given_back = B.rebuilt(before.select(*narrow), changes.select(*narrow, "change"))
+        if SN.table_digest(given_back).first() != SN.table_digest(now.select(*narrow).distinct()).first():
             raise RuntimeError(f"the backup does not give back {name}")
+        per_store = compared.groupBy("store_id").agg(*[F.count_if(F.col("change") == F.lit(c)).alias(c) for c in (B.UNCHANGED, B.ADDED, B.REMOVED)])
+        return per_store.select(F.lit(name).alias("table_name"), "*")
+
+    counts = at_once(spark, [partial(back_up, name) for name in current])
     return SN.materialize(spark, reduce(DataFrame.unionByName, counts), f"{out}/manifest")

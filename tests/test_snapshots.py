@@ -78,6 +78,7 @@ def test_restore_all_gives_back_the_input(spark):
 
 def test_incremental_backup_gives_back_the_current_rows(spark):
     from storewarden.operators import backup as B
+    from storewarden.operators import rows as R
 
     # Made-up messages for the test: one kept, one edited, one gone, one new, with NULLs and repeats.
     row = lambda i, text: ("s", i, 1, "user", 0, text, None)
@@ -88,5 +89,10 @@ def test_incremental_backup_gives_back_the_current_rows(spark):
     assert [(r["table_name"], r["store_id"], r["unchanged"], r["added"], r["removed"]) for r in counts] == [("messages", "s", 1, 2, 2)]
     again = RJ.back_up_changes(spark, current, current, f"{out}/second").collect()
     assert [(r["unchanged"], r["added"], r["removed"]) for r in again] == [(3, 0, 0)]
-    rebuilt = B.rebuilt(previous["messages"], B.compared_rows(previous["messages"], current["messages"]).filter("change != 'unchanged'"))
+    narrow = [df.select(*R.digested(df)) for df in (previous["messages"], current["messages"])]
+    changes = B.changed_rows(previous["messages"], current["messages"], B.compared_rows(*narrow))
+    assert sorted((r["change"], r["message_id"], r["content"]) for r in changes.collect()) == [
+        ("added", 2, "b"), ("added", 4, ""), ("removed", 2, "a"), ("removed", 3, "x")
+    ]
+    rebuilt = B.rebuilt(previous["messages"], changes)
     assert sorted(map(repr, rebuilt.collect())) == sorted(map(repr, current["messages"].distinct().collect()))
