@@ -2,9 +2,10 @@
 
 Generators propose every span that might be an address or a number of a person,
 overlapping ones included. Boosted trees judge each by its form and by the words
-before it. They learn from a sample of texts. Personal data are the candidates
-that the strict formats confirm, and the same addresses and phone numbers
-rewritten in loose form in their place. Counterexamples are only candidates that
+before it. They learn from every text, in which candidates of equal form are
+counted together. Personal data are the candidates that the strict formats
+confirm, and the same addresses and phone numbers rewritten in loose form in
+their place. Counterexamples are only candidates that
 something speaks against, such as a wrong check digit, and confirmed data changed
 that way, so that a corpus without any is no obstacle; the rest teach nothing.
 The threshold is the lowest score at which nearly all accepted candidates of
@@ -27,7 +28,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storewarden.llm.frames import packed, unit_hash, unpacked
+from storewarden.llm.frames import packed, unpacked
 from storewarden.llm.spans import apart, listed, replaced, spans, with_reach
 from storewarden.sources.workspace import written
 
@@ -56,7 +57,6 @@ CONTEXT = {
 CONTEXT_CHARACTERS = 24
 FEATURES = ["length", "digits", "letters", "groups", "dots", "at_signs", "plus", "luhn", "ip", "date", *CONTEXT]
 
-TRAINING_TEXTS = 20_000
 MIN_PRECISION = 0.98
 
 
@@ -175,21 +175,21 @@ class Judge:
         return self.model.transform(found).withColumn("score", vector_to_array("probability")[1])
 
 
-def train(docs: DataFrame, text: str = "text", limit: int = TRAINING_TEXTS) -> Judge | None:
-    """Fit the trees and their threshold on the labelled candidates and rewritten data of about ``limit`` texts."""
-    share = min(1.0, limit / max(1, docs.count()))
-    chosen = docs.where(unit_hash(F.col(text)) < share).select(F.xxhash64(text).alias("key"), F.col(text).alias("text"))
+def train(docs: DataFrame, text: str = "text") -> Judge | None:
+    """Fit the trees and their threshold on the labelled candidates and rewritten data of all texts."""
+    texts = docs.select(F.xxhash64(text).alias("key"), F.col(text).alias("text"))
     kinds = known_data(F.col("text"))
-    confirmed = chosen.select("*", *[c.alias(k) for k, c in kinds.items()]).withColumn("known", F.concat(*kinds))
-    labelled = written(candidates(confirmed).where("label IS NOT NULL").unionByName(rewritten_data(confirmed)), "pii_training")
+    confirmed = texts.select("*", *[c.alias(k) for k, c in kinds.items()]).withColumn("known", F.concat(*kinds))
+    labelled = candidates(confirmed).where("label IS NOT NULL").unionByName(rewritten_data(confirmed))
     held_back = F.pmod("key", F.lit(3)) == 0
-    learned = labelled.where(~held_back)
+    forms = written(labelled.groupBy(held_back.alias("held_back"), "label", *FEATURES).agg(F.count(F.lit(1)).cast("double").alias("n")), "pii_training")
+    learned = forms.where("NOT held_back")
     if learned.select("label").distinct().count() < 2:
         return None
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    trees = GBTClassifier(labelCol="label", maxDepth=3, maxIter=10, stepSize=0.3, seed=7).fit(assembler.transform(learned))
+    trees = GBTClassifier(labelCol="label", weightCol="n", maxDepth=3, maxIter=10, stepSize=0.3, seed=7).fit(assembler.transform(learned))
     judge = Judge(PipelineModel([assembler, trees]), 1.0)
-    steps = judge.scores(labelled.where(held_back)).groupBy(F.floor(F.col("score") * 100).alias("step")).agg(F.sum("label").alias("right"), F.count(F.lit(1)).alias("n"))
+    steps = judge.scores(forms.where("held_back")).groupBy(F.floor(F.col("score") * 100).alias("step")).agg(F.sum(F.col("label") * F.col("n")).alias("right"), F.sum("n").alias("n"))
     right = n = 0.0
     threshold = 1.01
     for row in sorted(steps.collect(), key=lambda r: -r["step"]):

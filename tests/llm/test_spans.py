@@ -107,6 +107,12 @@ def test_held_out_personal_data_in_loose_form_is_found(spark, wrong_numbers):
     assert not any(found[len(loose) + i] for i in range(len(others)))
 
 
+def test_the_only_text_with_personal_data_among_many_is_learned_from(spark):
+    many = spark.range(200_000).select(F.concat(F.lit("nothing in text "), F.col("id").cast("string")).alias("text"))
+    for made_up in ("write to bob@example.org now", "write to eve@example.org now"):
+        assert pii.train(many.union(spark.createDataFrame([(made_up,)], "text string"))) is not None
+
+
 def test_redaction_names_what_it_removes(spark):
     found = pii.find(docs(spark, ["write to ann@example.org or 10.0.0.1"]), None)
     assert pii.redact(found).first()["text"] == "write to [email] or [ip]"
