@@ -62,18 +62,20 @@ def search_words(text: str | Column) -> Column:
 def suggest_notes(shapes: DataFrame, notes: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` notes (path, text) that fit each ``shape`` best, by how often they use its rarer words (BM25).
 
-    The notes are indexed by word, and only words of some shape are kept.
+    Only words of some shape are kept. All words of a note stay in one task, which
+    thus scores its own notes alone and passes on the best of them.
     """
     worded = written(notes.select("path", search_words("text").alias("words")), "note-words")
     n_notes, mean_length = worded.agg(F.count(F.lit(1)), F.avg(F.size("words"))).first()
-    asked = shapes.select("shape", F.explode(F.array_distinct(search_words("shape"))).alias("word"))
-    index = worded.select("path", F.size("words").alias("length"), F.explode("words").alias("word")).join(asked.select("word"), "word", "left_semi")
+    asked = written(shapes.select("shape", F.explode(F.array_distinct(search_words("shape"))).alias("word")), "asked-words")
+    index = worded.repartition("path").select("path", F.size("words").alias("length"), F.explode("words").alias("word")).join(asked.select("word"), "word", "left_semi")
     uses = index.groupBy("word", "path", "length").agg(F.count(F.lit(1)).alias("uses"))
     holding = uses.groupBy("word").agg(F.count(F.lit(1)).alias("notes"))
     rarity = F.log(1 + (n_notes - F.col("notes") + 0.5) / (F.col("notes") + 0.5))
+    # Written, so that Spark knows how small it is and leaves the notes where they are.
+    rated = written(asked.join(holding, "word").select("shape", "word", rarity.alias("rarity")), "rated-words")
     damped = F.col("uses") + TERM_SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * F.col("length") / F.lit(mean_length or 1.0))
-    weight = rarity * F.col("uses") * (TERM_SATURATION + 1) / damped
-    weighted = uses.join(holding, "word").select("word", "path", weight.alias("weight"))
-    scores = asked.join(weighted, "word").groupBy("shape", "path").agg(F.round(F.sum("weight"), 6).alias("score")).filter(F.col("score") > 0)
+    weight = F.col("rarity") * F.col("uses") * (TERM_SATURATION + 1) / damped
+    scores = uses.join(rated, "word").groupBy("shape", "path").agg(F.round(F.sum(weight), 6).alias("score")).filter(F.col("score") > 0)
     best = Window.partitionBy("shape").orderBy(F.col("score").desc(), "path")
     return scores.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select("shape", F.col("rank").cast("int").alias("rank"), "path", "score")

@@ -84,3 +84,14 @@ def test_timeout_rates_fit_best_without_falling(spark):
             blocks.append((low[0], high[1], low[2] + high[2], low[3] + high[3]))
     found = sorted(map(tuple, jobs.timeout_rate_by_size(spark, root).collect()))
     assert len(found) > 1 and found == [(*b, b[3] / b[2]) for b in blocks]
+
+
+def test_notes_are_scored_where_their_words_are(spark):
+    from storewarden.operators import triage as T
+
+    shapes = spark.createDataFrame([("disk full",), ("no match",)], "shape string")
+    notes = spark.createDataFrame([("a.md", "disk disk full"), ("b.md", "disk"), ("c.md", "other")], "path string, text string")
+    found = T.suggest_notes(shapes, notes)
+    assert [(r["shape"], r["rank"], r["path"]) for r in found.orderBy("rank").collect()] == [("disk full", 1, "a.md"), ("disk full", 2, "b.md")]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(path" in plan and "hashpartitioning(word" not in plan
