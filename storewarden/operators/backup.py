@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storewarden.operators import rows as R
+from storewarden.sources.workspace import written
 
 REMOVED, ADDED, UNCHANGED = "removed", "added", "unchanged"
 
@@ -25,13 +26,17 @@ def compared_rows(previous: DataFrame, current: DataFrame) -> DataFrame:
 def changed_rows(previous: DataFrame, current: DataFrame, compared: DataFrame) -> DataFrame:
     """The whole rows removed and added, each once, from the two copies and the comparison of their digested rows.
 
-    Only these rows are fetched with their text.
+    Only these rows are fetched with their text. Short hashes of them sort out
+    nearly all others where they are read, before whole rows are compared.
     """
     columns = current.columns
+    differing = compared.filter(F.col("change") != F.lit(UNCHANGED))
+    marked = written(differing.select("change", F.struct(*columns).alias("_row"), F.xxhash64(*columns).alias("_hash")), "changed-rows")
 
     def whole(side: DataFrame, change: str) -> DataFrame:
-        marked = compared.filter(F.col("change") == F.lit(change)).select(F.struct(*columns).alias("_row"))
-        found = side.select(*columns, F.struct(*R.digested(current)).alias("_row")).join(marked, "_row", "left_semi")
+        asked = marked.filter(F.col("change") == F.lit(change))
+        likely = side.select(*columns, F.xxhash64(*R.digested(current)).alias("_hash")).join(asked.select("_hash"), "_hash", "left_semi")
+        found = likely.select(*columns, F.struct(*R.digested(current)).alias("_row")).join(asked.select("_row"), "_row", "left_semi")
         return found.select(*columns).distinct().withColumn("change", F.lit(change))
 
     return whole(previous, REMOVED).unionByName(whole(current, ADDED))

@@ -52,7 +52,7 @@ def part_identity(parts: DataFrame) -> DataFrame:
 
 def digested(df: DataFrame) -> list[Column]:
     """The columns of a store table with long text as its SHA-256 digest, which tell rows apart as the whole columns do."""
-    return [F.sha2(c, 256).alias(c) if c in ("content", "text") else F.col(c) for c in df.columns]
+    return [F.unhex(F.sha2(c, 256)).alias(c) if c in ("content", "text") else F.col(c) for c in df.columns]
 
 
 def differing_rows(one: DataFrame, other: DataFrame) -> DataFrame:

@@ -96,3 +96,10 @@ def test_incremental_backup_gives_back_the_current_rows(spark):
     ]
     rebuilt = B.rebuilt(previous["messages"], changes)
     assert sorted(map(repr, rebuilt.collect())) == sorted(map(repr, current["messages"].distinct().collect()))
+
+
+def test_rows_are_compared_by_short_digests(spark):
+    from storewarden.operators import rows as R
+
+    long_text = spark.createDataFrame([("s", 1, 1, "user", 0, "made up for the test " * 100, None)], SCHEMAS["messages"])
+    assert len(long_text.select(*R.digested(long_text)).first()["content"]) == 32
