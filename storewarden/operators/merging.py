@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storewarden.sources.workspace import written
+
 KINDS = "conversation", "message", "summary"
 MERGED = "merged"
+# Ids of one store that differ only in these last bits are numbered together.
+BLOCK_BITS = 12
 
 
 def _id_columns(table: DataFrame) -> dict[str, str]:
@@ -25,17 +29,32 @@ def held_ids(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, found).distinct()
 
 
+def _place(old_id: str) -> Column:
+    """The place of an id in its block."""
+    return F.col(old_id).bitwiseAND((1 << BLOCK_BITS) - 1)
+
+
 def numbered(ids: DataFrame) -> DataFrame:
-    """``ids`` with a ``new_id`` of its own each. Write the result before using it twice: numbers depend on how rows are dealt."""
-    return ids.withColumn("new_id", F.monotonically_increasing_id() + 1)
+    """``ids`` with a ``new_id`` of its own each. Write the result before using it twice: numbers depend on how rows are dealt.
+
+    Ids are numbered by the block, so that a short table of blocks can renumber a long table of rows.
+    """
+    block = F.struct("kind", "store_id", F.shiftright("old_id", BLOCK_BITS).alias("block")).alias("_block")
+    first = F.shiftleft(F.monotonically_increasing_id(), BLOCK_BITS) + 1
+    blocks = ids.select(block).distinct().withColumn("_first", first)
+    return ids.withColumn("_block", block).join(blocks, "_block").select(*ids.columns, (F.col("_first") + _place("old_id")).alias("new_id"))
 
 
 def merged(table: DataFrame, mapping: DataFrame) -> DataFrame:
-    """The distinct rows of ``table`` as rows of the merged store; equal rows that this makes are kept."""
+    """The distinct rows of ``table`` as rows of the merged store, by a ``mapping`` from ``numbered``; equal rows that this makes are kept."""
+    block = F.shiftright("old_id", BLOCK_BITS).alias("_block")
+    # Written, so that Spark knows how few blocks there are and leaves the rows of the table where they are.
+    blocks = written(mapping.select("kind", "store_id", block, (F.col("new_id") - _place("old_id")).alias("_first")).distinct(), "id-blocks")
     out = table.distinct()
     for kind, column in _id_columns(table).items():
-        new = mapping.filter(F.col("kind") == kind).select("store_id", F.col("old_id").alias(column), F.col("new_id").alias(f"new_{column}"))
-        out = out.join(new, ["store_id", column], "left").drop(column).withColumnRenamed(f"new_{column}", column)
+        placed = out.withColumn("_block", F.shiftright(column, BLOCK_BITS))
+        found = placed.join(blocks.filter(F.col("kind") == kind).drop("kind"), ["store_id", "_block"], "left")
+        out = found.withColumn(column, F.col("_first") + _place(column)).drop("_block", "_first")
     return out.withColumn("store_id", F.lit(MERGED)).select(*table.columns)
 
 

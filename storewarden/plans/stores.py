@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storewarden.operators import merging as M
 from storewarden.operators import recovery as RC
+from storewarden.operators import rows as R
 from storewarden.sources import snapshots as SN
 from storewarden.sources.tables import load_store, read_table
 from storewarden.sources.workspace import new_output_dir
@@ -36,7 +37,7 @@ def merge_stores(spark: SparkSession, root: str) -> DataFrame:
     mapping = SN.materialize(spark, M.numbered(M.held_ids(tables)), f"{out}/ids")
     SN.write_snapshot(spark, {name: M.merged(df, mapping) for name, df in tables.items()}, f"{out}/snapshot")
     merged = {name: SN.read_snapshot_table(spark, f"{out}/snapshot", name) for name in tables}
-    distinct = {name: df.distinct() for name, df in tables.items()}
+    distinct = {name: df.select(*R.digested(df)).distinct() for name, df in tables.items()}
     for name, df in distinct.items():
         if df.count() != merged[name].count():
             raise ValueError(f"merging changed the number of rows of {name}; see {out}")

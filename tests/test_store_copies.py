@@ -46,3 +46,13 @@ def test_mapping_ids_back_gives_the_input(spark):
         rows = df.distinct().collect()
         nameless = lambda r: all(r[c] is None for c in columns)
         assert sorted(back) == sorted(repr([None if c == "store_id" and nameless(r) else r[c] for c in df.columns]) for r in rows)
+
+
+def test_neighbouring_ids_are_numbered_together(spark):
+    near = [("message", store, i) for store in ("s", "t") for i in range(1, 3000)]
+    far = [("message", "s", i) for i in (-(2**63), -1, 0, 2**63 - 1)] + [("summary", "s", 1)]
+    found = M.numbered(spark.createDataFrame(near + far, "kind string, store_id string, old_id long").repartition(7)).collect()
+    new = {(r["kind"], r["store_id"], r["old_id"]): r["new_id"] for r in found}
+    assert len(found) == len(new) == len(near + far) and min(new.values()) > 0
+    assert len({(kind, n) for (kind, _, _), n in new.items()}) == len(new)
+    assert len({new[k] - k[2] for k in near}) == 2
